@@ -202,7 +202,32 @@ def build_facts(
     scheduled arrival, signed, NULL without an actual time. Planned travel
     time is the scheduled gap from the trip run's previous call.
     """
-    calls = latest_call_values(stop_times)
+    return facts_from_calls(
+        latest_call_values(stop_times), trips, routes, stops, incidents, trams, malfunctions, drivers, start, end
+    )
+
+
+def merge_call_values(rows: DataFrame) -> DataFrame:
+    """Latest values per call from rows of ``latest_call_values`` (e.g. of several batches)."""
+    values = ["stop_id", "pickup_type", "drop_off_type", "_sched", "_actual", "_bad_time"]
+    return rows.groupBy(*CALL).agg(
+        *[F.max_by(c, "recorded_at").alias(c) for c in values], F.max("recorded_at").alias("recorded_at")
+    )
+
+
+def facts_from_calls(
+    calls: DataFrame,
+    trips: DataFrame,
+    routes: DataFrame,
+    stops: DataFrame,
+    incidents: DataFrame,
+    trams: DataFrame,
+    malfunctions: DataFrame,
+    drivers: DataFrame,
+    start: _dt.date,
+    end: _dt.date,
+) -> FactBuild:
+    """Facts from one row per call as produced by ``latest_call_values``."""
     calls = calls.join(call_incidents(incidents, malfunctions), CALL, "left")
 
     run = Window.partitionBy("trip_id", "service_date").orderBy("stop_sequence")

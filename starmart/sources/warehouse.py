@@ -14,6 +14,7 @@ Folders are named by table, kind and a fresh id; nothing is ever deleted.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,10 +30,16 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("sequence", T.LongType(), False),
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("schema_json", T.StringType(), True),
     ]
 )
 
 
+# Path of a committed version that holds no rows and no folder.
+EMPTY = ""
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -63,6 +70,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A written but not yet committed table version."""
+
+    table: str
+    kind: str
+    path: str
+    schema: T.StructType
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse rooted at one folder, with a manifest of committed versions."""
@@ -82,7 +99,7 @@ class Warehouse:
                 return None
             raise
 
-    def _entries(self, table: str) -> list[tuple[str, str]]:
+    def _entries(self, table: str) -> list[tuple[str, str, str]]:
         """(kind, path) of the table's live entries, oldest first.
 
         The manifest holds one small row per commit, so collecting the rows of
@@ -94,17 +111,29 @@ class Warehouse:
         rows = (
             m.where(F.col("table_name") == table)
             .orderBy("sequence")
-            .select("kind", "path")
+            .select("kind", "path", "batch_id", "schema_json")
             .collect()
         )
-        live: list[tuple[str, str]] = []
-        for kind, path in rows:
+        live: list[tuple[str, str, str]] = []
+        batches: set[int] = set()
+        for kind, path, batch_id, schema_json in rows:
             if kind == "replace":
-                live = [(kind, path)]
-            else:
-                live.append((kind, path))
+                live, batches = [(kind, path, schema_json)], set()
+            elif batch_id is None or batch_id not in batches:
+                # A replayed batch may commit twice; its first commit counts.
+                live.append((kind, path, schema_json))
+                if batch_id is not None:
+                    batches.add(batch_id)
         return live
 
+    def committed_batch(self, table: str, batch_id: int) -> bool:
+        """True when ``batch_id`` has already been appended to ``table``."""
+        m = self._manifest()
+        if m is None:
+            return False
+        hit = m.where((F.col("table_name") == table) & (F.col("batch_id") == F.lit(batch_id))).limit(1)
+        return bool(hit.collect())
+
     def exists(self, table: str) -> bool:
         return bool(self._entries(table))
 
@@ -115,18 +144,47 @@ class Warehouse:
         top = m.agg(F.max("sequence")).first()[0]
         return (top or 0) + 1
 
-    def _commit(self, table: str, kind: str, path: str) -> None:
-        row = [(table, kind, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), self._next_sequence())]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+    def commit(self, *staged: "Staged", batch_id: int | None = None) -> None:
+        """Make staged versions visible, all in one manifest write."""
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        seq = self._next_sequence()
+        rows = [
+            (st.table, st.kind, st.path, now, seq + i, batch_id, st.schema.json()) for i, st in enumerate(staged)
+        ]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.manifest_path
         )
 
+    def stage(
+        self, df: DataFrame, table: str, partition_by: Sequence[str] = (), *, append: bool = False
+    ) -> "Staged":
+        """Write ``df`` to a new folder without making it visible yet."""
+        kind = "append" if append else "replace"
+        path = f"{self.root.rstrip('/')}/{table}/{kind}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return Staged(table, kind, path, df.schema)
+
+    def read_staged(self, staged: "Staged") -> DataFrame:
+        return self.spark.read.schema(staged.schema).parquet(staged.path)
+
     def read_table(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Scan the committed state of a table under its declared schema."""
+        """Scan the committed state of a table under its declared schema.
+
+        Without ``schema``, the schema recorded by the latest commit is used,
+        so empty versions read as empty tables.
+        """
         entries = self._entries(table)
         if not entries:
             raise KeyError(f"table {table} has not been written")
-        return _read_paths(self.spark, [p for _, p in entries], schema)
+        if schema is None:
+            schema = T.StructType.fromJson(json.loads(entries[-1][2]))
+        paths = [p for _, p, _ in entries if p != EMPTY]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return _read_paths(self.spark, paths, schema)
 
     def write_table(
         self,
@@ -135,29 +193,29 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         *,
         append: bool = False,
+        batch_id: int | None = None,
     ) -> str:
         """Write ``df`` to a new folder and commit it as the table's new state.
 
         ``append=True`` adds the rows to the committed state instead of
-        replacing it.
+        replacing it; ``batch_id`` tags an appended micro-batch so a replay
+        of the same batch is counted once.
         """
-        kind = "append" if append else "replace"
-        path = f"{self.root.rstrip('/')}/{table}/{kind}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._commit(table, kind, path)
-        return path
+        staged = self.stage(df, table, partition_by, append=append)
+        self.commit(staged, batch_id=batch_id)
+        return staged.path
 
     def reset_tables(self, schemas: dict[str, T.StructType], partition_by: dict[str, Sequence[str]] | None = None) -> None:
-        """Create or empty tables: commit an empty version of each."""
-        for table, schema in schemas.items():
-            empty = self.spark.createDataFrame([], schema)
-            self.write_table(empty, table, (partition_by or {}).get(table, ()))
+        """Create or empty tables: commit an empty version of each, all at once.
+
+        An empty version is a manifest entry without a folder, so emptying a
+        table writes no data files.
+        """
+        self.commit(*[Staged(table, "replace", EMPTY, schema) for table, schema in schemas.items()])
 
 
 def _read_paths(spark: SparkSession, paths: list[str], schema: T.StructType | None) -> DataFrame:
+    """The live folders of a table, each scanned with its own partition layout."""
     frames = []
     for p in paths:
         reader = spark.read
