@@ -84,11 +84,10 @@ def percent_text(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` rounded half up to 2 decimals plus ``%``.
 
     Both sides should be exact decimals or integers, so the rounding sees the
-    true ratio rather than a binary approximation.
+    true ratio (kept to at least 14 decimals) rather than a binary
+    approximation.
     """
-    ratio = F.try_divide(
-        numerator.cast("decimal(38,6)") * F.lit(100), denominator.cast("decimal(38,6)")
-    )
+    ratio = F.try_divide(numerator, denominator) * F.lit(100)
     return F.concat(F.round(ratio, 2).cast("decimal(38,2)").cast("string"), F.lit("%"))
 
 

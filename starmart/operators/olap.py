@@ -78,7 +78,7 @@ def share_of_total(cells: DataFrame, measure: str, total: DataFrame, total_col:
     as a broadcast, so the share never needs a window over the whole level.
     """
     return cells.crossJoin(F.broadcast(total)).withColumn(
-        "share", F.try_divide(F.col(measure).cast("decimal(38,6)"), F.col(total_col)).cast("double")
+        "share", F.try_divide(F.col(measure).cast("double"), F.col(total_col).cast("double"))
     )
 
 

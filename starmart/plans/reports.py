@@ -82,10 +82,10 @@ def pct(numerator: str | Column, denominator: str | Column) -> Column:
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
-    """Exact decimal ratio converted to double; NULL for a 0 or NULL denominator."""
+    """Exact sums divided in double precision; NULL for a 0 or NULL denominator."""
     n = F.col(numerator) if isinstance(numerator, str) else numerator
     d = F.col(denominator) if isinstance(denominator, str) else denominator
-    return F.try_divide(n.cast("decimal(38,6)"), d.cast("decimal(38,6)")).cast("double")
+    return F.try_divide(n.cast("double"), d.cast("double"))
 
 
 # -- the month level ------------------------------------------------------------
@@ -174,12 +174,12 @@ def delay_share_by_year(star: TransitStar) -> DataFrame:
     """Each year's delay and its share of all delay, with a percent label."""
     total = star.facts.agg(dec_sum("delay_minutes").alias("_total"))
     s = share_of_total(year_series(star), "delay_dec", total, "_total")
-    exact_share = F.try_divide(F.col("delay_dec"), F.col("_total"))
+    share = ratio("delay_dec", "_total")
     return s.select(
         "year",
         as_double("delay_dec").alias("delay_minutes"),
-        exact_share.cast("double").alias("share"),
-        F.when(exact_share.isNotNull(), percent_text(F.col("delay_dec"), F.col("_total"))).alias("share_text"),
+        share.alias("share"),
+        F.when(share.isNotNull(), percent_text(F.col("delay_dec"), F.col("_total"))).alias("share_text"),
     )
 
 
@@ -467,12 +467,12 @@ def route_delay_share(star: TransitStar) -> DataFrame:
     cells = star.facts.groupBy("id_route").agg(dec_sum("delay_minutes").alias("_delay"))
     total = star.facts.agg(dec_sum("delay_minutes").alias("_total"))
     s = share_of_total(cells, "_delay", total, "_total")
-    exact_share = F.try_divide(F.col("_delay"), F.nullif(F.col("_total"), F.lit(0)))
+    share = ratio("_delay", "_total")
     return s.select(
         "id_route",
         as_double("_delay").alias("delay_minutes"),
-        exact_share.cast("double").alias("share"),
-        F.when(exact_share.isNotNull(), percent_text(F.col("_delay"), F.col("_total"))).alias("share_text"),
+        share.alias("share"),
+        F.when(share.isNotNull(), percent_text(F.col("_delay"), F.col("_total"))).alias("share_text"),
     )
 
 
