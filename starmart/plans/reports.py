@@ -247,7 +247,8 @@ def yoy_month_change(star: TransitStar, years: tuple[int, ...] = (2024, 2025)) -
     )
     cur = s.where(F.col("year").isin(*years)).join(prior, ["year", "month"], "left")
     change = F.try_divide(
-        (F.col("delay_dec") - F.col("_prior")) * F.lit(100), F.nullif(F.col("_prior"), F.lit(0))
+        (F.col("delay_dec") - F.col("_prior")).cast("double") * F.lit(100.0),
+        F.nullif(F.col("_prior"), F.lit(0)).cast("double"),
     )
     return cur.select(
         "year",

@@ -188,11 +188,12 @@ def delay_windows(facts: DataFrame, minutes: int = 15) -> DataFrame:
     )
     g = known.groupBy(F.window("_event", f"{minutes} minutes").alias("_w"), "id_route").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.avg("delay_minutes").alias("_mean"),
+        F.sum("delay_minutes").alias("_delay"),
+        F.count("delay_minutes").alias("_known"),
     )
     return g.select(
         F.col("_w.start").alias("window_start"),
         F.col("id_route").cast("bigint"),
         F.col("calls").cast("bigint"),
-        F.col("_mean").cast("double").alias("mean_delay"),
+        F.try_divide(F.col("_delay").cast("double"), F.col("_known").cast("double")).alias("mean_delay"),
     )
