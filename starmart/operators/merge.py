@@ -151,7 +151,9 @@ def type2_history(
     snapshot. Snapshots without the key leave it open. Versions are
     ``[row_effective_date, row_expiration_date)``, the last one open.
 
-    The window runs per business key over that key's snapshots only.
+    The windows run per business key over that key's snapshots only; the
+    shuffle by the key that the first window needs also serves the
+    per-version aggregation and the second window.
     """
     by_key = Window.partitionBy(business_key).orderBy(as_of)
     changed = F.lit(False)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,11 @@ class Loaded:
     rejected: DataFrame
 
 
+def _short_line_rule(staged: DataFrame) -> list[tuple[Column, str]]:
+    """Lines read from a delimited file with too few fields are rejected first."""
+    return [(F.col("_short_line"), "short_line")] if "_short_line" in staged.columns else []
+
+
 def _first_reason(*rules: tuple[Column, str]) -> Column:
     expr = F.lit(None).cast("string")
     for cond, reason in reversed(rules):
@@ -116,20 +121,22 @@ def _accept_snapshot_lines(
     Identical cleaned lines count once; a key with two different cleaned lines
     in one snapshot has all of them rejected as ``conflicting_duplicate``.
     Returns (accepted distinct cleaned lines, distinct rejected raw lines).
+
+    One shuffle by the business key serves every step: the conflict window
+    over (key, snapshot), the distinct lines and the later per-key merge all
+    need rows of one key together, and a key's lines are few.
     """
-    passed = lines.where(F.col("reason").isNull())
-    distinct_clean = passed.select("snapshot_date", key, *values).distinct()
-    conflicts = (
-        distinct_clean.groupBy("snapshot_date", key)
-        .agg(F.count(F.lit(1)).alias("_versions"))
-        .where(F.col("_versions") > 1)
-        .select("snapshot_date", key, F.lit("conflicting_duplicate").alias("_conflict"))
+    by_key = lines.repartition(key)
+    passed_values = F.when(F.col("reason").isNull(), F.struct(*values))
+    versions = F.size(F.collect_set(passed_values).over(Window.partitionBy(key, "snapshot_date")))
+    judged = by_key.withColumn(
+        "reason",
+        F.when(F.col("reason").isNull() & (versions > 1), F.lit("conflicting_duplicate")).otherwise(F.col("reason")),
     )
-    accepted = distinct_clean.join(conflicts, ["snapshot_date", key], "left_anti")
-    judged = lines.join(conflicts, ["snapshot_date", key], "left").select(
-        "snapshot_date", *raw, F.coalesce(F.col("reason"), F.col("_conflict")).alias("reason")
+    accepted = judged.where(F.col("reason").isNull()).select("snapshot_date", key, *values).distinct()
+    rejected = (
+        judged.where(F.col("reason").isNotNull()).select(key, "snapshot_date", *raw, "reason").distinct().drop(key)
     )
-    rejected = judged.where(F.col("reason").isNotNull()).distinct()
     return accepted, rejected
 
 
@@ -150,6 +157,7 @@ def clean_tram_lines(staged: DataFrame) -> DataFrame:
     prod = F.trim(strip_cr("production_date"))
     last = F.trim(strip_cr("last_service_date"))
     reason = _first_reason(
+        *_short_line_rule(staged),
         (F.length(ident) == 0, "empty_id"),
         (~is_integer_text(ident), "bad_id"),
         (is_bad_date(prod) | is_bad_date(last), "bad_date"),
@@ -199,6 +207,7 @@ def accept_malfunction_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     ident = F.trim(strip_cr("malfunction_id"))
     description = empty_to_null(strip_cr("description"))
     reason = _first_reason(
+        *_short_line_rule(staged),
         (F.length(ident) == 0, "empty_id"),
         (~is_integer_text(ident), "bad_id"),
         (F.length(F.col("type")) > 100, "type_too_long"),
@@ -252,7 +261,7 @@ def accept_driver_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.trim(strip_cr("driver_name")).alias("name_clean"),
         F.trim(strip_cr("driver_surname")).alias("surname_clean"),
         F.lower(clean_text("experience_category")).alias("category_clean"),
-        _first_reason((~pesel.rlike(DRIVER_KEY_TEXT), "bad_key")).alias("reason"),
+        _first_reason(*_short_line_rule(staged), (~pesel.rlike(DRIVER_KEY_TEXT), "bad_key")).alias("reason"),
     )
     accepted, rejected = _accept_snapshot_lines(
         lines, "pesel", ["name_clean", "surname_clean", "category_clean"], DRIVER_RAW

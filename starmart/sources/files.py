@@ -53,7 +53,7 @@ def read_delimited(
     )
     parts = F.split(F.coalesce(F.col("value"), F.lit("")), _regex_literal(sep), len(columns))
     return lines.select(
-        *[F.coalesce(parts.getItem(i), F.lit(None).cast("string")).alias(c) for i, c in enumerate(columns)],
+        *[F.get(parts, i).alias(c) for i, c in enumerate(columns)],
         (F.size(parts) < len(columns)).alias("_short_line"),
     )
 
