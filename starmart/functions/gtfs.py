@@ -50,3 +50,30 @@ def event_time(service_date: Column | str, seconds: Column) -> Column:
     """Timestamp of service-date midnight plus a number of seconds."""
     midnight = F.unix_seconds(F.to_timestamp(col_of(service_date)))
     return F.timestamp_seconds(midnight + seconds)
+
+
+# -- the same rules as Spark SQL text, for statements built with run_sql --------
+
+
+def seconds_sql(c: str) -> str:
+    """SQL of ``schedule_seconds`` over the column or expression ``c``."""
+    pattern = "'" + SCHEDULE_TIME_TEXT + "'"
+    parts = [f"CAST(split({c}, ':')[{i}] AS INT)" for i in range(3)]
+    return f"CASE WHEN {c} RLIKE {pattern} THEN {parts[0]} * 3600 + {parts[1]} * 60 + {parts[2]} END"
+
+
+def bad_time_sql(arrival: str, actual: str) -> str:
+    """SQL: the scheduled time, or a recorded actual time, is malformed."""
+    pattern = "'" + SCHEDULE_TIME_TEXT + "'"
+    return f"(NOT ({arrival} RLIKE {pattern}) OR ({actual} IS NOT NULL AND NOT ({actual} RLIKE {pattern})))"
+
+
+def time_key_sql(seconds: str) -> str:
+    """SQL of ``time_key``: ``hour * 100 + minute`` of the time of day."""
+    day = f"pmod({seconds}, {SECONDS_PER_DAY})"
+    return f"CAST(floor({day} / 3600) * 100 + floor(pmod({day}, 3600) / 60) AS INT)"
+
+
+def minutes_sql(seconds: str) -> str:
+    """SQL of ``minutes_decimal``: whole seconds as decimal minutes, halves away from zero."""
+    return f"CAST(round(CAST({seconds} AS DECIMAL(20,0)) / 60, 2) AS DECIMAL(10,2))"

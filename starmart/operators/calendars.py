@@ -122,20 +122,15 @@ def build_time_dim(spark: SparkSession, bands: Sequence[tuple[int, str]] = DEFAU
 
 def month_members(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFrame:
     """Every (year, month) of the period with its zero-based ``position``."""
-    first = _dt.date(start.year, start.month, 1)
-    n = (end.year - first.year) * 12 + end.month - first.month + 1
-    idx = F.col("id").cast("int")
-    base = first.year * 12 + first.month - 1
-    return spark.range(n).select(
-        F.floor((F.lit(base) + idx) / 12).cast("int").alias("year"),
-        (F.pmod(F.lit(base) + idx, F.lit(12)) + 1).cast("int").alias("month"),
-        idx.alias("position"),
+    first = start.year * 12 + start.month - 1
+    n = (end.year * 12 + end.month - 1) - first + 1
+    return spark.sql(
+        f"SELECT CAST(floor(({first} + id) / 12) AS INT) AS year, CAST(pmod({first} + id, 12) + 1 AS INT) AS month, "
+        f"CAST(id AS INT) AS position FROM range({n})"
     )
 
 
 def year_members(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFrame:
     """Every year of the period with its zero-based ``position``."""
     n = end.year - start.year + 1
-    return spark.range(n).select(
-        (F.lit(start.year) + F.col("id")).cast("int").alias("year"), F.col("id").cast("int").alias("position")
-    )
+    return spark.sql(f"SELECT CAST({start.year} + id AS INT) AS year, CAST(id AS INT) AS position FROM range({n})")

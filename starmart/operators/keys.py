@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sqltext import run_sql
+
 
 def default_buckets(df: DataFrame) -> int:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -29,6 +31,7 @@ def assign_keys(
     order_by: Sequence[str],
     after: int = 0,
     buckets: int | None = None,
+    key_type: str = "bigint",
 ) -> DataFrame:
     """Add ``key`` = ``after + 1 .. after + count`` to the rows of ``df``.
 
@@ -36,25 +39,35 @@ def assign_keys(
     value within a bucket.
     """
     b = buckets or default_buckets(df)
-    cols = list(order_by)
-    tagged = df.withColumn("_key_bucket", F.pmod(F.xxhash64(*cols), F.lit(b)))
-    numbered = tagged.withColumn(
-        "_key_rank", F.row_number().over(Window.partitionBy("_key_bucket").orderBy(*cols))
+    cols = ", ".join(order_by)
+    spark = df.sparkSession
+    numbered = run_sql(
+        spark,
+        f"""
+        SELECT *, row_number() OVER (PARTITION BY _key_bucket ORDER BY {cols}) AS _key_rank
+        FROM (SELECT *, pmod(xxhash64({cols}), {b}) AS _key_bucket FROM {{df}})
+        """,
+        df=df,
     )
-    sizes = numbered.groupBy("_key_bucket").agg(F.max("_key_rank").alias("_key_size"))
-    offsets = sizes.select(
-        "_key_bucket",
-        F.coalesce(
-            F.sum("_key_size").over(
-                Window.orderBy("_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_key_offset"),
+    offsets = run_sql(
+        spark,
+        """
+        SELECT _key_bucket,
+               coalesce(sum(_key_size) OVER (ORDER BY _key_bucket
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _key_offset
+        FROM (SELECT _key_bucket, max(_key_rank) AS _key_size FROM {numbered} GROUP BY _key_bucket)
+        """,
+        numbered=numbered,
     )
-    return (
-        numbered.join(F.broadcast(offsets), "_key_bucket")
-        .withColumn(key, (F.lit(after) + F.col("_key_offset") + F.col("_key_rank")).cast("bigint"))
-        .drop("_key_bucket", "_key_rank", "_key_offset")
+    keep = ", ".join(f"n.{c}" for c in df.columns)
+    return run_sql(
+        spark,
+        f"""
+        SELECT /*+ BROADCAST(o) */ {keep}, CAST({int(after)} + o._key_offset + n._key_rank AS {key_type}) AS {key}
+        FROM {{numbered}} n JOIN {{offsets}} o ON n._key_bucket = o._key_bucket
+        """,
+        numbered=numbered,
+        offsets=offsets,
     )
 
 

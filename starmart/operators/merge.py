@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import assign_keys, max_key
+from starmart.operators.sqltext import run_sql
 
 
 def match_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -155,33 +156,26 @@ def type2_history(
     shuffle by the key that the first window needs also serves the
     per-version aggregation and the second window.
     """
-    by_key = Window.partitionBy(business_key).orderBy(as_of)
-    changed = F.lit(False)
-    for c in tracked:
-        changed = changed | ~F.lag(F.col(c)).over(by_key).eqNullSafe(F.col(c))
-    starts = observations.withColumn(
-        "_opens", F.when(F.row_number().over(by_key) == 1, True).otherwise(changed)
-    ).withColumn("_version", F.sum(F.col("_opens").cast("int")).over(by_key))
-    latest = F.max_by(F.struct(*overwritten), F.col(as_of))
-    versions = starts.groupBy(business_key, "_version").agg(
-        F.min(as_of).alias("row_effective_date"),
-        *[F.first(c, ignorenulls=False).alias(c) for c in tracked],
-        latest.alias("_latest"),
-    )
-    # Tracked values are equal within a version, so any row gives them.
-    next_start = F.lead("row_effective_date").over(
-        Window.partitionBy(business_key).orderBy("row_effective_date")
-    )
-    out = versions.select(
-        business_key,
-        *[F.col(f"_latest.{c}").alias(c) for c in overwritten],
-        *tracked,
-        "row_effective_date",
-        next_start.alias("row_expiration_date"),
+    key = business_key
+    changed = " OR ".join(f"NOT (lag({c}) OVER w <=> {c})" for c in tracked) or "false"
+    firsts = ", ".join(f"first({c}) AS {c}" for c in tracked)
+    latest = f"max_by(struct({', '.join(overwritten)}), {as_of}) AS _latest"
+    out = run_sql(
+        observations.sparkSession,
+        f"""
+        SELECT {key}, {", ".join(f"_latest.{c} AS {c}" for c in overwritten)}, {", ".join(tracked)},
+               row_effective_date,
+               lead(row_effective_date) OVER (PARTITION BY {key} ORDER BY row_effective_date) AS row_expiration_date
+        FROM (SELECT {key}, _version, min({as_of}) AS row_effective_date, {firsts}, {latest}
+              FROM (SELECT *, sum(_opens) OVER (PARTITION BY {key} ORDER BY {as_of}
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _version
+                    FROM (SELECT *, CASE WHEN row_number() OVER w = 1 THEN 1 WHEN {changed} THEN 1 ELSE 0 END AS _opens
+                          FROM {{obs}} WINDOW w AS (PARTITION BY {key} ORDER BY {as_of})))
+              GROUP BY {key}, _version)
+        """,
+        obs=observations,
     ).withColumn("is_current", F.col("row_expiration_date").isNull())
-    return assign_keys(out, surrogate_key, [business_key, "row_effective_date"]).withColumn(
-        surrogate_key, F.col(surrogate_key).cast("int")
-    )
+    return assign_keys(out, surrogate_key, [business_key, "row_effective_date"], key_type="int")
 
 
 def scd2_merge(
@@ -236,8 +230,6 @@ def scd2_merge(
         F.lit(True).alias("is_current"),
     )
     start = max_key(dim, surrogate_key)
-    opened = assign_keys(opened, surrogate_key, [business_key], after=start).withColumn(
-        surrogate_key, F.col(surrogate_key).cast("int")
-    )
+    opened = assign_keys(opened, surrogate_key, [business_key], after=start, key_type="int")
     cols = dim.columns
     return closed.select(*cols).unionByName(kept.select(*cols)).unionByName(opened.select(*cols))

@@ -13,21 +13,13 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.columns import (
-    clean_text,
-    empty_to_null,
-    hex_color,
-    is_bad_date,
-    is_integer_text,
-    strip_cr,
-    to_date,
-    to_int,
-)
+from starmart.functions.columns import INTEGER_TEXT, ISO_DATE_TEXT, hex_color
 from starmart.operators.merge import ensure_member, scd2_merge, type2_history, upsert
+from starmart.operators.sqltext import run_sql
 
 TRAM_DIM = T.StructType(
     [
@@ -99,11 +91,6 @@ class Loaded:
     rejected: DataFrame
 
 
-def _short_line_rule(staged: DataFrame) -> list[tuple[Column, str]]:
-    """Lines read from a delimited file with too few fields are rejected first."""
-    return [(F.col("_short_line"), "short_line")] if "_short_line" in staged.columns else []
-
-
 def _first_reason(*rules: tuple[Column, str]) -> Column:
     expr = F.lit(None).cast("string")
     for cond, reason in reversed(rules):
@@ -111,6 +98,36 @@ def _first_reason(*rules: tuple[Column, str]) -> Column:
     return expr
 
 
+# Text cleaning rules as Spark SQL, over one column or expression.
+def _clean_sql(c: str) -> str:
+    """Carriage returns and surrounding spaces removed."""
+    return f"trim(replace({c}, char(13), ''))"
+
+
+def _int_sql(t: str) -> str:
+    return f"CASE WHEN {t} RLIKE '{INTEGER_TEXT}' THEN try_cast({t} AS INT) END"
+
+
+def _is_int_sql(t: str) -> str:
+    return f"({t} RLIKE '{INTEGER_TEXT}' AND try_cast({t} AS INT) IS NOT NULL)"
+
+
+def _date_sql(t: str) -> str:
+    return f"CASE WHEN {t} RLIKE '{ISO_DATE_TEXT}' THEN try_to_date({t}, 'yyyy-MM-dd') END"
+
+
+def _bad_date_sql(t: str) -> str:
+    return f"(length({t}) > 0 AND ({_date_sql(t)}) IS NULL)"
+
+
+def _reasons_sql(staged: DataFrame, rules: list[tuple[str, str]]) -> str:
+    """CASE expression naming the first failed rule; a short line fails first."""
+    if "_short_line" in staged.columns:
+        rules = [("_short_line", "short_line")] + rules
+    whens = " ".join(f"WHEN {cond} THEN '{reason}'" for cond, reason in rules)
+    return f"CASE {whens} END"
+
+
 def _accept_snapshot_lines(
     lines: DataFrame, key: str, values: list[str], raw: list[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -126,24 +143,51 @@ def _accept_snapshot_lines(
     over (key, snapshot), the distinct lines and the later per-key merge all
     need rows of one key together, and a key's lines are few.
     """
-    by_key = lines.repartition(key)
-    passed_values = F.when(F.col("reason").isNull(), F.struct(*values))
-    versions = F.size(F.collect_set(passed_values).over(Window.partitionBy(key, "snapshot_date")))
-    judged = by_key.withColumn(
-        "reason",
-        F.when(F.col("reason").isNull() & (versions > 1), F.lit("conflicting_duplicate")).otherwise(F.col("reason")),
+    spark = lines.sparkSession
+    vals = ", ".join(values)
+    judged = run_sql(
+        spark,
+        f"""
+        SELECT *, CASE WHEN reason IS NULL AND size(collect_set(CASE WHEN reason IS NULL THEN struct({vals}) END)
+                            OVER (PARTITION BY {key}, snapshot_date)) > 1
+                       THEN 'conflicting_duplicate' ELSE reason END AS _final_reason
+        FROM (SELECT /*+ REPARTITION({key}) */ * FROM {{lines}})
+        """,
+        lines=lines,
+    )
+    accepted = run_sql(
+        spark,
+        f"SELECT DISTINCT snapshot_date, {key}, {vals} FROM {{j}} WHERE _final_reason IS NULL",
+        j=judged,
     )
-    accepted = judged.where(F.col("reason").isNull()).select("snapshot_date", key, *values).distinct()
-    rejected = (
-        judged.where(F.col("reason").isNotNull()).select(key, "snapshot_date", *raw, "reason").distinct().drop(key)
+    rejected = run_sql(
+        spark,
+        f"""
+        SELECT snapshot_date, {", ".join(raw)}, reason FROM (
+            SELECT DISTINCT {key}, snapshot_date, {", ".join(raw)}, _final_reason AS reason
+            FROM {{j}} WHERE _final_reason IS NOT NULL)
+        """,
+        j=judged,
     )
     return accepted, rejected
 
 
-def _latest_per_key(accepted: DataFrame, key: str, values: list[str]) -> DataFrame:
+def _latest_per_key(accepted: DataFrame, key: str, values: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Type 1 replay of snapshots in date order: each key keeps its latest values."""
-    latest = F.max_by(F.struct(*values), F.col("snapshot_date")).alias("_v")
-    return accepted.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    casts = {f.name: f.dataType.simpleString() for f in schema.fields} if schema is not None else {}
+
+    def out(c: str, src: str) -> str:
+        return f"CAST({src} AS {casts[c]}) AS {c}" if c in casts else f"{src} AS {c}"
+
+    picked = ", ".join(out(v, f"_v.{v}") for v in values)
+    return run_sql(
+        accepted.sparkSession,
+        f"""
+        SELECT {out(key, key)}, {picked}
+        FROM (SELECT {key}, max_by(struct({", ".join(values)}), snapshot_date) AS _v FROM {{a}} GROUP BY {key})
+        """,
+        a=accepted,
+    )
 
 
 # -- trams -------------------------------------------------------------------
@@ -151,40 +195,34 @@ def _latest_per_key(accepted: DataFrame, key: str, values: list[str]) -> DataFra
 TRAM_RAW = ["tram_id", "model", "production_date", "last_service_date"]
 
 
-def clean_tram_lines(staged: DataFrame) -> DataFrame:
-    """Cleaned tram lines with the first failed rule as ``reason``."""
-    ident = F.trim(strip_cr("tram_id"))
-    prod = F.trim(strip_cr("production_date"))
-    last = F.trim(strip_cr("last_service_date"))
-    reason = _first_reason(
-        *_short_line_rule(staged),
-        (F.length(ident) == 0, "empty_id"),
-        (~is_integer_text(ident), "bad_id"),
-        (is_bad_date(prod) | is_bad_date(last), "bad_date"),
-        (F.length(F.col("model")) > 100, "model_too_long"),
+def accept_tram_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned tram lines (one per id and snapshot) and rejected lines with their reason."""
+    reason = _reasons_sql(
+        staged,
+        [
+            ("length(_id) = 0", "empty_id"),
+            (f"NOT {_is_int_sql('_id')}", "bad_id"),
+            (f"{_bad_date_sql('_prod')} OR {_bad_date_sql('_last')}", "bad_date"),
+            ("length(model) > 100", "model_too_long"),
+        ],
     )
-    return staged.select(
-        "snapshot_date",
-        *TRAM_RAW,
-        to_int(ident).alias("id_tram"),
-        F.col("model").alias("model_clean"),
-        F.year(to_date(prod)).cast("smallint").alias("production_year"),
-        to_date(last).alias("last_service"),
-        reason.alias("reason"),
+    lines = run_sql(
+        staged.sparkSession,
+        f"""
+        SELECT snapshot_date, {", ".join(TRAM_RAW)}, {_int_sql('_id')} AS id_tram, model AS model_clean,
+               CAST(year({_date_sql('_prod')}) AS SMALLINT) AS production_year,
+               {_date_sql('_last')} AS last_service, {reason} AS reason
+        FROM (SELECT *, {_clean_sql('tram_id')} AS _id, {_clean_sql('production_date')} AS _prod,
+                     {_clean_sql('last_service_date')} AS _last
+              FROM {{staged}})
+        """,
+        staged=staged,
     )
-
-
-def accept_tram_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    lines = clean_tram_lines(staged)
     accepted, rejected = _accept_snapshot_lines(
         lines, "id_tram", ["model_clean", "production_year", "last_service"], TRAM_RAW
     )
-    accepted = accepted.select(
-        "snapshot_date",
-        "id_tram",
-        F.col("model_clean").alias("model"),
-        "production_year",
-        F.col("last_service").alias("last_service_date"),
+    accepted = accepted.selectExpr(
+        "snapshot_date", "id_tram", "model_clean AS model", "production_year", "last_service AS last_service_date"
     )
     return accepted, rejected
 
@@ -193,9 +231,9 @@ def load_trams(staged: DataFrame, target: DataFrame | None = None) -> Loaded:
     """Type 1 merge of the staged trams file, snapshot by snapshot, into the tram dimension."""
     accepted, rejected = accept_tram_lines(staged)
     values = ["model", "production_year", "last_service_date"]
-    latest = _latest_per_key(accepted, "id_tram", values)
-    rows = latest if target is None else upsert(target, latest, ["id_tram"], values)
-    return Loaded(_conform(rows, TRAM_DIM), rejected)
+    latest = _latest_per_key(accepted, "id_tram", values, TRAM_DIM)
+    rows = latest if target is None else _conform(upsert(target, latest, ["id_tram"], values), TRAM_DIM)
+    return Loaded(rows, rejected)
 
 
 # -- malfunctions ------------------------------------------------------------
@@ -204,22 +242,25 @@ MALFUNCTION_RAW = ["malfunction_id", "type", "description"]
 
 
 def accept_malfunction_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ident = F.trim(strip_cr("malfunction_id"))
-    description = empty_to_null(strip_cr("description"))
-    reason = _first_reason(
-        *_short_line_rule(staged),
-        (F.length(ident) == 0, "empty_id"),
-        (~is_integer_text(ident), "bad_id"),
-        (F.length(F.col("type")) > 100, "type_too_long"),
-        (F.length(description) > 255, "description_too_long"),
+    reason = _reasons_sql(
+        staged,
+        [
+            ("length(_id) = 0", "empty_id"),
+            (f"NOT {_is_int_sql('_id')}", "bad_id"),
+            ("length(type) > 100", "type_too_long"),
+            ("length(_descr) > 255", "description_too_long"),
+        ],
     )
-    lines = staged.select(
-        "snapshot_date",
-        *MALFUNCTION_RAW,
-        to_int(ident).alias("id_malfunction"),
-        F.col("type").alias("malfunction_type"),
-        description.alias("malfunction_description"),
-        reason.alias("reason"),
+    lines = run_sql(
+        staged.sparkSession,
+        f"""
+        SELECT snapshot_date, {", ".join(MALFUNCTION_RAW)}, {_int_sql('_id')} AS id_malfunction,
+               type AS malfunction_type, _descr AS malfunction_description, {reason} AS reason
+        FROM (SELECT *, {_clean_sql('malfunction_id')} AS _id,
+                     nullif(replace(description, char(13), ''), '') AS _descr
+              FROM {{staged}})
+        """,
+        staged=staged,
     )
     return _accept_snapshot_lines(
         lines, "id_malfunction", ["malfunction_type", "malfunction_description"], MALFUNCTION_RAW
@@ -235,7 +276,7 @@ def load_malfunctions(staged: DataFrame, target: DataFrame | None = None) -> Loa
     spark = staged.sparkSession
     accepted, rejected = accept_malfunction_lines(staged)
     values = ["malfunction_type", "malfunction_description"]
-    latest = _latest_per_key(accepted, "id_malfunction", values)
+    latest = _latest_per_key(accepted, "id_malfunction", values, MALFUNCTION_DIM)
     if target is None:
         rows = latest.withColumn("on_site_repair_possible", F.lit(False))
     else:
@@ -253,25 +294,28 @@ DRIVER_OVERWRITTEN = ["driver_name", "driver_surname"]
 
 def accept_driver_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned driver lines: one per key and snapshot, and the rejected ones."""
-    pesel = F.trim(strip_cr("driver_pesel"))
-    lines = staged.select(
-        "snapshot_date",
-        *DRIVER_RAW,
-        pesel.alias("pesel"),
-        F.trim(strip_cr("driver_name")).alias("name_clean"),
-        F.trim(strip_cr("driver_surname")).alias("surname_clean"),
-        F.lower(clean_text("experience_category")).alias("category_clean"),
-        _first_reason(*_short_line_rule(staged), (~pesel.rlike(DRIVER_KEY_TEXT), "bad_key")).alias("reason"),
+    reason = _reasons_sql(staged, [(f"NOT (pesel RLIKE '{DRIVER_KEY_TEXT}')", "bad_key")])
+    lines = run_sql(
+        staged.sparkSession,
+        f"""
+        SELECT snapshot_date, {", ".join(DRIVER_RAW)}, pesel, name_clean, surname_clean, category_clean,
+               {reason} AS reason
+        FROM (SELECT *, {_clean_sql('driver_pesel')} AS pesel, {_clean_sql('driver_name')} AS name_clean,
+                     {_clean_sql('driver_surname')} AS surname_clean,
+                     lower(nullif({_clean_sql('experience_category')}, '')) AS category_clean
+              FROM {{staged}})
+        """,
+        staged=staged,
     )
     accepted, rejected = _accept_snapshot_lines(
         lines, "pesel", ["name_clean", "surname_clean", "category_clean"], DRIVER_RAW
     )
-    accepted = accepted.select(
+    accepted = accepted.selectExpr(
         "snapshot_date",
-        F.col("pesel").alias("driver_pesel"),
-        F.col("name_clean").alias("driver_name"),
-        F.col("surname_clean").alias("driver_surname"),
-        F.col("category_clean").alias("experience_category"),
+        "pesel AS driver_pesel",
+        "name_clean AS driver_name",
+        "surname_clean AS driver_surname",
+        "category_clean AS experience_category",
     )
     return accepted, rejected
 
@@ -366,7 +410,7 @@ def load_trips(trips: DataFrame, target: DataFrame | None = None) -> Loaded:
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields])
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -24,15 +24,13 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.columns import minutes_decimal
-from starmart.functions.gtfs import is_schedule_time, schedule_seconds, time_key
-from starmart.operators.calendars import date_key
+from starmart.functions.gtfs import bad_time_sql, minutes_sql, seconds_sql, time_key_sql
 from starmart.operators.keys import assign_keys
-from starmart.operators.merge import lookup_version
+from starmart.operators.sqltext import run_sql
 
 CALL = ["trip_id", "service_date", "stop_sequence"]
 RECORD_VALUES = ["stop_id", "arrival_time", "actual_arrival_time", "pickup_type", "drop_off_type", "recorded_at"]
@@ -68,64 +66,49 @@ def latest_records(stop_times: DataFrame) -> DataFrame:
     Records of a call with equal ``recorded_at`` are identical, so ``max_by``
     has no ties to break.
     """
-    latest = F.max_by(F.struct(*RECORD_VALUES), F.col("recorded_at"))
-    return (
-        stop_times.groupBy(*CALL)
-        .agg(latest.alias("_r"), F.count(F.lit(1)).alias("n_records"))
-        .select(*CALL, *[F.col(f"_r.{c}").alias(c) for c in RECORD_VALUES], "n_records")
+    values = ", ".join(RECORD_VALUES)
+    return run_sql(
+        stop_times.sparkSession,
+        f"""
+        SELECT trip_id, service_date, stop_sequence, {", ".join(f"_r.{c} AS {c}" for c in RECORD_VALUES)}, n_records
+        FROM (SELECT trip_id, service_date, stop_sequence,
+                     max_by(struct({values}), recorded_at) AS _r, count(1) AS n_records
+              FROM {{st}} GROUP BY trip_id, service_date, stop_sequence)
+        """,
+        st=stop_times,
     )
 
 
-def with_rejection_reason(
-    records: DataFrame,
-    trips: DataFrame,
-    routes: DataFrame,
-    stops: DataFrame,
-    start: _dt.date,
-    end: _dt.date,
-) -> DataFrame:
-    """Add the trip's route, tram and driver, and the first failed rule as ``reason``.
-
-    Rules in order: ``date_out_of_range``, ``unknown_trip``, ``unknown_route``,
-    ``unknown_stop``, ``bad_time``; ``reason`` is NULL for a valid record.
-    """
-    trip_cols = trips.select(
-        "trip_id",
-        F.col("route_id").alias("_route_id"),
-        F.col("tram_id").alias("_tram_id"),
-        F.col("driver_pesel").alias("_driver_pesel"),
-        F.lit(True).alias("_trip_found"),
-    )
-    route_ids = routes.select(F.col("route_id").alias("_route_id"), F.lit(True).alias("_route_found")).distinct()
-    stop_ids = stops.select("stop_id", F.lit(True).alias("_stop_found")).distinct()
-    joined = (
-        records.join(trip_cols, "trip_id", "left")
-        .join(route_ids, "_route_id", "left")
-        .join(stop_ids, "stop_id", "left")
-    )
-    if "_bad_time" in records.columns:
-        bad_time = F.col("_bad_time")
-    else:
-        bad_time = ~is_schedule_time("arrival_time") | (
-            F.col("actual_arrival_time").isNotNull() & ~is_schedule_time("actual_arrival_time")
-        )
-    reason = (
-        F.when(~F.col("service_date").between(F.lit(start), F.lit(end)), "date_out_of_range")
-        .when(F.col("_trip_found").isNull(), "unknown_trip")
-        .when(F.col("_route_found").isNull(), "unknown_route")
-        .when(F.col("_stop_found").isNull(), "unknown_stop")
-        .when(bad_time, "bad_time")
-    )
-    return joined.withColumn("reason", reason).drop("_trip_found", "_route_found", "_stop_found")
+def _reason_sql(calls: str, trip: str, route: str, stop: str, bad_time: str, start: _dt.date, end: _dt.date) -> str:
+    return f"""CASE WHEN NOT ({calls}.service_date BETWEEN DATE'{start.isoformat()}' AND DATE'{end.isoformat()}')
+                     THEN 'date_out_of_range'
+                WHEN {trip}.trip_id IS NULL THEN 'unknown_trip'
+                WHEN {route}.route_id IS NULL THEN 'unknown_route'
+                WHEN {stop}.stop_id IS NULL THEN 'unknown_stop'
+                WHEN {bad_time} THEN 'bad_time' END"""
 
 
 def quarantine_records(
     stop_times: DataFrame, trips: DataFrame, routes: DataFrame, stops: DataFrame, start: _dt.date, end: _dt.date
 ) -> DataFrame:
-    """Distinct stop-time records the fact load rejects, with the first failing rule."""
-    judged = with_rejection_reason(stop_times.distinct(), trips, routes, stops, start, end)
-    return judged.where(F.col("reason").isNotNull()).select(
-        "trip_id", "service_date", "stop_sequence", "recorded_at", "reason"
+    """Distinct stop-time records the fact load rejects, with the first failing rule.
+
+    Rules in order: ``date_out_of_range``, ``unknown_trip``, ``unknown_route``,
+    ``unknown_stop``, ``bad_time``.
+    """
+    reason = _reason_sql("r", "t", "o", "s", bad_time_sql("r.arrival_time", "r.actual_arrival_time"), start, end)
+    return run_sql(
+        stop_times.sparkSession,
+        f"""
+        SELECT trip_id, service_date, stop_sequence, recorded_at, reason FROM (
+            SELECT r.trip_id, r.service_date, r.stop_sequence, r.recorded_at, {reason} AS reason
+            FROM (SELECT DISTINCT * FROM {{st}}) r
+            LEFT JOIN {{trips}} t ON t.trip_id = r.trip_id
+            LEFT JOIN (SELECT DISTINCT route_id FROM {{routes}}) o ON o.route_id = t.route_id
+            LEFT JOIN (SELECT DISTINCT stop_id FROM {{stops}}) s ON s.stop_id = r.stop_id)
+        WHERE reason IS NOT NULL
+        """,
+        st=stop_times, trips=trips, routes=routes, stops=stops,
     )
 
 
@@ -139,14 +122,21 @@ def call_incidents(incidents: DataFrame, malfunctions: DataFrame) -> DataFrame:
     change the minimum. One ``min_by`` per fixed-width column keeps this a
     hash aggregation, combined map-side.
     """
-    known = malfunctions.select(F.col("id_malfunction").alias("malfunction_id")).distinct()
-    return (
-        incidents.join(known, "malfunction_id", "left_semi")
-        .groupBy(*CALL)
-        .agg(*[F.min_by(c, "incident_id").alias(f"_inc_{c}") for c in INCIDENT_VALUES])
+    picks = ", ".join(f"min_by({c}, incident_id) AS _inc_{c}" for c in INCIDENT_VALUES)
+    return run_sql(
+        incidents.sparkSession,
+        f"""
+        SELECT trip_id, service_date, stop_sequence, {picks}
+        FROM {{inc}} WHERE malfunction_id IN (SELECT id_malfunction FROM {{malf}})
+        GROUP BY trip_id, service_date, stop_sequence
+        """,
+        inc=incidents, malf=malfunctions,
     )
 
 
+CALL_VALUES = ["stop_id", "pickup_type", "drop_off_type", "_sched", "_actual", "_bad_time"]
+
+
 def latest_call_values(stop_times: DataFrame) -> DataFrame:
     """One row per call with its latest record's values in fixed-width form.
 
@@ -155,22 +145,32 @@ def latest_call_values(stop_times: DataFrame) -> DataFrame:
     hash aggregate with map-side combining; exact repeats and a hot call are
     collapsed before the shuffle.
     """
-    bad_time = ~is_schedule_time("arrival_time") | (
-        F.col("actual_arrival_time").isNotNull() & ~is_schedule_time("actual_arrival_time")
+    picks = ", ".join(f"max_by({c}, recorded_at) AS {c}" for c in CALL_VALUES)
+    return run_sql(
+        stop_times.sparkSession,
+        f"""
+        SELECT trip_id, service_date, stop_sequence, {picks}, max(recorded_at) AS recorded_at
+        FROM (SELECT trip_id, service_date, stop_sequence, stop_id, pickup_type, drop_off_type, recorded_at,
+                     {seconds_sql("arrival_time")} AS _sched,
+                     {seconds_sql("actual_arrival_time")} AS _actual,
+                     {bad_time_sql("arrival_time", "actual_arrival_time")} AS _bad_time
+              FROM {{st}})
+        GROUP BY trip_id, service_date, stop_sequence
+        """,
+        st=stop_times,
     )
-    rows = stop_times.select(
-        *CALL,
-        "stop_id",
-        "pickup_type",
-        "drop_off_type",
-        "recorded_at",
-        schedule_seconds("arrival_time").alias("_sched"),
-        schedule_seconds("actual_arrival_time").alias("_actual"),
-        bad_time.alias("_bad_time"),
-    )
-    values = ["stop_id", "pickup_type", "drop_off_type", "_sched", "_actual", "_bad_time"]
-    return rows.groupBy(*CALL).agg(
-        *[F.max_by(c, "recorded_at").alias(c) for c in values], F.max("recorded_at").alias("recorded_at")
+
+
+def merge_call_values(rows: DataFrame) -> DataFrame:
+    """Latest values per call from rows of ``latest_call_values`` (e.g. of several batches)."""
+    picks = ", ".join(f"max_by({c}, recorded_at) AS {c}" for c in CALL_VALUES)
+    return run_sql(
+        rows.sparkSession,
+        f"""
+        SELECT trip_id, service_date, stop_sequence, {picks}, max(recorded_at) AS recorded_at
+        FROM {{rows}} GROUP BY trip_id, service_date, stop_sequence
+        """,
+        rows=rows,
     )
 
 
@@ -207,14 +207,6 @@ def build_facts(
     )
 
 
-def merge_call_values(rows: DataFrame) -> DataFrame:
-    """Latest values per call from rows of ``latest_call_values`` (e.g. of several batches)."""
-    values = ["stop_id", "pickup_type", "drop_off_type", "_sched", "_actual", "_bad_time"]
-    return rows.groupBy(*CALL).agg(
-        *[F.max_by(c, "recorded_at").alias(c) for c in values], F.max("recorded_at").alias("recorded_at")
-    )
-
-
 def facts_from_calls(
     calls: DataFrame,
     trips: DataFrame,
@@ -228,48 +220,59 @@ def facts_from_calls(
     end: _dt.date,
 ) -> FactBuild:
     """Facts from one row per call as produced by ``latest_call_values``."""
-    calls = calls.join(call_incidents(incidents, malfunctions), CALL, "left")
-
-    run = Window.partitionBy("trip_id", "service_date").orderBy("stop_sequence")
-    calls = calls.withColumn("_prev_sched", F.lag("_sched").over(run))
-
-    judged = with_rejection_reason(calls, trips, routes, stops, start, end)
-    valid = judged.where(F.col("reason").isNull())
-    rejected = judged.where(F.col("reason").isNotNull()).select(*CALL, "recorded_at", "reason")
-
-    tram_ids = trams.select(F.col("id_tram").cast("bigint").alias("_tram_id"), F.lit(True).alias("_tram_known"))
-    valid = valid.join(tram_ids, "_tram_id", "left")
-
-    versions = drivers.select(
-        F.col("driver_pesel").alias("_driver_pesel"),
-        F.col("id_driver").alias("_id_driver"),
-        "row_effective_date",
-        "row_expiration_date",
+    spark = calls.sparkSession
+    incident_cols = ", ".join(f"i._inc_{c}" for c in INCIDENT_VALUES)
+    reason = _reason_sql("c", "t", "o", "s", "c._bad_time", start, end)
+    judged = run_sql(
+        spark,
+        f"""
+        SELECT c.*, {incident_cols},
+               lag(c._sched) OVER (PARTITION BY c.trip_id, c.service_date ORDER BY c.stop_sequence) AS _prev_sched,
+               t.route_id AS _route_id, t.tram_id AS _tram_id, t.driver_pesel AS _driver_pesel,
+               {reason} AS reason
+        FROM {{calls}} c
+        LEFT JOIN {{inc}} i
+          ON i.trip_id = c.trip_id AND i.service_date = c.service_date AND i.stop_sequence = c.stop_sequence
+        LEFT JOIN {{trips}} t ON t.trip_id = c.trip_id
+        LEFT JOIN (SELECT DISTINCT route_id FROM {{routes}}) o ON o.route_id = t.route_id
+        LEFT JOIN (SELECT DISTINCT stop_id FROM {{stops}}) s ON s.stop_id = c.stop_id
+        """,
+        calls=calls, inc=call_incidents(incidents, malfunctions), trips=trips, routes=routes, stops=stops,
     )
-    valid = lookup_version(valid, versions, "_driver_pesel", "service_date")
-
-    actual = F.col("_actual")
-    facts = valid.select(
-        F.col("trip_id").cast("bigint").alias("id_trip"),
-        date_key(F.col("service_date")).alias("id_date"),
-        F.coalesce(F.col("_inc_malfunction_id"), F.lit(-1)).cast("int").alias("id_malfunction"),
-        F.col("_route_id").cast("bigint").alias("id_route"),
-        F.col("stop_id").cast("bigint").alias("id_stop"),
-        F.coalesce(F.col("_id_driver"), F.lit(-1)).cast("int").alias("id_driver"),
-        F.when(F.col("_tram_known"), F.col("_tram_id")).otherwise(F.lit(-1)).cast("bigint").alias("id_tram"),
-        time_key(F.col("_sched")).alias("id_time"),
-        minutes_decimal(actual - F.col("_sched")).alias("delay_minutes"),
-        F.col("stop_sequence").cast("smallint").alias("stop_sequence"),
-        minutes_decimal(F.col("_sched") - F.col("_prev_sched")).alias("planned_travel_time_minutes"),
-        F.col("_inc_delay_caused_minutes").cast("decimal(10,2)").alias("delay_caused_minutes"),
-        F.col("_inc_repair_duration_minutes").cast("int").alias("repair_duration_minutes"),
-        F.col("_inc_is_on_site_repair").alias("is_on_site_repair"),
-        F.col("pickup_type").cast("smallint").alias("pickup_type"),
-        F.col("drop_off_type").cast("smallint").alias("drop_off_type"),
-        # Kept for reports that need times or the source call, dropped on write.
-        F.col("service_date").alias("service_date"),
-        actual.alias("actual_seconds"),
+    facts = run_sql(
+        spark,
+        f"""
+        SELECT CAST(j.trip_id AS BIGINT) AS id_trip,
+               CAST(year(j.service_date) * 10000 + month(j.service_date) * 100 + day(j.service_date) AS INT) AS id_date,
+               CAST(coalesce(j._inc_malfunction_id, -1) AS INT) AS id_malfunction,
+               CAST(j._route_id AS BIGINT) AS id_route,
+               CAST(j.stop_id AS BIGINT) AS id_stop,
+               CAST(coalesce(v.id_driver, -1) AS INT) AS id_driver,
+               CAST(CASE WHEN k.id_tram IS NOT NULL THEN j._tram_id ELSE -1 END AS BIGINT) AS id_tram,
+               {time_key_sql("j._sched")} AS id_time,
+               {minutes_sql("j._actual - j._sched")} AS delay_minutes,
+               CAST(j.stop_sequence AS SMALLINT) AS stop_sequence,
+               {minutes_sql("j._sched - j._prev_sched")} AS planned_travel_time_minutes,
+               CAST(j._inc_delay_caused_minutes AS DECIMAL(10,2)) AS delay_caused_minutes,
+               CAST(j._inc_repair_duration_minutes AS INT) AS repair_duration_minutes,
+               j._inc_is_on_site_repair AS is_on_site_repair,
+               CAST(j.pickup_type AS SMALLINT) AS pickup_type,
+               CAST(j.drop_off_type AS SMALLINT) AS drop_off_type,
+               j.service_date AS service_date,
+               j._actual AS actual_seconds
+        FROM {{judged}} j
+        LEFT JOIN (SELECT CAST(id_tram AS BIGINT) AS id_tram FROM {{trams}}) k ON k.id_tram = j._tram_id
+        LEFT JOIN (SELECT driver_pesel, id_driver, row_effective_date, row_expiration_date,
+                          row_effective_date = min(row_effective_date) OVER (PARTITION BY driver_pesel) AS first_version
+                   FROM {{drivers}}) v
+          ON v.driver_pesel = j._driver_pesel
+         AND (v.row_effective_date <= j.service_date OR v.first_version)
+         AND (v.row_expiration_date IS NULL OR j.service_date < v.row_expiration_date)
+        WHERE j.reason IS NULL
+        """,
+        judged=judged, trams=trams, drivers=drivers,
     )
+    rejected = judged.where("reason IS NOT NULL").select(*CALL, "recorded_at", "reason")
     return FactBuild(facts, rejected)
 
 

@@ -8,7 +8,7 @@ the stop-time columns it needs plus the dimensions that decide validity.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.calendars import build_date_dim, key_month, key_year
@@ -24,21 +24,77 @@ from starmart.plans.facts import build_facts
 from starmart.sources.transit import SERVICE_END, SERVICE_START, TransitSources, read_transit_sources
 
 
-@dataclass(frozen=True)
 class TransitStar:
-    facts: DataFrame
-    dates: DataFrame
-    routes: DataFrame
-    stops: DataFrame
-    trips: DataFrame
-    trams: DataFrame
-    malfunctions: DataFrame
-    drivers: DataFrame
-    start: _dt.date
-    end: _dt.date
+    """Facts and dimensions of the tram star.
+
+    Tables passed in are used as they are; any other table is derived from
+    ``sources`` the first time a report asks for it, so building a star costs
+    nothing for the tables a report does not touch.
+    """
+
+    def __init__(
+        self,
+        facts: DataFrame | None = None,
+        dates: DataFrame | None = None,
+        routes: DataFrame | None = None,
+        stops: DataFrame | None = None,
+        trips: DataFrame | None = None,
+        trams: DataFrame | None = None,
+        malfunctions: DataFrame | None = None,
+        drivers: DataFrame | None = None,
+        start: _dt.date = SERVICE_START,
+        end: _dt.date = SERVICE_END,
+        sources: TransitSources | None = None,
+    ):
+        self.start, self.end, self.sources = start, end, sources
+        given = {
+            "facts": facts, "dates": dates, "routes": routes, "stops": stops, "trips": trips,
+            "trams": trams, "malfunctions": malfunctions, "drivers": drivers,
+        }
+        for name, df in given.items():
+            if df is not None:
+                self.__dict__[name] = df
+
+    @cached_property
+    def trams(self) -> DataFrame:
+        return load_trams(self.sources.tram_file).rows
+
+    @cached_property
+    def malfunctions(self) -> DataFrame:
+        return load_malfunctions(self.sources.malfunction_file).rows
+
+    @cached_property
+    def drivers(self) -> DataFrame:
+        return load_drivers_history(self.sources.driver_file).rows
+
+    @cached_property
+    def routes(self) -> DataFrame:
+        return load_routes(self.sources.routes).rows
+
+    @cached_property
+    def stops(self) -> DataFrame:
+        return load_stops(self.sources.stops).rows
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        return load_trips(self.sources.trips).rows
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        return build_date_dim(self.spark, self.start, self.end, self.sources.holidays)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        src = self.sources
+        return build_facts(
+            src.stop_times, src.trips, src.routes, src.stops, src.incidents,
+            self.trams, self.malfunctions, self.drivers, self.start, self.end,
+        ).facts
 
     @property
     def spark(self) -> SparkSession:
+        if self.sources is not None:
+            return self.sources.stop_times.sparkSession
         return self.facts.sparkSession
 
     def facts_by_month(self) -> DataFrame:
@@ -52,35 +108,9 @@ def build_star(
     start: _dt.date = SERVICE_START,
     end: _dt.date = SERVICE_END,
 ) -> TransitStar:
-    trams = load_trams(src.tram_file).rows
-    malfunctions = load_malfunctions(src.malfunction_file).rows
-    drivers = load_drivers_history(src.driver_file).rows
-    built = build_facts(
-        src.stop_times,
-        src.trips,
-        src.routes,
-        src.stops,
-        src.incidents,
-        trams,
-        malfunctions,
-        drivers,
-        start,
-        end,
-    )
-    return TransitStar(
-        facts=built.facts,
-        dates=build_date_dim(spark, start, end, src.holidays),
-        routes=load_routes(src.routes).rows,
-        stops=load_stops(src.stops).rows,
-        trips=load_trips(src.trips).rows,
-        trams=trams,
-        malfunctions=malfunctions,
-        drivers=drivers,
-        start=start,
-        end=end,
-    )
+    """The star derived lazily from the raw sources."""
+    return TransitStar(start=start, end=end, sources=src)
 
 
 def star_from_folder(spark: SparkSession, folder: str) -> TransitStar:
     return build_star(spark, read_transit_sources(spark, folder))
-

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.gtfs import event_time
 from starmart.plans.dimensions import load_drivers_history, load_malfunctions, load_trams
-from starmart.plans.facts import CALL, facts_from_calls, latest_call_values, merge_call_values, with_rejection_reason
+from starmart.plans.facts import facts_from_calls, latest_call_values, merge_call_values, quarantine_records
 from starmart.plans.loads import delay_summary
 from starmart.sources.transit import SCHEMAS, SERVICE_END, SERVICE_START, TransitSources
 from starmart.sources.warehouse import Warehouse
@@ -86,8 +86,7 @@ class ArrivalStore:
         calls = latest_call_values(records).withColumn("service_month", _month_of(F.col("service_date")))
         self.wh.write_table(calls, "call_log", ["service_month"], append=True, batch_id=batch_id)
 
-        judged = with_rejection_reason(records.distinct(), lk.trips, lk.routes, lk.stops, lk.start, lk.end)
-        bad = judged.where(F.col("reason").isNotNull()).select(*CALL, "recorded_at", "reason")
+        bad = quarantine_records(records, lk.trips, lk.routes, lk.stops, lk.start, lk.end)
         self.wh.write_table(bad, "quarantine", append=True, batch_id=batch_id)
 
         touched = calls.select(*RUN, "service_month").distinct()
