@@ -219,7 +219,13 @@ def facts_from_calls(
     start: _dt.date,
     end: _dt.date,
 ) -> FactBuild:
-    """Facts from one row per call as produced by ``latest_call_values``."""
+    """Facts from one row per call as produced by ``latest_call_values``.
+
+    Valid facts lie in the service period; stating that range again on the
+    facts lets Spark push it through the per-call aggregation and the
+    trip-run window into the stop-time scan, so records of other dates are
+    skipped early. The rejected calls keep every date.
+    """
     spark = calls.sparkSession
     incident_cols = ", ".join(f"i._inc_{c}" for c in INCIDENT_VALUES)
     reason = _reason_sql("c", "t", "o", "s", "c._bad_time", start, end)
@@ -269,6 +275,7 @@ def facts_from_calls(
          AND (v.row_effective_date <= j.service_date OR v.first_version)
          AND (v.row_expiration_date IS NULL OR j.service_date < v.row_expiration_date)
         WHERE j.reason IS NULL
+          AND j.service_date BETWEEN DATE'{start.isoformat()}' AND DATE'{end.isoformat()}'
         """,
         judged=judged, trams=trams, drivers=drivers,
     )

@@ -91,10 +91,23 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
 # -- the month level ------------------------------------------------------------
 
 
-def month_cells(star: TransitStar) -> DataFrame:
+def facts_of_year(star: TransitStar, year: int) -> DataFrame:
+    """Facts of one service year.
+
+    The range on ``service_date`` reaches the stop-time scan (row groups
+    outside the year are skipped) and passes the per-call aggregation and the
+    trip-run window, whose keys include the service date.
+    """
+    start, end = f"{year:04d}-01-01", f"{year:04d}-12-31"
+    return star.facts.where(F.col("service_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def month_cells(star: TransitStar, facts: DataFrame | None = None) -> DataFrame:
     """Exact delay and fact count per month with facts."""
+    source = star.facts if facts is None else facts
     return (
-        star.facts_by_month()
+        source.withColumn("year", key_year("id_date"))
+        .withColumn("month", key_month("id_date"))
         .groupBy("year", "month")
         .agg(
             dec_sum("delay_minutes").alias("delay_dec"),
@@ -104,10 +117,13 @@ def month_cells(star: TransitStar) -> DataFrame:
     )
 
 
-def month_series(star: TransitStar) -> DataFrame:
-    """Every month of the service period with its ``position`` and measures."""
+def month_series(star: TransitStar, year: int | None = None) -> DataFrame:
+    """Every month of the service period (or of ``year``) with its ``position`` and measures."""
     months = bounded(month_members(star.spark, star.start, star.end))
-    return with_empty_members(months, month_cells(star), ["year", "month"])
+    if year is None:
+        return with_empty_members(months, month_cells(star), ["year", "month"])
+    months = months.where(F.col("year") == year)
+    return with_empty_members(months, month_cells(star, facts_of_year(star, year)), ["year", "month"])
 
 
 def year_series(star: TransitStar) -> DataFrame:
@@ -132,7 +148,7 @@ def top_delay_months(star: TransitStar, n: int = 5) -> DataFrame:
 
 def average_delay_by_month(star: TransitStar, year: int = 2024) -> DataFrame:
     """Delay and delay per operation (sum / all facts) for each month of ``year``."""
-    s = month_series(star).where(F.col("year") == year)
+    s = month_series(star, year)
     return s.select(
         "year",
         "month",
@@ -143,7 +159,7 @@ def average_delay_by_month(star: TransitStar, year: int = 2024) -> DataFrame:
 
 def operations_by_month(star: TransitStar, year: int = 2025) -> DataFrame:
     """Fact count for each month of ``year``; NULL for a month without facts."""
-    s = month_series(star).where(F.col("year") == year)
+    s = month_series(star, year)
     return s.select("year", "month", F.col("operation_count").cast("bigint"))
 
 
@@ -159,8 +175,11 @@ def month_and_previous(star: TransitStar, index: int = 4) -> DataFrame:
 
 def year_breakdown(star: TransitStar, index: int = 2) -> DataFrame:
     """Monthly delay for the year at zero-based ``index`` of the year list."""
-    years = year_members(star.spark, star.start, star.end).where(F.col("position") == index)
-    s = month_series(star).join(bounded(years.select("year")), "year", "left_semi")
+    if not 0 <= index <= star.end.year - star.start.year:
+        return month_series(star).where(F.lit(False)).select(
+            "year", "month", as_double("delay_dec").alias("delay_minutes")
+        )
+    s = month_series(star, star.start.year + index)
     return s.select("year", "month", as_double("delay_dec").alias("delay_minutes"))
 
 
@@ -536,10 +555,7 @@ def filtered_summary(
 ) -> DataFrame:
     """All measures over the facts of one year, line and stop."""
     routes = star.routes.where(F.col("route_short_name") == route_short_name).select("id_route")
-    lo, hi = year * 10000, year * 10000 + 9999
-    f = star.facts.where(F.col("id_date").between(lo, hi) & (F.col("id_stop") == id_stop)).join(
-        routes, "id_route", "left_semi"
-    )
+    f = facts_of_year(star, year).where(F.col("id_stop") == id_stop).join(routes, "id_route", "left_semi")
     g = f.agg(
         F.sum("delay_minutes").alias("_delay"),
         F.sum("planned_travel_time_minutes").alias("_planned"),
