@@ -748,18 +748,24 @@ def route_month_kpi(star: TransitStar, reduction: float = 0.02) -> DataFrame:
 def repeat_malfunction_trams(star: TransitStar, within_days: int = 30) -> DataFrame:
     """Trams with a malfunction within ``within_days`` days of their previous one.
 
-    The window runs per tram over its malfunction facts only, a small share of
-    all facts.
+    In (date, trip, stop) order a fact's predecessor is on the same day, which
+    makes it a repeat, unless it is the day's first fact; that one's
+    predecessor is the last fact of the tram's previous malfunction day. So
+    the facts are first counted per (tram, day), combined map-side, and the
+    window runs over each tram's distinct malfunction days: at most the days
+    of the service period, however many facts one tram has.
     """
-    m = star.facts.where((F.col("id_malfunction") != -1) & (F.col("id_tram") != -1)).select(
-        "id_tram", "id_trip", "stop_sequence", "id_date", key_date("id_date").alias("_day")
-    )
-    order = Window.partitionBy("id_tram").orderBy("id_date", "id_trip", "stop_sequence")
-    prev = F.lag("_day").over(order)
-    flagged = m.withColumn("_repeat", F.coalesce(F.datediff("_day", prev) <= within_days, F.lit(False)))
+    days = (
+        star.facts.where((F.col("id_malfunction") != -1) & (F.col("id_tram") != -1))
+        .groupBy("id_tram", key_date("id_date").alias("_day"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    prev_day = F.lag("_day").over(Window.partitionBy("id_tram").orderBy("_day"))
+    gap_repeat = F.coalesce(F.datediff("_day", prev_day) <= within_days, F.lit(False)).cast("int")
+    flagged = days.withColumn("_repeats", F.col("_n") - 1 + gap_repeat)
     g = flagged.groupBy("id_tram").agg(
-        F.count(F.lit(1)).alias("malfunction_count"),
-        F.count_if("_repeat").alias("repeat_count"),
+        F.sum("_n").alias("malfunction_count"),
+        F.sum("_repeats").alias("repeat_count"),
         F.min("_day").alias("first_date"),
         F.max("_day").alias("last_date"),
     )

@@ -105,3 +105,24 @@ def test_rollup_children_sum_to_parent(star):
     years = [r for r in rows if r.level == "year"]
     assert sum(r.operation_count for r in years) == total.operation_count == 10
     assert sum(r.delay_minutes for r in years) == total.delay_minutes == 400.0
+
+
+def test_repeat_malfunctions_count_same_day_and_gap_boundaries(spark):
+    # One tram: two malfunctions on one day, then 30 days later (a repeat), then 31 days later (not one).
+    days = [dt.date(2024, 3, 1), dt.date(2024, 3, 1), dt.date(2024, 3, 31), dt.date(2024, 5, 1)]
+    rows = [
+        (i + 1, d.year * 10000 + d.month * 100 + d.day, 1, 1, 10, -1, 7, 800, None, i + 1,
+         None, None, None, None, None, None, d, None)
+        for i, d in enumerate(days)
+    ]
+    facts = spark.createDataFrame(
+        rows,
+        "id_trip bigint, id_date int, id_malfunction int, id_route bigint, id_stop bigint, id_driver int, "
+        "id_tram bigint, id_time int, delay_minutes decimal(10,2), stop_sequence smallint, "
+        "planned_travel_time_minutes decimal(10,2), delay_caused_minutes decimal(10,2), "
+        "repair_duration_minutes int, is_on_site_repair boolean, pickup_type smallint, drop_off_type smallint, "
+        "service_date date, actual_seconds int",
+    )
+    star = TransitStar(facts=facts, start=START, end=END)
+    got = [tuple(r) for r in reports.repeat_malfunction_trams(star).collect()]
+    assert got == [(7, 4, 2, dt.date(2024, 3, 1), dt.date(2024, 5, 1))]
