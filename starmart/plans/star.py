@@ -114,3 +114,46 @@ def build_star(
 
 def star_from_folder(spark: SparkSession, folder: str) -> TransitStar:
     return build_star(spark, read_transit_sources(spark, folder))
+
+
+def transit_model(star: TransitStar) -> "Star":
+    """The tram star as a generic model: dimensions, hierarchies and measures."""
+    from pyspark.sql import functions as F
+
+    from starmart.operators.model import Dimension, Hierarchy, Measure, Star
+
+    def total(c: str):
+        return lambda: F.sum(F.coalesce(F.col(c), F.lit(0))).cast("double")
+
+    return Star(
+        facts=star.facts,
+        dimensions={
+            "date": Dimension("date", star.dates, "id_date", "id_date",
+                              ("full_date", "day_of_month", "month", "month_name", "year", "day_of_week",
+                               "day_of_week_name", "is_working_day", "holiday_name")),
+            "route": Dimension("route", star.routes, "id_route", "id_route",
+                               ("route_short_name", "route_long_name", "route_color")),
+            "stop": Dimension("stop", star.stops, "id_stop", "id_stop",
+                              ("stop_name", "stop_lat", "stop_lon", "stop_code", "district")),
+            "trip": Dimension("trip", star.trips, "id_trip", "id_trip",
+                              ("trip_headsign", "trip_short_name", "direction_id", "wheelchair_accessible")),
+            "tram": Dimension("tram", star.trams.withColumn("id_tram", F.col("id_tram").cast("bigint")), "id_tram",
+                              "id_tram", ("model", "production_year", "last_service_date")),
+            "malfunction": Dimension("malfunction", star.malfunctions, "id_malfunction", "id_malfunction",
+                                     ("malfunction_type", "malfunction_description", "on_site_repair_possible")),
+            "driver": Dimension("driver", star.drivers, "id_driver", "id_driver",
+                                ("driver_pesel", "driver_name", "driver_surname", "experience_category")),
+        },
+        hierarchies={"calendar": Hierarchy("calendar", "date", ("year", "month", "day_of_month"))},
+        measures={
+            "delay_minutes": Measure("delay_minutes", total("delay_minutes")),
+            "planned_travel_time_minutes": Measure("planned_travel_time_minutes", total("planned_travel_time_minutes")),
+            "delay_caused_minutes": Measure("delay_caused_minutes", total("delay_caused_minutes")),
+            "repair_duration_minutes": Measure(
+                "repair_duration_minutes",
+                lambda: F.sum(F.coalesce(F.col("repair_duration_minutes").cast("bigint"), F.lit(0))),
+            ),
+            "operation_count": Measure("operation_count", lambda: F.count(F.lit(1))),
+            "malfunction_count": Measure("malfunction_count", lambda: F.count_if(F.col("id_malfunction") != -1)),
+        },
+    )
