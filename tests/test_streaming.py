@@ -12,21 +12,21 @@ from starmart.streaming.arrivals import ArrivalStore, Lookups
 from starmart.streaming.incidents import IncidentCounts
 
 
-def _split(source: str, folder, parts: int, seed: int):
-    """Write the rows of ``source`` to ``parts`` files in a shuffled order."""
+def _split(source: str, folder, parts: int, seed: int) -> list:
+    """The rows of ``source`` in a shuffled order, cut into ``parts`` Arrow tables of its own schema."""
+    import numpy as np
+
     table = pq.read_table(source)
-    df = table.to_pandas().sample(frac=1.0, random_state=seed).reset_index(drop=True)
-    size = -(-len(df) // parts)
-    chunks = [df.iloc[i * size:(i + 1) * size] for i in range(parts)]
+    order = np.random.default_rng(seed).permutation(table.num_rows)
+    shuffled = table.take(order)
+    size = -(-table.num_rows // parts)
     folder.mkdir(parents=True, exist_ok=True)
-    return chunks
+    return [shuffled.slice(i * size, size) for i in range(parts)]
 
 
 def _write(chunks, folder, names):
-    import pyarrow as pa
-
     for i in names:
-        pq.write_table(pa.Table.from_pandas(chunks[i], preserve_index=False), str(folder / f"part-{i:03d}.parquet"))
+        pq.write_table(chunks[i], str(folder / f"part-{i:03d}.parquet"))
 
 
 FACT_COLUMNS = ["id_trip", "id_date", "stop_sequence", "id_stop", "id_time", "delay_minutes",
@@ -71,7 +71,7 @@ def test_incident_counts_drop_resent_reports(spark, small_dir, tmp_path):
     feed = tmp_path / "incidents"
     chunks = _split(f"{small_dir}/incident_log.parquet", feed, parts=3, seed=3)
     # Re-send the first file's reports in a later file.
-    chunks.append(chunks[0].copy())
+    chunks.append(chunks[0])
     _write(chunks, feed, [0, 1, 2, 3])
     counts = IncidentCounts(spark, str(tmp_path / "counts"))
     counts.start(str(feed), str(tmp_path / "counts" / "_checkpoint"), max_files_per_trigger=1).awaitTermination()
