@@ -76,7 +76,7 @@ def build_date_dim(
     """
     days = calendar_days(spark, start, end)
     if holidays is not None:
-        days = days.join(F.broadcast(holiday_names(holidays)), "full_date", "left")
+        days = days.join(holiday_names(holidays), "full_date", "left")
     else:
         days = days.withColumn("holiday_name", F.lit(None).cast("string"))
     d = F.col("full_date")
