@@ -176,10 +176,11 @@ def merge_call_values(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FactBuild:
-    """Facts without surrogate keys, and the calls the load rejected."""
+    """Facts without surrogate keys, the calls the load rejected, and the facts before tram and driver keys."""
 
     facts: DataFrame
     rejected_calls: DataFrame
+    core: DataFrame | None = None
 
 
 def build_facts(
@@ -245,7 +246,7 @@ def facts_from_calls(
         """,
         calls=calls, inc=call_incidents(incidents, malfunctions), trips=trips, routes=routes, stops=stops,
     )
-    facts = run_sql(
+    core = run_sql(
         spark,
         f"""
         SELECT CAST(j.trip_id AS BIGINT) AS id_trip,
@@ -253,8 +254,6 @@ def facts_from_calls(
                CAST(coalesce(j._inc_malfunction_id, -1) AS INT) AS id_malfunction,
                CAST(j._route_id AS BIGINT) AS id_route,
                CAST(j.stop_id AS BIGINT) AS id_stop,
-               CAST(coalesce(v.id_driver, -1) AS INT) AS id_driver,
-               CAST(CASE WHEN k.id_tram IS NOT NULL THEN j._tram_id ELSE -1 END AS BIGINT) AS id_tram,
                {time_key_sql("j._sched")} AS id_time,
                {minutes_sql("j._actual - j._sched")} AS delay_minutes,
                CAST(j.stop_sequence AS SMALLINT) AS stop_sequence,
@@ -265,22 +264,48 @@ def facts_from_calls(
                CAST(j.pickup_type AS SMALLINT) AS pickup_type,
                CAST(j.drop_off_type AS SMALLINT) AS drop_off_type,
                j.service_date AS service_date,
-               j._actual AS actual_seconds
+               j._actual AS actual_seconds,
+               j._tram_id AS _tram_id,
+               j._driver_pesel AS _driver_pesel
         FROM {{judged}} j
-        LEFT JOIN (SELECT CAST(id_tram AS BIGINT) AS id_tram FROM {{trams}}) k ON k.id_tram = j._tram_id
-        LEFT JOIN (SELECT driver_pesel, id_driver, row_effective_date, row_expiration_date,
-                          row_effective_date = min(row_effective_date) OVER (PARTITION BY driver_pesel) AS first_version
-                   FROM {{drivers}}) v
-          ON v.driver_pesel = j._driver_pesel
-         AND (v.row_effective_date <= j.service_date OR v.first_version)
-         AND (v.row_expiration_date IS NULL OR j.service_date < v.row_expiration_date)
         WHERE j.reason IS NULL
           AND j.service_date BETWEEN DATE'{start.isoformat()}' AND DATE'{end.isoformat()}'
         """,
-        judged=judged, trams=trams, drivers=drivers,
+        judged=judged,
     )
     rejected = judged.where("reason IS NOT NULL").select(*CALL, "recorded_at", "reason")
-    return FactBuild(facts, rejected)
+    return FactBuild(with_fleet_keys(core, trams, drivers), rejected, core)
+
+
+def with_fleet_keys(core: DataFrame, trams: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Add ``id_tram`` and ``id_driver`` to core facts, in the warehouse column order.
+
+    The tram is the trip's when the tram dimension has it, else -1; the driver
+    is the version of the trip's driver valid on the service date (a key's
+    first version also covers earlier dates), else -1. Reports that read
+    neither key use the core facts and skip both lookups.
+    """
+    rest = [c for c in core.columns if c not in ("_tram_id", "_driver_pesel")]
+    head = ["id_trip", "id_date", "id_malfunction", "id_route", "id_stop"]
+    tail = [c for c in rest if c not in head]
+    return run_sql(
+        core.sparkSession,
+        f"""
+        SELECT {", ".join("f." + c for c in head)},
+               CAST(coalesce(v.id_driver, -1) AS INT) AS id_driver,
+               CAST(CASE WHEN k.id_tram IS NOT NULL THEN f._tram_id ELSE -1 END AS BIGINT) AS id_tram,
+               {", ".join("f." + c for c in tail)}
+        FROM {{core}} f
+        LEFT JOIN (SELECT CAST(id_tram AS BIGINT) AS id_tram FROM {{trams}}) k ON k.id_tram = f._tram_id
+        LEFT JOIN (SELECT driver_pesel, id_driver, row_effective_date, row_expiration_date,
+                          row_effective_date = min(row_effective_date) OVER (PARTITION BY driver_pesel) AS first_version
+                   FROM {{drivers}}) v
+          ON v.driver_pesel = f._driver_pesel
+         AND (v.row_effective_date <= f.service_date OR v.first_version)
+         AND (v.row_expiration_date IS NULL OR f.service_date < v.row_expiration_date)
+        """,
+        core=core, trams=trams, drivers=drivers,
+    )
 
 
 def with_surrogate_keys(facts: DataFrame, after: int = 0) -> DataFrame:

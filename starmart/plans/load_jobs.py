@@ -157,11 +157,11 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.delay_summary(_facts(read_transit_sources(spark, folder)).facts)
+    return loads.delay_summary(_facts(read_transit_sources(spark, folder)).core)
 
 
 def rollup_from_summary(spark: SparkSession, folder: str) -> DataFrame:
-    summary = loads.delay_summary(_facts(read_transit_sources(spark, folder)).facts)
+    summary = loads.delay_summary(_facts(read_transit_sources(spark, folder)).core)
     return loads.rollup_from_summary(summary)
 
 

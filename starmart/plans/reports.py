@@ -99,12 +99,12 @@ def facts_of_year(star: TransitStar, year: int) -> DataFrame:
     trip-run window, whose keys include the service date.
     """
     start, end = f"{year:04d}-01-01", f"{year:04d}-12-31"
-    return star.facts.where(F.col("service_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return star.core_facts.where(F.col("service_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
 def month_cells(star: TransitStar, facts: DataFrame | None = None) -> DataFrame:
     """Exact delay and fact count per month with facts."""
-    source = star.facts if facts is None else facts
+    source = star.core_facts if facts is None else facts
     return (
         source.withColumn("year", key_year("id_date"))
         .withColumn("month", key_month("id_date"))
@@ -129,7 +129,7 @@ def month_series(star: TransitStar, year: int | None = None) -> DataFrame:
 def year_series(star: TransitStar) -> DataFrame:
     years = bounded(year_members(star.spark, star.start, star.end))
     cells = (
-        star.facts.withColumn("year", key_year("id_date"))
+        star.core_facts.withColumn("year", key_year("id_date"))
         .groupBy("year")
         .agg(dec_sum("delay_minutes").alias("delay_dec"), operation_count().alias("operation_count"))
     )
@@ -191,7 +191,7 @@ def quietest_years(star: TransitStar, n: int = 3) -> DataFrame:
 
 def delay_share_by_year(star: TransitStar) -> DataFrame:
     """Each year's delay and its share of all delay, with a percent label."""
-    total = star.facts.agg(dec_sum("delay_minutes").alias("_total"))
+    total = star.core_facts.agg(dec_sum("delay_minutes").alias("_total"))
     s = share_of_total(year_series(star), "delay_dec", total, "_total")
     share = ratio("delay_dec", "_total")
     return s.select(
@@ -298,7 +298,7 @@ def sliced_month_delay(
     in_band = F.lit(False)
     for lo, hi in bands:
         in_band = in_band | F.col("id_time").between(lo, hi)
-    sliced = star.facts.where(in_band).join(bounded(working), "id_date", "left_semi")
+    sliced = star.core_facts.where(in_band).join(bounded(working), "id_date", "left_semi")
     cells = (
         sliced.withColumn("year", key_year("id_date"))
         .withColumn("month", key_month("id_date"))
@@ -319,7 +319,7 @@ def holiday_vs_working_day(star: TransitStar) -> DataFrame:
         .otherwise("working")
     )
     days = star.dates.select("id_date", day_type.alias("day_type"))
-    per_day = star.facts.groupBy("id_date").agg(
+    per_day = star.core_facts.groupBy("id_date").agg(
         dec_sum("delay_minutes").alias("_delay"), operation_count().alias("_ops")
     )
     joined = bounded(days).join(per_day, "id_date", "left")
@@ -342,7 +342,7 @@ def holiday_vs_working_day(star: TransitStar) -> DataFrame:
 
 def calendar_rollup(star: TransitStar) -> DataFrame:
     """Delay and count at every calendar level: all, year, month, day."""
-    f = star.facts.select(
+    f = star.core_facts.select(
         key_year("id_date").alias("year"),
         key_month("id_date").alias("month"),
         F.pmod(F.col("id_date"), F.lit(100)).cast("int").alias("day_of_month"),
@@ -367,7 +367,7 @@ def _with_time_category(facts: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
 
 def time_of_day_rollup(star: TransitStar) -> DataFrame:
     """Delay and count by time-of-day category and hour, with subtotals."""
-    f = _with_time_category(star.facts)
+    f = _with_time_category(star.core_facts)
     r = labelled_rollup(
         f,
         ["time_of_day_category", "hour"],
@@ -382,7 +382,7 @@ def time_of_day_rollup(star: TransitStar) -> DataFrame:
 
 def cube_totals(star: TransitStar) -> DataFrame:
     """Cells and all subtotals across year, route and time-of-day category."""
-    f = _with_time_category(star.facts).withColumn("year", key_year("id_date"))
+    f = _with_time_category(star.core_facts).withColumn("year", key_year("id_date"))
     c = cube_cells(
         f,
         ["year", "id_route", "time_of_day_category"],
@@ -425,7 +425,7 @@ def delay_vs_weather(star: TransitStar, weather: DataFrame) -> DataFrame:
     ).groupBy("_day", "_district").agg(F.min("_condition").alias("_condition"))
     stops = star.stops.select(F.col("id_stop"), F.col("district").alias("_district"))
     f = (
-        star.facts.withColumn("_day", key_date("id_date"))
+        star.core_facts.withColumn("_day", key_date("id_date"))
         .join(stops, "id_stop", "left")
         .join(obs, ["_day", "_district"], "left")
         .withColumn("weather_condition", F.coalesce(F.col("_condition"), F.lit("unknown")))
@@ -446,7 +446,7 @@ def delay_by_driver_experience(star: TransitStar) -> DataFrame:
 def delay_by_district_weekday(star: TransitStar) -> DataFrame:
     """Delay by stop district and day of week (Monday 1)."""
     stops = star.stops.select("id_stop", "district")
-    f = star.facts.join(stops, "id_stop", "left").withColumn(
+    f = star.core_facts.join(stops, "id_stop", "left").withColumn(
         "day_of_week", (F.weekday(key_date("id_date")) + 1).cast("int")
     )
     g = f.groupBy("district", "day_of_week").agg(
@@ -463,7 +463,7 @@ def delay_by_district_weekday(star: TransitStar) -> DataFrame:
 
 def top_delay_stops(star: TransitStar, n: int = 10) -> DataFrame:
     """The ``n`` stops with the most delay, ties by stop id."""
-    cells = star.facts.groupBy("id_stop").agg(
+    cells = star.core_facts.groupBy("id_stop").agg(
         dec_sum("delay_minutes").alias("_delay"), operation_count().alias("operation_count")
     )
     top = top_count(cells, n, "_delay", ["id_stop"])
@@ -476,7 +476,7 @@ def top_delay_stops(star: TransitStar, n: int = 10) -> DataFrame:
 
 def bottom_volume_stops(star: TransitStar, n: int = 10) -> DataFrame:
     """The ``n`` stops with the fewest facts, stops without any first."""
-    cells = star.facts.groupBy("id_stop").agg(operation_count().alias("operation_count"))
+    cells = star.core_facts.groupBy("id_stop").agg(operation_count().alias("operation_count"))
     all_stops = star.stops.select("id_stop").join(cells, "id_stop", "left")
     low = bottom_count(all_stops, n, "operation_count", ["id_stop"])
     return low.select("rank", "id_stop", F.col("operation_count").cast("bigint"))
@@ -484,8 +484,8 @@ def bottom_volume_stops(star: TransitStar, n: int = 10) -> DataFrame:
 
 def route_delay_share(star: TransitStar) -> DataFrame:
     """Each line's delay and its share of all delay."""
-    cells = star.facts.groupBy("id_route").agg(dec_sum("delay_minutes").alias("_delay"))
-    total = star.facts.agg(dec_sum("delay_minutes").alias("_total"))
+    cells = star.core_facts.groupBy("id_route").agg(dec_sum("delay_minutes").alias("_delay"))
+    total = star.core_facts.agg(dec_sum("delay_minutes").alias("_total"))
     s = share_of_total(cells, "_delay", total, "_total")
     share = ratio("_delay", "_total")
     return s.select(
@@ -498,7 +498,7 @@ def route_delay_share(star: TransitStar) -> DataFrame:
 
 def punctuality_by_route(star: TransitStar) -> DataFrame:
     """Share of on-time calls (delay at most 3 minutes, early included) per line."""
-    g = star.facts.groupBy("id_route").agg(known_delay_count().alias("known"), on_time_count().alias("on_time"))
+    g = star.core_facts.groupBy("id_route").agg(known_delay_count().alias("known"), on_time_count().alias("on_time"))
     names = star.routes.select("id_route", "route_short_name")
     return g.join(names, "id_route", "left").select(
         "id_route",
@@ -511,7 +511,7 @@ def punctuality_by_route(star: TransitStar) -> DataFrame:
 
 def _malfunction_facts_by_type(star: TransitStar) -> DataFrame:
     types = star.malfunctions.select("id_malfunction", "malfunction_type")
-    return star.facts.where(F.col("id_malfunction") != -1).join(types, "id_malfunction", "inner")
+    return star.core_facts.where(F.col("id_malfunction") != -1).join(types, "id_malfunction", "inner")
 
 
 def malfunction_distribution(star: TransitStar) -> DataFrame:
@@ -522,7 +522,7 @@ def malfunction_distribution(star: TransitStar) -> DataFrame:
         F.sum(F.coalesce(F.col("repair_duration_minutes").cast("bigint"), F.lit(0))).alias("repair"),
         dec_sum("delay_caused_minutes").alias("_caused"),
     )
-    total = star.facts.where(F.col("id_malfunction") != -1).join(
+    total = star.core_facts.where(F.col("id_malfunction") != -1).join(
         star.malfunctions.select("id_malfunction"), "id_malfunction", "left_semi"
     ).agg(operation_count().alias("_total"))
     s = g.crossJoin(F.broadcast(total))
@@ -627,7 +627,7 @@ def _with_direction(star: TransitStar) -> DataFrame:
     trips = star.trips.select(
         F.col("id_trip"), F.col("direction_id").cast("smallint").alias("direction_id")
     )
-    return star.facts.join(trips, "id_trip", "left")
+    return star.core_facts.join(trips, "id_trip", "left")
 
 
 def delay_growth_along_trip(star: TransitStar) -> DataFrame:
@@ -664,7 +664,7 @@ def route_direction_balance(star: TransitStar) -> DataFrame:
 def wheelchair_service_share(star: TransitStar) -> DataFrame:
     """Share of each line's facts run by wheelchair-accessible trips."""
     trips = star.trips.select("id_trip", F.col("wheelchair_accessible").alias("_accessible"))
-    f = star.facts.join(trips, "id_trip", "left")
+    f = star.core_facts.join(trips, "id_trip", "left")
     g = f.groupBy("id_route").agg(
         operation_count().alias("operation_count"),
         F.count_if(F.coalesce(F.col("_accessible"), F.lit(False))).alias("accessible_count"),
@@ -685,7 +685,7 @@ def segment_travel_time(star: TransitStar) -> DataFrame:
     combining, so a busy stop pair does not gather raw rows on one task.
     """
     run = Window.partitionBy("id_trip", "id_date").orderBy("stop_sequence")
-    f = star.facts.select(
+    f = star.core_facts.select(
         "id_trip",
         "id_date",
         "stop_sequence",
@@ -713,7 +713,7 @@ def segment_travel_time(star: TransitStar) -> DataFrame:
 
 def trip_end_delay(star: TransitStar) -> DataFrame:
     """Delay at the last recorded stop of each trip run."""
-    g = star.facts.groupBy("id_trip", "id_date").agg(
+    g = star.core_facts.groupBy("id_trip", "id_date").agg(
         F.max("stop_sequence").alias("last_stop_sequence"),
         F.max_by("delay_minutes", "stop_sequence").alias("end_delay_minutes"),
     )
@@ -792,7 +792,7 @@ def driver_punctuality_ranking(star: TransitStar, n: int = 20, min_known: int =
 
 def stop_volume_by_hour(star: TransitStar) -> DataFrame:
     """Facts and delay per stop and scheduled hour of the day."""
-    g = star.facts.groupBy("id_stop", F.floor(F.col("id_time") / 100).cast("int").alias("hour")).agg(
+    g = star.core_facts.groupBy("id_stop", F.floor(F.col("id_time") / 100).cast("int").alias("hour")).agg(
         operation_count().alias("operation_count"), dec_sum("delay_minutes").alias("_delay")
     )
     return g.select(
@@ -809,7 +809,7 @@ def approx_delay_quantiles_by_route(star: TransitStar, accuracy: int = 10000) ->
     ``percentile_approx`` keeps a mergeable sketch per group, combined
     map-side, with rank error at most ``1 / accuracy`` of the group size.
     """
-    known = star.facts.where(F.col("delay_minutes").isNotNull())
+    known = star.core_facts.where(F.col("delay_minutes").isNotNull())
     q = F.percentile_approx(F.col("delay_minutes").cast("double"), [0.5, 0.9, 0.99], accuracy)
     g = known.groupBy("id_route").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return g.select(
@@ -823,7 +823,7 @@ def approx_delay_quantiles_by_route(star: TransitStar, accuracy: int = 10000) ->
 
 def approx_distinct_trips_per_stop(star: TransitStar, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct trips serving each stop."""
-    return star.facts.groupBy("id_stop").agg(
+    return star.core_facts.groupBy("id_stop").agg(
         F.approx_count_distinct("id_trip", rsd).cast("bigint").alias("distinct_trips")
     )
 
@@ -835,8 +835,8 @@ def approx_top_delay_stops(star: TransitStar, min_share: float = 0.05) -> DataFr
     exact at the cost of an approximate one; the total is a one-row aggregate
     joined as a broadcast.
     """
-    cells = star.facts.groupBy("id_stop").agg(dec_sum("delay_minutes").alias("_delay"))
-    total = star.facts.agg(dec_sum("delay_minutes").alias("_total"))
+    cells = star.core_facts.groupBy("id_stop").agg(dec_sum("delay_minutes").alias("_delay"))
+    total = star.core_facts.agg(dec_sum("delay_minutes").alias("_total"))
     s = cells.crossJoin(F.broadcast(total))
     share = F.try_divide(F.col("_delay"), F.nullif(F.col("_total"), F.lit(0)))
     return s.where(share >= F.lit(min_share)).select(

@@ -54,6 +54,8 @@ class TransitStar:
         for name, df in given.items():
             if df is not None:
                 self.__dict__[name] = df
+        if facts is not None:
+            self.__dict__["core_facts"] = facts
 
     @cached_property
     def trams(self) -> DataFrame:
@@ -84,12 +86,22 @@ class TransitStar:
         return build_date_dim(self.spark, self.start, self.end, self.sources.holidays)
 
     @cached_property
-    def facts(self) -> DataFrame:
+    def _built(self):
         src = self.sources
         return build_facts(
             src.stop_times, src.trips, src.routes, src.stops, src.incidents,
             self.trams, self.malfunctions, self.drivers, self.start, self.end,
-        ).facts
+        )
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """All fact columns, tram and driver keys included."""
+        return self._built.facts
+
+    @cached_property
+    def core_facts(self) -> DataFrame:
+        """Facts without the tram and driver keys, for reports that read neither."""
+        return self._built.core
 
     @property
     def spark(self) -> SparkSession:
@@ -98,8 +110,8 @@ class TransitStar:
         return self.facts.sparkSession
 
     def facts_by_month(self) -> DataFrame:
-        """Facts with ``year`` and ``month`` taken from ``id_date``."""
-        return self.facts.withColumn("year", key_year("id_date")).withColumn("month", key_month("id_date"))
+        """Core facts with ``year`` and ``month`` taken from ``id_date``."""
+        return self.core_facts.withColumn("year", key_year("id_date")).withColumn("month", key_month("id_date"))
 
 
 def build_star(
