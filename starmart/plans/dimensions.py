@@ -145,7 +145,7 @@ def _accept_snapshot_lines(
     """
     spark = lines.sparkSession
     vals = ", ".join(values)
-    judged = run_sql(
+    assessed = run_sql(
         spark,
         f"""
         SELECT *, CASE WHEN reason IS NULL AND size(collect_set(CASE WHEN reason IS NULL THEN struct({vals}) END)
@@ -158,7 +158,7 @@ def _accept_snapshot_lines(
     accepted = run_sql(
         spark,
         f"SELECT DISTINCT snapshot_date, {key}, {vals} FROM {{j}} WHERE _final_reason IS NULL",
-        j=judged,
+        j=assessed,
     )
     rejected = run_sql(
         spark,
@@ -167,7 +167,7 @@ def _accept_snapshot_lines(
             SELECT DISTINCT {key}, snapshot_date, {", ".join(raw)}, _final_reason AS reason
             FROM {{j}} WHERE _final_reason IS NOT NULL)
         """,
-        j=judged,
+        j=assessed,
     )
     return accepted, rejected
 
@@ -351,8 +351,8 @@ def load_routes(routes: DataFrame, target: DataFrame | None = None) -> Loaded:
         (F.length("route_short_name") > 20, "short_name_too_long"),
         (F.length("route_long_name") > 255, "long_name_too_long"),
     )
-    judged = routes.withColumn("reason", reason)
-    rows = judged.where(F.col("reason").isNull()).select(
+    assessed = routes.withColumn("reason", reason)
+    rows = assessed.where(F.col("reason").isNull()).select(
         F.col("route_id").cast("bigint").alias("id_route"),
         "route_short_name",
         "route_long_name",
@@ -360,7 +360,7 @@ def load_routes(routes: DataFrame, target: DataFrame | None = None) -> Loaded:
     )
     if target is not None:
         rows = upsert(target, rows, ["id_route"], ["route_short_name", "route_long_name", "route_color"])
-    return Loaded(_conform(rows, ROUTE_DIM), judged.where(F.col("reason").isNotNull()))
+    return Loaded(_conform(rows, ROUTE_DIM), assessed.where(F.col("reason").isNotNull()))
 
 
 def _coordinate(c: str) -> Column:
@@ -371,8 +371,8 @@ def _coordinate(c: str) -> Column:
 def load_stops(stops: DataFrame, target: DataFrame | None = None) -> Loaded:
     """Stop platforms: trimmed names, decimal coordinates (0.0 means unknown)."""
     name = F.trim("stop_name")
-    judged = stops.withColumn("reason", _first_reason((F.length(name) > 100, "name_too_long")))
-    rows = judged.where(F.col("reason").isNull()).select(
+    assessed = stops.withColumn("reason", _first_reason((F.length(name) > 100, "name_too_long")))
+    rows = assessed.where(F.col("reason").isNull()).select(
         F.col("stop_id").cast("bigint").alias("id_stop"),
         name.alias("stop_name"),
         _coordinate("stop_lat").alias("stop_lat"),
@@ -384,15 +384,15 @@ def load_stops(stops: DataFrame, target: DataFrame | None = None) -> Loaded:
         rows = upsert(
             target, rows, ["id_stop"], ["stop_name", "stop_lat", "stop_lon", "stop_code", "district"]
         )
-    return Loaded(_conform(rows, STOP_DIM), judged.where(F.col("reason").isNotNull()))
+    return Loaded(_conform(rows, STOP_DIM), assessed.where(F.col("reason").isNotNull()))
 
 
 def load_trips(trips: DataFrame, target: DataFrame | None = None) -> Loaded:
     """Scheduled trips with direction and accessibility codes mapped to flags."""
     headsign = F.trim("trip_headsign")
-    judged = trips.withColumn("reason", _first_reason((F.length(headsign) > 255, "headsign_too_long")))
+    assessed = trips.withColumn("reason", _first_reason((F.length(headsign) > 255, "headsign_too_long")))
     direction = F.when(F.col("direction_id") == 1, True).when(F.col("direction_id") == 0, False)
-    rows = judged.where(F.col("reason").isNull()).select(
+    rows = assessed.where(F.col("reason").isNull()).select(
         F.col("trip_id").cast("bigint").alias("id_trip"),
         headsign.alias("trip_headsign"),
         "trip_short_name",
@@ -406,7 +406,7 @@ def load_trips(trips: DataFrame, target: DataFrame | None = None) -> Loaded:
             ["id_trip"],
             ["trip_headsign", "trip_short_name", "direction_id", "wheelchair_accessible"],
         )
-    return Loaded(_conform(rows, TRIP_DIM), judged.where(F.col("reason").isNotNull()))
+    return Loaded(_conform(rows, TRIP_DIM), assessed.where(F.col("reason").isNotNull()))
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:

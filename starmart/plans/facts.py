@@ -230,7 +230,7 @@ def facts_from_calls(
     spark = calls.sparkSession
     incident_cols = ", ".join(f"i._inc_{c}" for c in INCIDENT_VALUES)
     reason = _reason_sql("c", "t", "o", "s", "c._bad_time", start, end)
-    judged = run_sql(
+    assessed = run_sql(
         spark,
         f"""
         SELECT c.*, {incident_cols},
@@ -267,13 +267,13 @@ def facts_from_calls(
                j._actual AS actual_seconds,
                j._tram_id AS _tram_id,
                j._driver_pesel AS _driver_pesel
-        FROM {{judged}} j
+        FROM {{assessed}} j
         WHERE j.reason IS NULL
           AND j.service_date BETWEEN DATE'{start.isoformat()}' AND DATE'{end.isoformat()}'
         """,
-        judged=judged,
+        assessed=assessed,
     )
-    rejected = judged.where("reason IS NOT NULL").select(*CALL, "recorded_at", "reason")
+    rejected = assessed.where("reason IS NOT NULL").select(*CALL, "recorded_at", "reason")
     return FactBuild(with_fleet_keys(core, trams, drivers), rejected, core)
 
 
