@@ -9,6 +9,7 @@ neighbours in one place: minima are combined before the shuffle and joined back.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +61,17 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         now = cut(_to_smallest(_to_smallest(now, larger=True), larger=False))
     members = now.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return members.union(now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def local_roots(near: np.ndarray, left: np.ndarray, right: np.ndarray, same: bool) -> dict[int, int]:
+    """Smallest node that each node reaches through links between two blocks, given as a matrix."""
+    a, b = left.copy(), right.copy()
+    top = np.iinfo(np.int64).max
+    while True:
+        b_new = np.minimum(b, np.where(near, a[:, None], top).min(axis=0, initial=top))
+        a_new = np.minimum(a, np.where(near, b_new[None, :], top).min(axis=1, initial=top))
+        if same:
+            a_new = b_new = np.minimum(a_new, b_new)
+        if (a_new == a).all() and (b_new == b).all():
+            return dict(zip(left, a, strict=True)) | dict(zip(right, b, strict=True))
+        a, b = a_new, b_new

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.graph import connected_components, cut
+from starmart.llm.graph import connected_components, cut, local_roots
 
 BLOCK_SETS = 256
 COLUMNS = 1 << 13
@@ -81,7 +81,7 @@ def _block_links(threshold: float):
         if i == j:
             np.fill_diagonal(near, False)
         sides = sides[:1] if i == j else sides
-        roots = _local_roots(near, sides[0]["node"].to_numpy(), sides[-1]["node"].to_numpy(), i == j)
+        roots = local_roots(near, sides[0]["node"].to_numpy(), sides[-1]["node"].to_numpy(), i == j)
         out = []
         for own, other, hits in zip(sides, sides[::-1], (near, near.T), strict=False):
             count = hits @ other["copies"].to_numpy()
@@ -92,20 +92,6 @@ def _block_links(threshold: float):
     return links
 
 
-def _local_roots(near: np.ndarray, left: np.ndarray, right: np.ndarray, same: bool) -> dict[int, int]:
-    """Smallest node that each node reaches through the links of one pair of blocks."""
-    a, b = left.copy(), right.copy()
-    top = np.iinfo(np.int64).max
-    while True:
-        b_new = np.minimum(b, np.where(near, a[:, None], top).min(axis=0, initial=top))
-        a_new = np.minimum(a, np.where(near, b_new[None, :], top).min(axis=1, initial=top))
-        if same:
-            a_new = b_new = np.minimum(a_new, b_new)
-        if (a_new == a).all() and (b_new == b).all():
-            return dict(zip(left, a, strict=True)) | dict(zip(right, b, strict=True))
-        a, b = a_new, b_new
-
-
 def exact_links(sets: DataFrame, threshold: float) -> DataFrame:
     """`node`, `n_links`, `component` of the nodes with a link, from rows of a family's members.
 
