@@ -75,6 +75,12 @@ def _edges(buckets: int) -> np.ndarray:
     return np.array([min(i * 2**64 // buckets, 2**64 - 1) for i in range(buckets)], dtype=np.uint64)
 
 
+def bucket_bounds(hashes: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
+    """Each bucket that owns some of the ascending hashes, with where they begin and end."""
+    cuts = [*np.searchsorted(hashes, _edges(buckets)).tolist(), len(hashes)]
+    return [(k, i, j) for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
+
+
 def ask(split: Splitter, buckets: int, lower: bool = False, count: Callable[[pa.Table, Block], np.ndarray] | None = None):
     """Questions of one block: one row for each bucket, with a count for each word if `count` is given."""
 
@@ -82,11 +88,10 @@ def ask(split: Splitter, buckets: int, lower: bool = False, count: Callable[[pa.
         block, spell = read_block(table["text"], split, lower)
         counts = count(table, block) if count else np.zeros(0, np.int64)
         words = spell(block.first)
-        cuts = [*np.searchsorted(block.distinct, _edges(buckets)), len(words)]
         rows = [
             (k, table["block"][0].as_py(), np.array([len(x) for x in words[i:j]], np.uint32).tobytes(), b"".join(words[i:j]),
              counts[i:j].tobytes())
-            for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i
+            for k, i, j in bucket_bounds(block.distinct, buckets)
         ]
         kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
         columns = list(zip(*rows, strict=True)) or [[]] * len(kinds)
