@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from starmart.llm import textarrays as ta
-from starmart.llm.word_lookup import ASKED, ask, dealt, distinct_words, in_order, read_block
+from starmart.llm.word_lookup import ASKED, ask, dealt, distinct_words, documents, in_order, read_block
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -84,27 +85,37 @@ def _encode_words(definition: str):
     return encode
 
 
-def _join_back(definition: str):
-    """Ids of a block's documents from the answers to its words, with the text they decode to."""
+def _join_back(definition: str, finish: Callable[[pa.Array, Iterator[bytes]], pa.Table]):
+    """Ids of a block's documents from the answers to its words, handed to `finish` with the doc_ids."""
 
-    def join(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    def join(bundles: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = documents(bundles)
         tokenizer = load_tokenizer(definition)
         wide = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        block, _ = read_block(docs["text"], spaced_words)
+        block = read_block(docs["text"], spaced_words)
         n_ids = np.frombuffer(b"".join(in_order(answers, "n_ids")), np.uint32).astype(np.int64)
         ids = np.frombuffer(b"".join(in_order(answers, "ids")), wide)
         begin = np.cumsum(n_ids) - n_ids
-        out = []
-        for i, j in zip(block.bounds[:-1], block.bounds[1:], strict=True):
-            place = block.place[i:j]
-            size = n_ids[place]
-            at = np.arange(size.sum()) + np.repeat(begin[place] - (np.cumsum(size) - size), size)
-            out.append(ids[at].astype("<u4").tobytes())
-        return pa.table([docs["doc_id"], pa.array(out, pa.binary())], names=["doc_id", "ids"])
+
+        def ids_of_documents() -> Iterator[bytes]:
+            for i, j in zip(block.bounds[:-1], block.bounds[1:], strict=True):
+                place = block.place[i:j]
+                size = n_ids[place]
+                at = np.arange(size.sum()) + np.repeat(begin[place] - (np.cumsum(size) - size), size)
+                yield ids[at].astype("<u4").tobytes()
+
+        return finish(docs["doc_id"], ids_of_documents())
 
     return join
 
 
+def _encoded(docs: DataFrame, definition: str, finish: Callable, columns: str) -> DataFrame:
+    keyed, blocks = dealt(docs)
+    asked = keyed.groupBy("block").applyInArrow(ask(spaced_words, blocks), ASKED)
+    answers = asked.groupBy("bucket").applyInArrow(_encode_words(definition), "block int, bucket int, n_ids binary, ids binary")
+    return keyed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_join_back(definition, finish), columns)
+
+
 def encode(docs: DataFrame, definition: str) -> DataFrame:
     """`doc_id` and `ids` (little-endian unsigned 32-bit integers) of each document's whole text.
 
@@ -112,10 +123,11 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     A null text is an empty one and has no ids. Repeated rows are encoded as
     often as they occur, and a null doc_id stays null.
     """
-    keyed, blocks = dealt(docs)
-    asked = keyed.groupBy("block").applyInArrow(ask(spaced_words, blocks), ASKED)
-    answers = asked.groupBy("bucket").applyInArrow(_encode_words(definition), "block int, bucket int, n_ids binary, ids binary")
-    return keyed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_join_back(definition), "doc_id long, ids binary")
+
+    def as_table(doc_ids: pa.Array, ids: Iterator[bytes]) -> pa.Table:
+        return pa.table({"doc_id": doc_ids, "ids": pa.array(list(ids), pa.binary())})
+
+    return _encoded(docs, definition, as_table, "doc_id long, ids binary")
 
 
 def decoded(ids: np.ndarray, pieces: list[bytes]) -> str:
@@ -126,21 +138,20 @@ def decoded(ids: np.ndarray, pieces: list[bytes]) -> str:
 def round_trip_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Per document the number of ids, and digests of the ids and of the text they decode to."""
 
-    def digest(batches):
+    def digest(doc_ids: pa.Array, ids: Iterator[bytes]) -> pa.Table:
         # One entry per id of the vocabulary, so every task holds the table it joins with.
         pieces = piece_bytes(load_tokenizer(definition))
-        for batch in batches:
-            rows = []
-            for raw in batch.column("ids").to_pylist():
-                ids = np.frombuffer(raw, "<u4")
-                rows.append((len(ids), hashlib.sha256(raw).hexdigest(), hashlib.sha256(decoded(ids, pieces).encode()).hexdigest()))
-            n, a, b = zip(*rows, strict=True) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(a, pa.string()), pa.array(b, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return encode(docs, definition).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        n, of_ids, of_text = [], [], []
+        for raw in ids:
+            own = np.frombuffer(raw, "<u4")
+            n.append(len(own))
+            of_ids.append(hashlib.sha256(raw).hexdigest())
+            of_text.append(hashlib.sha256(decoded(own, pieces).encode()).hexdigest())
+        return pa.table(
+            {"doc_id": doc_ids, "n_tokens": pa.array(n, pa.int64()), "ids_sha256": pa.array(of_ids, pa.string()), "decoded_sha256": pa.array(of_text, pa.string())}
+        )
+
+    return _encoded(docs, definition, digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

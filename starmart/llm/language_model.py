@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import textarrays as ta
 from starmart.llm.graph import cut
-from starmart.llm.word_lookup import ASKED, Block, ask, dealt, distinct_words, in_order, read_block
+from starmart.llm.word_lookup import ASKED, Block, ask, dealt, distinct_words, documents, in_order, read_block, slim
 
 CLASSES = 128
 ENDINGS = 36
@@ -123,8 +123,8 @@ def _class_counts(vocabulary: Vocabulary):
             batch = batch.filter(pa.array(~is_held_out(batch.column("doc_id").to_pylist())))
             for texts in ta.text_slices(batch.column("text")):
                 column = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(texts.bounds.astype(np.int64)), pa.py_buffer(texts.data.tobytes()))
-                block, spell = read_block(column, ta.words, lower=True)
-                token, before, _ = _contexts(vocabulary.classes(spell(block.first))[block.place], block.bounds)
+                block = read_block(column, ta.words, lower=True)
+                token, before, _ = _contexts(vocabulary.classes(block.spell())[block.place], block.bounds)
                 total += np.bincount(before * CLASSES + token, minlength=len(total))
         rows = [(i, r.tobytes()) for i, r in enumerate(total.reshape(CLASSES, -1)) if r.any()]
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int32()), pa.array([r for _, r in rows], pa.binary())], names=["first", "counts"])
@@ -197,10 +197,11 @@ def train(counts: np.ndarray, steps: int = 200, rate: float = 0.03, seed: int =
 
 
 def _score(vocabulary: Vocabulary, model: LogBilinear) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        block, spell = read_block(docs["text"], ta.words, lower=True)
+    def score(bundles: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = documents(bundles)
+        block = read_block(docs["text"], ta.words, lower=True)
         count = np.frombuffer(b"".join(in_order(answers, "counts")), np.int64)
-        classes = vocabulary.classes(spell(block.first))
+        classes = vocabulary.classes(block.spell())
         kind = classes - FREQUENT - 1
         rest = vocabulary.ending_tokens + vocabulary.ending_distinct + 1
         inside = np.where(kind >= 0, np.log10((count + 1) / rest[np.maximum(kind, 0)]), 0.0)
@@ -241,14 +242,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
         keyed.groupBy("block").applyInArrow(ask(ta.words, blocks, lower=True, count=_training_counts), ASKED)
         .groupBy("bucket").applyInArrow(_add_up, "block int, bucket int, counts binary, ending int, word binary, n long, v long")
     )
-    texts = keyed.filter(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 != 2).count()
+    rows = slim(docs)
+    texts = rows.filter(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 != 2).count()
     vocabulary = _vocabulary(counted, texts)
-    rows = (
-        keyed.select("doc_id", "text").mapInArrow(_class_counts(vocabulary), "first int, counts binary")
+    by_first = (
+        rows.mapInArrow(_class_counts(vocabulary), "first int, counts binary")
         .groupBy("first").applyInArrow(_sum_counts, "first int, counts binary").collect()
     )
     counts = np.zeros((CLASSES, CLASSES**2), np.int64)
-    for row in rows:
+    for row in by_first:
         counts[row["first"]] = np.frombuffer(row["counts"], np.int64)
     model = train(counts.reshape(CLASSES**2, CLASSES))
     answers = counted.filter("block IS NOT NULL").select("block", "bucket", "counts")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import textarrays as ta
 from starmart.llm.graph import cut
-from starmart.llm.word_lookup import bucket_bounds, dealt, in_order
+from starmart.llm.word_lookup import bucket_bounds, dealt, documents, in_order
 
 LENGTH = 200
 STARTS = 128
@@ -77,7 +77,7 @@ def choose(texts: ta.Texts) -> Chosen:
 def _choose_all(column: pa.ChunkedArray) -> tuple[Chosen, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Chosen suffixes of a block, its distinct pairs of head and surroundings in order, and the block's bytes and bounds."""
     parts, data, bounds, offset = [], [], [np.zeros(1, np.int64)], 0
-    for texts in ta.text_slices(column):
+    for texts in (t for chunk in column.chunks for t in ta.text_slices(chunk)):
         c = choose(texts)
         parts.append((c.at + offset, c.low + offset, c.high + offset, c.head, c.around))
         data.append(texts.data)
@@ -97,11 +97,11 @@ def _choose_all(column: pa.ChunkedArray) -> tuple[Chosen, np.ndarray, np.ndarray
 def _announce(buckets: int):
     """A block's distinct suffixes as a sorted batch for each bucket."""
 
-    def announce(docs: pa.Table) -> pa.Table:
-        chosen, first, pair, _, _ = _choose_all(docs["text"])
+    def announce(bundles: pa.Table) -> pa.Table:
+        chosen, first, pair, _, _ = _choose_all(documents(bundles)["text"])
         many = (np.bincount(pair, minlength=len(first)) > 1).astype(np.uint8)
         head, around = chosen.head[first], chosen.around[first]
-        rows = [(k, docs["block"][0].as_py(), *(x[i:j].tobytes() for x in (head, around, many))) for k, i, j in bucket_bounds(head, buckets)]
+        rows = [(k, bundles["block"][0].as_py(), *(x[i:j].tobytes() for x in (head, around, many))) for k, i, j in bucket_bounds(head, buckets)]
         return _table(rows, "bucket int, block int, heads binary, arounds binary, many binary")
 
     return announce
@@ -186,8 +186,8 @@ def _judge(asked: pa.Table) -> pa.Table:
 def _show(buckets: int):
     """Surroundings that begin like others, as text."""
 
-    def show(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        chosen, first, _, data, _ = _choose_all(docs["text"])
+    def show(bundles: pa.Table, answers: pa.Table) -> pa.Table:
+        chosen, first, _, data, _ = _choose_all(documents(bundles)["text"])
         said = np.frombuffer(b"".join(in_order(answers, "said")), np.uint8)
         first = first[said >= SHOW]
         rows = []
@@ -196,7 +196,7 @@ def _show(buckets: int):
             low, high = chosen.low[own], chosen.high[own]
             texts = b"".join(data[a:b].tobytes() for a, b in zip(low, high, strict=True))
             left, size = (x.astype(np.uint16).tobytes() for x in (chosen.at[own] - low, high - low))
-            rows.append((k, docs["block"][0].as_py(), chosen.head[own].tobytes(), left, size, texts))
+            rows.append((k, bundles["block"][0].as_py(), chosen.head[own].tobytes(), left, size, texts))
         return _table(rows, "bucket int, block int, heads binary, lefts binary, sizes binary, texts binary")
 
     return show
@@ -239,8 +239,9 @@ def _digests(data: np.ndarray, at: np.ndarray, base: int, top: int) -> np.ndarra
     return ta.range_hashes(data[base:top], at - base, at - base + LENGTH)
 
 
-def _remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _remove(bundles: pa.Table, answers: pa.Table) -> pa.Table:
     """Documents without the bytes that a repeated string covers."""
+    docs = documents(bundles)
     chosen, _, pair, data, bounds = _choose_all(docs["text"])
     said = np.frombuffer(b"".join(in_order(answers.filter(pc.is_valid(answers["said"])), "said")), np.uint8)
     bits = b"".join(in_order(answers.filter(pc.is_valid(answers["bits"])), "bits"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import textarrays as ta
 
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 32 << 20
 ASKED = "bucket int, block int, lengths binary, words binary, counts binary"
 
 #: Finds the words of some texts: their byte ranges, and the bounds of each text in them.
@@ -35,39 +35,76 @@ class Block:
     distinct: np.ndarray
     place: np.ndarray
     bounds: np.ndarray  # words of each document
-    first: np.ndarray  # a word that has each distinct hash
+    start: np.ndarray  # where each distinct word stands first
+    end: np.ndarray
+    data: bytes
+
+    def spell(self) -> list[bytes]:
+        """The distinct words."""
+        return [self.data[i:j] for i, j in zip(self.start.tolist(), self.end.tolist(), strict=True)]
+
+
+def slim(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text` of each document, null texts as empty ones."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of one block from the same batch as one compressed row."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        order = np.argsort(block, kind="stable")
+        blocks, start = np.unique(block[order], return_index=True)
+        bundles = []
+        for i, j in zip(start, [*start[1:], len(order)], strict=True):
+            rows = batch.select(["doc_id", "text"]).take(pa.array(order[i:j]))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                writer.write_batch(rows)
+            bundles.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(bundles, pa.binary())], names=["block", "bundle"])
 
 
 def dealt(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """`block`, `doc_id`, `text` for each document, null texts as empty ones, and the number of blocks."""
-    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    """The documents in bundles (`block`, `bundle`) and the number of blocks."""
+    rows = slim(docs)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = size // block_bytes + 1
-    return slim.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("block"), "doc_id", "text"), n
-
-
-def read_block(text: pa.ChunkedArray, split: Splitter, lower: bool = False) -> tuple[Block, Callable[[np.ndarray], list[bytes]]]:
-    """The words of a block's texts, and a function that gives the bytes of some of them by number."""
-    hashes, starts, ends, bounds, offset, parts = [], [], [], [np.zeros(1, np.int64)], 0, []
-    for texts in ta.text_slices(text):
-        w = split(texts)
-        hashes.append(ta.range_hashes(texts.data, w.start, w.end, lower))
-        starts.append(w.start + offset)
-        ends.append(w.end + offset)
-        bounds.append(w.bounds[1:] + bounds[-1][-1])
-        offset += len(texts.data)
-        parts.append(texts.data.tobytes())
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("block")
+    return rows.select(block, "doc_id", "text").mapInArrow(_bundle, "block int, bundle binary"), n
+
+
+def documents(bundles: pa.Table) -> pa.Table:
+    """`doc_id` and `text` of a block's documents."""
+    tables = [pa.ipc.open_stream(b.as_buffer()).read_all() for b in bundles["bundle"]]
+    empty = pa.table({"doc_id": pa.array([], pa.int64()), "text": pa.array([], pa.string())})
+    return pa.concat_tables(tables) if tables else empty
+
+
+def read_block(text: pa.ChunkedArray, split: Splitter, lower: bool = False) -> Block:
+    """The words of a block's texts. Each slice is reduced to its distinct words before they are put together."""
+    distinct, start, end, place, bounds, data = [], [], [], [], [np.zeros(1, np.int64)], []
+    offset = known = 0
+    for chunk in text.chunks if isinstance(text, pa.ChunkedArray) else [text]:
+        for texts in ta.text_slices(chunk):
+            w = split(texts)
+            h, first, back = np.unique(ta.range_hashes(texts.data, w.start, w.end, lower), return_index=True, return_inverse=True)
+            distinct.append(h)
+            start.append(w.start[first] + offset)
+            end.append(w.end[first] + offset)
+            place.append((back + known).astype(np.int32))
+            bounds.append(w.bounds[1:] + bounds[-1][-1])
+            data.append(texts.data.tobytes())
+            offset += len(texts.data)
+            known += len(h)
     join = lambda xs, kind: np.concatenate([np.zeros(0, kind), *xs])
-    start, end = join(starts, np.int64), join(ends, np.int64)
-    distinct, first, place = np.unique(join(hashes, np.uint64), return_index=True, return_inverse=True)
-    data = b"".join(parts)
-    if lower:
-        data = data.lower()
-
-    def spell(which: np.ndarray) -> list[bytes]:
-        return [data[i:j] for i, j in zip(start[which].tolist(), end[which].tolist(), strict=True)]
-
-    return Block(distinct, place, np.concatenate(bounds), first), spell
+    h, first, back = np.unique(join(distinct, np.uint64), return_index=True, return_inverse=True)
+    whole = b"".join(data)
+    return Block(
+        h, back.astype(np.int32)[join(place, np.int32)], np.concatenate(bounds), join(start, np.int64)[first], join(end, np.int64)[first],
+        whole.lower() if lower else whole,
+    )
 
 
 def _edges(buckets: int) -> np.ndarray:
@@ -84,12 +121,13 @@ def bucket_bounds(hashes: np.ndarray, buckets: int) -> list[tuple[int, int, int]
 def ask(split: Splitter, buckets: int, lower: bool = False, count: Callable[[pa.Table, Block], np.ndarray] | None = None):
     """Questions of one block: one row for each bucket, with a count for each word if `count` is given."""
 
-    def asked(table: pa.Table) -> pa.Table:
-        block, spell = read_block(table["text"], split, lower)
-        counts = count(table, block) if count else np.zeros(0, np.int64)
-        words = spell(block.first)
+    def asked(bundles: pa.Table) -> pa.Table:
+        docs = documents(bundles)
+        block = read_block(docs["text"], split, lower)
+        counts = count(docs, block) if count else np.zeros(0, np.int64)
+        words = block.spell()
         rows = [
-            (k, table["block"][0].as_py(), np.array([len(x) for x in words[i:j]], np.uint32).tobytes(), b"".join(words[i:j]),
+            (k, bundles["block"][0].as_py(), np.array([len(x) for x in words[i:j]], np.uint32).tobytes(), b"".join(words[i:j]),
              counts[i:j].tobytes())
             for k, i, j in bucket_bounds(block.distinct, buckets)
         ]
