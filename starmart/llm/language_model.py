@@ -31,6 +31,7 @@ ENDINGS = 36
 FREQUENT = CLASSES - ENDINGS - 1
 VECTOR = 24
 NOISE = 8.0
+BLOCK_BYTES = 16 << 20
 
 
 def ending(words: list[bytes]) -> np.ndarray:
@@ -237,7 +238,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     null doc_id counts as training text. Repeated rows are learned from and scored
     as often as they occur. Without training texts all words are unknown.
     """
-    keyed, blocks = dealt(docs)
+    keyed, blocks = dealt(docs, BLOCK_BYTES)
     counted = cut(
         keyed.groupBy("block").applyInArrow(ask(ta.words, blocks, lower=True, count=_training_counts), ASKED)
         .groupBy("bucket").applyInArrow(_add_up, "block int, bucket int, counts binary, ending int, word binary, n long, v long")
