@@ -1,8 +1,9 @@
 """Load, audit and warehouse jobs over the raw sources in ``folder``.
 
-Each job takes ``(spark, folder)`` and returns a DataFrame. Jobs that write
-(the warehouse loads) use a fresh folder under the shared checkpoint folder
-(``spark.checkpoint.dir``) as their warehouse root.
+Each job takes ``(spark, folder)`` and returns a DataFrame. Loads write their
+table, and the source rows they reject with the reason, to a warehouse in a
+fresh folder under the shared checkpoint folder (``spark.checkpoint.dir``), and
+return the rows read back from it.
 """
 
 from __future__ import annotations
@@ -20,11 +21,25 @@ from starmart.plans.dimensions import (
     load_trams as tram_fleet,
     load_trips as scheduled_trips,
 )
-from starmart.plans.facts import build_facts, latest_records, quarantine_records
+from starmart.plans.facts import FACT_COLUMNS, build_facts, fact_table, latest_records, multi_incident_calls, quarantine_records
+from starmart.plans.warehouse_load import PARTITIONS, as_quarantine, summary_by_year
 from starmart.plans.warehouse_load import load_warehouse_full as full_load
 from starmart.plans.warehouse_load import load_warehouse_incremental as incremental_load
 from starmart.sources.transit import SERVICE_END, SERVICE_START, SNAPSHOT_T2, TransitSources, read_transit_sources
-from starmart.sources.warehouse import fresh_folder
+from starmart.sources.warehouse import Warehouse, fresh_folder
+
+
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, fresh_folder(spark, "warehouse"))
+
+
+def store(wh: Warehouse, table: str, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Write a table and its rejected source rows in one commit; the table as it then reads."""
+    staged = [wh.stage(rows, table, PARTITIONS.get(table, ()))]
+    if rejected is not None:
+        staged.append(wh.stage(as_quarantine(table, rejected), "quarantine", part=table))
+    wh.commit(*staged)
+    return wh.read_table(table).select(*rows.columns)
 
 
 def _facts(src: TransitSources):
@@ -41,32 +56,38 @@ def _facts(src: TransitSources):
 
 
 def load_trams(spark: SparkSession, folder: str) -> DataFrame:
-    return tram_fleet(read_transit_sources(spark, folder).tram_file).rows
+    loaded = tram_fleet(read_transit_sources(spark, folder).tram_file)
+    return store(_new_warehouse(spark), "tram_dim", loaded.rows, loaded.rejected)
 
 
 def load_malfunctions(spark: SparkSession, folder: str) -> DataFrame:
-    return malfunction_catalogue(read_transit_sources(spark, folder).malfunction_file).rows
+    loaded = malfunction_catalogue(read_transit_sources(spark, folder).malfunction_file)
+    return store(_new_warehouse(spark), "malfunction_dim", loaded.rows, loaded.rejected)
 
 
 def load_drivers_history(spark: SparkSession, folder: str) -> DataFrame:
-    return driver_history(read_transit_sources(spark, folder).driver_file).rows
+    loaded = driver_history(read_transit_sources(spark, folder).driver_file)
+    return store(_new_warehouse(spark), "driver_dim", loaded.rows, loaded.rejected)
 
 
 def load_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return route_lines(read_transit_sources(spark, folder).routes).rows
+    loaded = route_lines(read_transit_sources(spark, folder).routes)
+    return store(_new_warehouse(spark), "route_dim", loaded.rows, loaded.rejected)
 
 
 def load_stops(spark: SparkSession, folder: str) -> DataFrame:
-    return stop_platforms(read_transit_sources(spark, folder).stops).rows
+    loaded = stop_platforms(read_transit_sources(spark, folder).stops)
+    return store(_new_warehouse(spark), "stop_dim", loaded.rows, loaded.rejected)
 
 
 def load_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return scheduled_trips(read_transit_sources(spark, folder).trips).rows
+    loaded = scheduled_trips(read_transit_sources(spark, folder).trips)
+    return store(_new_warehouse(spark), "trip_dim", loaded.rows, loaded.rejected)
 
 
 def build_date_dim(spark: SparkSession, folder: str) -> DataFrame:
     src = read_transit_sources(spark, folder)
-    return calendar_dim(spark, SERVICE_START, SERVICE_END, src.holidays)
+    return store(_new_warehouse(spark), "date_dim", calendar_dim(spark, SERVICE_START, SERVICE_END, src.holidays))
 
 
 def replay_driver_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +116,8 @@ def dedupe_realized_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_stop_times(spark: SparkSession, folder: str) -> DataFrame:
     src = read_transit_sources(spark, folder)
-    return quarantine_records(src.stop_times, src.trips, src.routes, src.stops, SERVICE_START, SERVICE_END)
+    bad = quarantine_records(src.stop_times, src.trips, src.routes, src.stops, SERVICE_START, SERVICE_END)
+    return store(_new_warehouse(spark), "rejected_stop_times", bad)
 
 
 def stop_time_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,24 +154,31 @@ def column_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.keyed_facts(_facts(read_transit_sources(spark, folder)).facts)
+    """Facts by service year, with the calls that were rejected or had several incidents beside them."""
+    src, wh = read_transit_sources(spark, folder), _new_warehouse(spark)
+    built = _facts(src)
+    store(wh, "multi_incident_calls", multi_incident_calls(src.incidents))
+    facts = store(wh, "trip_operations_fact", fact_table(loads.keyed_facts(built.facts)), built.rejected_calls)
+    return facts.select(*FACT_COLUMNS)
 
 
-def _existing_and_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    src = read_transit_sources(spark, folder)
-    existing = loads.keyed_facts(_facts(src.recorded_before(SNAPSHOT_T2)).facts)
-    batch = _facts(src).facts
-    return existing, batch
+def _append_second_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A fact table of the records before the second snapshot, and the rows that a load of all records appends to it."""
+    src, wh = read_transit_sources(spark, folder), _new_warehouse(spark)
+    first = fact_table(loads.keyed_facts(_facts(src.recorded_before(SNAPSHOT_T2)).facts))
+    existing = store(wh, "trip_operations_fact", first)
+    new = fact_table(loads.append_new_facts(existing, _facts(src).facts))
+    staged = wh.stage(new, "trip_operations_fact", PARTITIONS["trip_operations_fact"], append=True)
+    wh.commit(staged)
+    return existing.select(*FACT_COLUMNS), wh.read_staged(staged).select(*FACT_COLUMNS)
 
 
 def append_new_facts(spark: SparkSession, folder: str) -> DataFrame:
-    existing, batch = _existing_and_batch(spark, folder)
-    return loads.append_new_facts(existing, batch)
+    return _append_second_batch(spark, folder)[1]
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    existing, batch = _existing_and_batch(spark, folder)
-    appended = loads.append_new_facts(existing, batch)
+    existing, appended = _append_second_batch(spark, folder)
     cols = ["id_trip", "id_date", "stop_sequence", "trip_operations_id"]
     return existing.select(*cols, F.lit("existing").alias("batch")).unionByName(
         appended.select(*cols, F.lit("appended").alias("batch"))
@@ -157,7 +186,8 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.delay_summary(_facts(read_transit_sources(spark, folder)).core)
+    summary = summary_by_year(_facts(read_transit_sources(spark, folder)).core)
+    return store(_new_warehouse(spark), "delay_summary", summary).drop("summary_year")
 
 
 def rollup_from_summary(spark: SparkSession, folder: str) -> DataFrame:

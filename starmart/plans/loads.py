@@ -16,8 +16,13 @@ SUMMARY_KEY = ["id_date", "id_route"]
 
 
 def keyed_facts(facts: DataFrame, after: int = 0) -> DataFrame:
-    """Facts in warehouse column order with surrogate keys ``after + 1 ..``."""
-    return with_surrogate_keys(facts, after).select(*FACT_COLUMNS)
+    """Facts in warehouse column order with surrogate keys ``after + 1 ..``.
+
+    Numbering reads the facts twice, so they are computed once and kept in the
+    shared checkpoint folder first.
+    """
+    shared_dir(facts.sparkSession)
+    return with_surrogate_keys(facts.checkpoint(), after).select(*FACT_COLUMNS)
 
 
 def append_new_facts(existing: DataFrame, batch: DataFrame) -> DataFrame:

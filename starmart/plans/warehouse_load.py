@@ -120,6 +120,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "stop_dim": STOP_DIM,
     "trip_dim": TRIP_DIM,
     "trip_operations_fact": FACT_ON_DISK,
+    "delay_summary": SUMMARY,
+    "quarantine": QUARANTINE,
 }
 PARTITIONS = {"trip_operations_fact": ["fact_year"], "delay_summary": ["summary_year"]}
 
@@ -162,7 +164,8 @@ DIMENSION_RULES: dict[str, list[ColumnRule]] = {
 }
 
 
-def _as_quarantine(table: str, rejected: DataFrame) -> DataFrame:
+def as_quarantine(table: str, rejected: DataFrame) -> DataFrame:
+    """Rejected source rows with the table they were meant for and the reason."""
     payload = F.to_json(F.struct(*[F.col(c) for c in rejected.columns if c != "reason"]))
     return rejected.select(F.lit(table).alias("table_name"), F.col("reason"), payload.alias("source_row"))
 
@@ -193,34 +196,52 @@ def check_star(tables: dict[str, DataFrame], facts: DataFrame) -> None:
     require_empty(broken, "column rule broken")
 
 
-def _summary(facts: DataFrame) -> DataFrame:
+def summary_by_year(facts: DataFrame) -> DataFrame:
     return delay_summary(facts).withColumn("summary_year", key_year("id_date"))
 
 
 def _write_checked(
     spark: SparkSession,
     wh: Warehouse,
+    load: str,
     tables: dict[str, DataFrame],
     facts: DataFrame,
     rejected: dict[str, DataFrame],
-    append_facts: bool,
-) -> tuple[DataFrame, Staged]:
+    existing: DataFrame | None = None,
+) -> Staged:
     """Stage every table, check the staged rows, then commit them together.
 
     Checking what was written, rather than the lazy plans, runs each
     derivation once and cuts the lineage the checks would otherwise repeat.
+    Facts, the summary of the years they touch and the rejected rows become
+    visible in the same commit, so a load stopped at any point and started
+    again ends with the tables of an uninterrupted one. ``load`` names the
+    part of the quarantine that a rerun replaces.
     """
     staged = {name: wh.stage(tables[name], name) for name in TABLE_ORDER[:-1]}
     staged_fact = wh.stage(
-        fact_table(facts), "trip_operations_fact", PARTITIONS["trip_operations_fact"], append=append_facts
+        fact_table(facts), "trip_operations_fact", PARTITIONS["trip_operations_fact"], append=existing is not None
     )
-    quarantine = _union([spark.createDataFrame([], QUARANTINE)] + [_as_quarantine(n, d) for n, d in rejected.items()])
-    staged_quarantine = wh.stage(quarantine, "quarantine", append=True)
+    quarantine = _union([spark.createDataFrame([], QUARANTINE)] + [as_quarantine(n, d) for n, d in rejected.items()])
+    staged_quarantine = wh.stage(quarantine, "quarantine", part=load)
     written = {name: wh.read_staged(st) for name, st in staged.items()}
-    new_facts = wh.read_staged(staged_fact).drop("fact_year")
-    check_star(written, new_facts)
-    wh.commit(*staged.values(), staged_fact, staged_quarantine)
-    return new_facts, staged_quarantine
+    new_facts = wh.read_staged(staged_fact)
+    check_star(written, new_facts.drop("fact_year"))
+    summaries = _stage_summaries(wh, new_facts if existing is None else existing.unionByName(new_facts), new_facts)
+    wh.commit(*staged.values(), staged_fact, *summaries, staged_quarantine)
+    return staged_quarantine
+
+
+def _stage_summaries(wh: Warehouse, facts: DataFrame, new_facts: DataFrame) -> list[Staged]:
+    """Summaries of the years that receive facts, one version per year; other years keep theirs.
+
+    The service years are a handful of values.
+    """
+    years = sorted(r[0] for r in new_facts.select("fact_year").distinct().collect())
+    return [
+        wh.stage(summary_by_year(facts.where(F.col("fact_year") == y)), "delay_summary", PARTITIONS["delay_summary"], part=str(y))
+        for y in years
+    ]
 
 
 def _counts(spark: SparkSession, wh: Warehouse, staged_quarantine: Staged) -> DataFrame:
@@ -285,8 +306,7 @@ def load_warehouse_full(
         trams.rows, malfunctions.rows, drivers.rows, start, end,
     )
     rejected = _rejected(trams, malfunctions, drivers, routes, stops, trips, built.rejected_calls)
-    _, staged_quarantine = _write_checked(spark, wh, tables, keyed_facts(built.facts), rejected, append_facts=False)
-    wh.write_table(_summary(wh.read_table("trip_operations_fact", FACT_ON_DISK)), "delay_summary", PARTITIONS["delay_summary"])
+    staged_quarantine = _write_checked(spark, wh, "full", tables, keyed_facts(built.facts), rejected)
     return _counts(spark, wh, staged_quarantine)
 
 
@@ -316,17 +336,7 @@ def load_warehouse_incremental(
     appended = append_new_facts(existing, built.facts)
     rejected = _rejected(trams, malfunctions, drivers, routes, stops, trips, built.rejected_calls)
     # Appended keys are new by construction (anti-join), so only the batch is checked.
-    new_facts, staged_quarantine = _write_checked(spark, wh, tables, appended, rejected, append_facts=True)
-    _refresh_summary(wh, new_facts)
-    return _counts(spark, wh, staged_quarantine)
-
-
-def _refresh_summary(wh: Warehouse, appended: DataFrame) -> None:
-    """Recompute the summary for the years that received facts; keep the others."""
-    touched = appended.select(key_year("id_date").alias("summary_year")).distinct()
-    facts = wh.read_table("trip_operations_fact", FACT_ON_DISK)
-    fresh = _summary(
-        facts.join(touched.withColumnRenamed("summary_year", "fact_year"), "fact_year", "left_semi")
+    staged_quarantine = _write_checked(
+        spark, wh, f"incremental {snapshot.isoformat()}", tables, appended, rejected, existing
     )
-    kept = wh.read_table("delay_summary", SUMMARY).join(touched, "summary_year", "left_anti")
-    wh.write_table(kept.unionByName(fresh), "delay_summary", PARTITIONS["delay_summary"])
+    return _counts(spark, wh, staged_quarantine)

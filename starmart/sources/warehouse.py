@@ -4,11 +4,13 @@ Parquet folders cannot be updated in place, and overwriting a folder while a
 plan still reads it destroys the data. Every write therefore goes to a new
 folder, and becomes visible only when a row naming it is appended to the
 warehouse's manifest, itself a Parquet table. A table's state is its last
-``replace`` entry plus every later ``append`` entry, so a load stopped before
+``replace`` entry plus every later ``append`` entry and the last version of each
+part written since, so a load stopped before
 its commit leaves the previous tables readable, and a rerun writes a fresh
 folder and commits it.
 
-Folders are named by table, kind and a fresh id; nothing is ever deleted.
+Folders are named by table, kind and a fresh id; nothing is ever deleted. One
+writer at a time is assumed: the manifest is read before it is appended to.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+# A version of one part of a table: it replaces that part's earlier version only.
+PART = "part "
+
 # Path of a committed version that holds no rows and no folder.
 EMPTY = ""
 
@@ -119,6 +124,8 @@ class Warehouse:
         for kind, path, batch_id, schema_json in rows:
             if kind == "replace":
                 live, batches = [(kind, path, schema_json)], set()
+            elif kind.startswith(PART):
+                live = [e for e in live if e[0] != kind] + [(kind, path, schema_json)]
             elif batch_id is None or batch_id not in batches:
                 # A replayed batch may commit twice; its first commit counts.
                 live.append((kind, path, schema_json))
@@ -156,11 +163,21 @@ class Warehouse:
         )
 
     def stage(
-        self, df: DataFrame, table: str, partition_by: Sequence[str] = (), *, append: bool = False
+        self,
+        df: DataFrame,
+        table: str,
+        partition_by: Sequence[str] = (),
+        *,
+        append: bool = False,
+        part: str | None = None,
     ) -> "Staged":
-        """Write ``df`` to a new folder without making it visible yet."""
-        kind = "append" if append else "replace"
-        path = f"{self.root.rstrip('/')}/{table}/{kind}-{uuid.uuid4().hex[:12]}"
+        """Write ``df`` to a new folder without making it visible yet.
+
+        With ``part``, the rows replace only what was last committed for that
+        part of the table; other parts keep their folders.
+        """
+        kind = f"{PART}{part}" if part else "append" if append else "replace"
+        path = f"{self.root.rstrip('/')}/{table}/{kind.replace(' ', '-')}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -96,3 +96,30 @@ def test_rerun_of_full_load_is_identical(spark, small_dir, tmp_path):
     second = _counts(load_warehouse_full(spark, src, root))
     assert first == second
     assert _fact_rows(Warehouse(spark, root)) == rows
+
+
+def _everything(wh):
+    tables = ["tram_dim", "driver_dim", "trip_dim", "trip_operations_fact", "delay_summary", "quarantine"]
+    return {t: sorted(map(repr, wh.read_table(t).drop("trip_operations_id").collect())) for t in tables}
+
+
+def test_load_stopped_before_its_commit_and_started_again(spark, small_dir, tmp_path, monkeypatch):
+    """Nothing of a stopped load is visible, and a restart ends with the tables of an uninterrupted one."""
+    src = read_transit_sources(spark, small_dir)
+    whole, stopped = Warehouse(spark, str(tmp_path / "whole")), Warehouse(spark, str(tmp_path / "stopped"))
+    for wh in (whole, stopped):
+        load_warehouse_full(spark, src, wh.root)
+    before = _everything(stopped)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Warehouse, "commit", stop)
+        load_warehouse_incremental(spark, src, stopped.root)
+    assert _everything(stopped) == before
+    for wh in (whole, stopped, stopped):
+        load_warehouse_incremental(spark, src, wh.root)
+    after = _everything(stopped)
+    assert after == _everything(whole)
+    assert stopped.read_table("delay_summary").agg(F.sum("operation_count")).first()[0] == len(after["trip_operations_fact"])
