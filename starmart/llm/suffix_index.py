@@ -31,6 +31,7 @@ from starmart.llm.word_lookup import bucket_bounds, dealt, documents, in_order
 LENGTH = 200
 STARTS = 128
 HEAD = LENGTH - STARTS + 1
+BLOCK_BYTES = 12 << 20
 
 
 @dataclass
@@ -71,7 +72,8 @@ def choose(texts: ta.Texts) -> Chosen:
     long = high - low >= LENGTH
     at, low, high = at[long], low[long], high[long]
     around = ta.mix(ta.range_hashes(data, low, high) + (at - low).astype(np.uint64))
-    return Chosen(at, low, high, digest[at], around)
+    # The least digests are small numbers; spread again, they suit all buckets alike.
+    return Chosen(at, low, high, ta.mix(digest[at]), around)
 
 
 def _choose_all(column: pa.ChunkedArray) -> tuple[Chosen, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -212,21 +214,22 @@ def _compare(asked: pa.Table) -> pa.Table:
     order, found = np.argsort(head, kind="stable"), np.zeros((len(head), STARTS), dtype=np.uint8)
     cuts = np.flatnonzero(np.diff(head[order], prepend=head[order][:1] + np.uint64(1)))
     # Groups of equal heads are taken a few megabytes of strings at a time.
-    step = np.searchsorted(np.cumsum(starts[order])[np.append(cuts[1:], len(order)) - 1], np.arange(0, starts.sum() + 1, 1 << 20))
+    step = np.searchsorted(np.cumsum(starts[order])[np.append(cuts[1:], len(order)) - 1], np.arange(0, starts.sum() + 1, 1 << 18))
     for a, b in zip(np.unique(step), [*np.unique(step)[1:], len(cuts)], strict=True):
         own = order[cuts[a] : cuts[b] if b < len(cuts) else len(order)] if a < len(cuts) else order[:0]
         if not len(own):
             continue
         n = starts[own]
-        who = np.repeat(own, n)
+        who = np.repeat(np.arange(len(own)), n)
         k = np.arange(len(who)) - np.repeat(np.cumsum(n) - n, n)
-        base = (end - size)[own].min()
-        top = end[own].max()
-        at = (end - size)[who] + k
-        place = STARTS - 1 - (left[who] - k)  # start of the string as seen from the suffix
-        value = _digests(data, at, base, top) ^ ta.mix(head[who] + place.astype(np.uint64))
+        # The group's surroundings side by side, so that no more than these are digested.
+        begin = np.cumsum(size[own]) - size[own]
+        texts = data[np.arange(size[own].sum()) + np.repeat((end - size)[own] - begin, size[own])]
+        at = begin[who] + k
+        place = STARTS - 1 - (left[own][who] - k)  # start of the string as seen from the suffix
+        value = ta.range_hashes(texts, at, at + LENGTH) ^ ta.mix(head[own][who] + place.astype(np.uint64))
         _, back, count = np.unique(value, return_inverse=True, return_counts=True)
-        found[who, place] = count[back] > 1
+        found[own[who], place] = count[back] > 1
     rows, i = [], 0
     for block, heads in zip(asked["block"].to_pylist(), asked["heads"].to_pylist(), strict=True):
         j = i + len(heads) // 8
@@ -235,10 +238,6 @@ def _compare(asked: pa.Table) -> pa.Table:
     return _table(rows, "block int, bucket int, bits binary")
 
 
-def _digests(data: np.ndarray, at: np.ndarray, base: int, top: int) -> np.ndarray:
-    return ta.range_hashes(data[base:top], at - base, at - base + LENGTH)
-
-
 def _remove(bundles: pa.Table, answers: pa.Table) -> pa.Table:
     """Documents without the bytes that a repeated string covers."""
     docs = documents(bundles)
@@ -247,7 +246,7 @@ def _remove(bundles: pa.Table, answers: pa.Table) -> pa.Table:
     bits = b"".join(in_order(answers.filter(pc.is_valid(answers["bits"])), "bits"))
     partly = np.zeros((len(said), STARTS), dtype=bool)
     partly[said >= SHOW] = np.unpackbits(np.frombuffer(bits, np.uint8)).reshape(-1, STARTS).astype(bool)
-    step = np.zeros(len(data) + 1, dtype=np.int32)
+    step = np.zeros(len(data) + 1, dtype=np.int16)  # a place has at most a few hundred
     whole = (said[pair] & REPEATED) > 0
     np.add.at(step, chosen.low[whole], 1)
     np.add.at(step, chosen.high[whole], -1)
@@ -256,10 +255,11 @@ def _remove(bundles: pa.Table, answers: pa.Table) -> pa.Table:
     start = chosen.at[some][i] - (STARTS - 1) + place
     np.add.at(step, start, 1)
     np.add.at(step, start + LENGTH, -1)
-    gone = np.cumsum(step[:-1]) > 0
-    rows = []
+    rows, covers = [], 0
     for doc_id, a, b in zip(docs["doc_id"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
-        own = gone[a:b]
+        depth = np.cumsum(step[a:b], dtype=np.int32) + covers
+        covers = int(depth[-1]) if b > a else covers
+        own = depth > 0
         spans = int((own[1:] & ~own[:-1]).sum() + own[:1].sum())
         rows.append((doc_id, int(b - a), int(own.sum()), spans, data[a:b][~own].tobytes()))
     return _table(rows, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
@@ -274,7 +274,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     are empty, shorter texts keep all their bytes, repeated rows are copies of each
     other, and a null doc_id stays null.
     """
-    keyed, blocks = dealt(docs)
+    keyed, blocks = dealt(docs, BLOCK_BYTES)
     said = cut(
         keyed.groupBy("block").applyInArrow(_announce(blocks), "bucket int, block int, heads binary, arounds binary, many binary")
         .groupBy("bucket").applyInArrow(_judge, "block int, bucket int, said binary")

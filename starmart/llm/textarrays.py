@@ -3,7 +3,7 @@
 A batch of texts is looked at as one run of UTF-8 bytes. Words are maximal runs
 of bytes other than ASCII white space. Every step is a handful of array
 operations over the whole run, so no Python code runs per word or per byte.
-Texts are taken in slices of a few megabytes, which bounds memory whatever the
+Texts are taken in slices of about a megabyte, which bounds memory whatever the
 batch size; one text longer than a slice makes a slice of its own.
 """
 
@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = (1 << 20) - 1
 SHINGLE_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -47,7 +47,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(21, int(size).bit_length()))
+    return _powers(1 << max(20, int(size - 1).bit_length()))
 
 
 @dataclass
@@ -135,17 +135,6 @@ def shingles(word_hash: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORD
     return mix(h), out_bounds
 
 
-def distinct_in_groups(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of each group, ascending, with the new bounds."""
-    group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((values, group))
-    values, group = values[order], group[order]
-    new = np.ones(len(values), dtype=bool)
-    new[1:] = (values[1:] != values[:-1]) | (group[1:] != group[:-1])
-    values, group = values[new], group[new]
-    return values, np.searchsorted(group, np.arange(len(bounds)))
-
-
 def minhashes(values: np.ndarray, bounds: np.ndarray, size: int, seed: int = 7) -> np.ndarray:
     """`size` minimum hashes of each group as a matrix of 32-bit values; empty groups give the largest value."""
     factors = np.random.default_rng(seed).integers(1, 2**63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
