@@ -1,26 +1,10 @@
-"""Size-checked broadcasting.
-
-A broadcast copies one side of a join to every executor, so it is only safe
-for data whose size is bounded. ``broadcast_if_small`` proves the bound at run
-time by counting at most ``max_rows + 1`` rows; larger inputs are left to
-Spark's shuffle joins (and adaptive execution, which may still broadcast them
-when the measured shuffle output turns out small).
-"""
+"""Broadcasts of tables whose size is bounded by construction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold and still be copied to every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def bounded(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size is bounded by construction.
