@@ -2,8 +2,8 @@
 
 Random hyperplanes give each vector its first neighbours. Then every vector
 introduces its neighbours, and those it is a neighbour of, to each other, and each
-keeps the nearest it has met. This goes on until few lists change and a sample
-compared with all vectors shows that the wanted share of links is found. Lists
+keeps the nearest it has met. This goes on until a sample compared with all
+vectors shows that the wanted share of links is found, or no more than before. Lists
 have a fixed length, so one that is full of links may miss some: the groups of
 such vectors are compared in full, block by block, which counts their links
 without writing them out.
@@ -22,6 +22,7 @@ from starmart.llm.vectors import distinct_vectors, matrix, unit, usable
 THRESHOLD = 0.95
 LIST = 10
 MEETING = 64
+LARGEST_MEETING = 256
 RECALL = 0.99
 AUDITED = 200
 ROUNDS = 8
@@ -66,8 +67,8 @@ def _keep_nearest(found: DataFrame, size: int) -> DataFrame:
 
 
 def _introduce(meetings: DataFrame, points: DataFrame, size: int, batches: int) -> DataFrame:
-    """New neighbours of the nodes that share a meeting; a large meeting is held in parts of about `MEETING`."""
-    sizes = meetings.groupBy("meeting").agg(F.ceil(F.count("*") / MEETING).alias("parts"))
+    """New neighbours of the nodes that share a meeting; a large meeting is held in parts of about `LARGEST_MEETING`."""
+    sizes = meetings.groupBy("meeting").agg(F.ceil(F.count("*") / LARGEST_MEETING).alias("parts"))
     split = meetings.join(sizes, "meeting").select(
         F.xxhash64("meeting", F.pmod(F.xxhash64("node", "meeting"), "parts")).alias("meeting"), "node"
     )
@@ -77,7 +78,7 @@ def _introduce(meetings: DataFrame, points: DataFrame, size: int, batches: int)
     )
 
 
-def _first_meetings(points: DataFrame, width: int, n: int, tables: int = 6) -> DataFrame:
+def _first_meetings(points: DataFrame, width: int, n: int, tables: int = 8) -> DataFrame:
     """Nodes on the same side of a few random hyperplanes meet, in each of several tables."""
     bits = max(1, int(np.log2(max(2, n / MEETING))))
     planes = np.random.default_rng(11).normal(size=(tables * bits, width)).astype(np.float32)
@@ -117,6 +118,7 @@ def neighbour_graph(points: DataFrame, threshold: float, recall: float) -> DataF
     width = len(points.select("vector").first()[0])
     batches = n // 4096 + 1
     graph = cut(_keep_nearest(_introduce(_first_meetings(points, width, n), points, LIST, batches), LIST))
+    found = -1.0
     for _ in range(ROUNDS):
         meetings = (
             graph.select(F.col("node").alias("meeting"), F.col("near").alias("node"))
@@ -125,7 +127,8 @@ def neighbour_graph(points: DataFrame, threshold: float, recall: float) -> DataF
         ).distinct()
         met = _introduce(meetings, points, LIST, batches)
         graph = cut(_keep_nearest(graph.select("node", "near", "cosine").union(met), LIST))
-        if _audit(points, graph, threshold) >= recall:
+        before, found = found, _audit(points, graph, threshold)
+        if found >= recall or found <= before:
             break
     return graph
 
