@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,10 +86,20 @@ DRIVER_KEY_TEXT = r"^[0-9]{11}$"
 
 @dataclass(frozen=True)
 class Loaded:
-    """A load's resulting rows and its rejected source lines with a ``reason``."""
+    """A load's resulting rows, its rejected source lines with a ``reason``, and the schedule rows it accepted."""
 
     rows: DataFrame
     rejected: DataFrame
+    accepted: DataFrame | None = None
+
+
+def _assessed(source: DataFrame, rows: DataFrame, schema: T.StructType) -> Loaded:
+    """Rows of a schedule dimension with the source rows behind them and the rejected ones."""
+    return Loaded(
+        _conform(rows, schema),
+        source.where(F.col("reason").isNotNull()),
+        source.where(F.col("reason").isNull()).drop("reason"),
+    )
 
 
 def _first_reason(*rules: tuple[Column, str]) -> Column:
@@ -98,6 +109,11 @@ def _first_reason(*rules: tuple[Column, str]) -> Column:
     return expr
 
 
+def _longer(*limits: tuple[Column | str, int]) -> Column:
+    """True when any of the texts has more characters than its limit."""
+    return reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits])
+
+
 # Text cleaning rules as Spark SQL, over one column or expression.
 def _clean_sql(c: str) -> str:
     """Carriage returns and surrounding spaces removed."""
@@ -136,7 +152,7 @@ def _accept_snapshot_lines(
     ``lines`` carries ``snapshot_date``, the raw columns, the cleaned ``key``
     and ``values``, and ``reason`` (NULL when the line passed its own rules).
     Identical cleaned lines count once; a key with two different cleaned lines
-    in one snapshot has all of them rejected as ``conflicting_duplicate``.
+    in one snapshot has all of them rejected as ``conflict``.
     Returns (accepted distinct cleaned lines, distinct rejected raw lines).
 
     One shuffle by the business key serves every step: the conflict window
@@ -150,7 +166,7 @@ def _accept_snapshot_lines(
         f"""
         SELECT *, CASE WHEN reason IS NULL AND size(collect_set(CASE WHEN reason IS NULL THEN struct({vals}) END)
                             OVER (PARTITION BY {key}, snapshot_date)) > 1
-                       THEN 'conflicting_duplicate' ELSE reason END AS _final_reason
+                       THEN 'conflict' ELSE reason END AS _final_reason
         FROM (SELECT /*+ REPARTITION({key}) */ * FROM {{lines}})
         """,
         lines=lines,
@@ -200,10 +216,9 @@ def accept_tram_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = _reasons_sql(
         staged,
         [
-            ("length(_id) = 0", "empty_id"),
-            (f"NOT {_is_int_sql('_id')}", "bad_id"),
-            (f"{_bad_date_sql('_prod')} OR {_bad_date_sql('_last')}", "bad_date"),
-            ("length(model) > 100", "model_too_long"),
+            (f"_id IS NULL OR NOT {_is_int_sql('_id')}", "bad_key"),
+            (f"({_date_sql('_prod')}) IS NULL OR {_bad_date_sql('_last')}", "bad_date"),
+            ("length(model) > 100", "too_long"),
         ],
     )
     lines = run_sql(
@@ -245,10 +260,8 @@ def accept_malfunction_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = _reasons_sql(
         staged,
         [
-            ("length(_id) = 0", "empty_id"),
-            (f"NOT {_is_int_sql('_id')}", "bad_id"),
-            ("length(type) > 100", "type_too_long"),
-            ("length(_descr) > 255", "description_too_long"),
+            (f"_id IS NULL OR NOT {_is_int_sql('_id')}", "bad_key"),
+            ("length(type) > 100 OR length(_descr) > 255", "too_long"),
         ],
     )
     lines = run_sql(
@@ -294,7 +307,13 @@ DRIVER_OVERWRITTEN = ["driver_name", "driver_surname"]
 
 def accept_driver_lines(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned driver lines: one per key and snapshot, and the rejected ones."""
-    reason = _reasons_sql(staged, [(f"NOT (pesel RLIKE '{DRIVER_KEY_TEXT}')", "bad_key")])
+    reason = _reasons_sql(
+        staged,
+        [
+            (f"pesel IS NULL OR NOT (pesel RLIKE '{DRIVER_KEY_TEXT}')", "bad_key"),
+            ("greatest(length(name_clean), length(surname_clean), length(category_clean)) > 50", "too_long"),
+        ],
+    )
     lines = run_sql(
         staged.sparkSession,
         f"""
@@ -347,20 +366,21 @@ def apply_driver_snapshot(dim: DataFrame, staged: DataFrame, as_of: _dt.date) ->
 
 def load_routes(routes: DataFrame, target: DataFrame | None = None) -> Loaded:
     """Tram lines: names as given, colour normalised to ``#RRGGBB``."""
+    color = hex_color("route_color")
     reason = _first_reason(
-        (F.length("route_short_name") > 20, "short_name_too_long"),
-        (F.length("route_long_name") > 255, "long_name_too_long"),
+        (F.col("route_id").isNull(), "bad_key"),
+        (_longer(("route_short_name", 20), ("route_long_name", 255), (color, 7)), "too_long"),
     )
     assessed = routes.withColumn("reason", reason)
     rows = assessed.where(F.col("reason").isNull()).select(
         F.col("route_id").cast("bigint").alias("id_route"),
         "route_short_name",
         "route_long_name",
-        hex_color("route_color").alias("route_color"),
+        color.alias("route_color"),
     )
     if target is not None:
         rows = upsert(target, rows, ["id_route"], ["route_short_name", "route_long_name", "route_color"])
-    return Loaded(_conform(rows, ROUTE_DIM), assessed.where(F.col("reason").isNotNull()))
+    return _assessed(assessed, rows, ROUTE_DIM)
 
 
 def _coordinate(c: str) -> Column:
@@ -371,7 +391,11 @@ def _coordinate(c: str) -> Column:
 def load_stops(stops: DataFrame, target: DataFrame | None = None) -> Loaded:
     """Stop platforms: trimmed names, decimal coordinates (0.0 means unknown)."""
     name = F.trim("stop_name")
-    assessed = stops.withColumn("reason", _first_reason((F.length(name) > 100, "name_too_long")))
+    reason = _first_reason(
+        (F.col("stop_id").isNull(), "bad_key"),
+        (_longer((name, 100), ("stop_code", 50), ("district", 100)), "too_long"),
+    )
+    assessed = stops.withColumn("reason", reason)
     rows = assessed.where(F.col("reason").isNull()).select(
         F.col("stop_id").cast("bigint").alias("id_stop"),
         name.alias("stop_name"),
@@ -384,13 +408,16 @@ def load_stops(stops: DataFrame, target: DataFrame | None = None) -> Loaded:
         rows = upsert(
             target, rows, ["id_stop"], ["stop_name", "stop_lat", "stop_lon", "stop_code", "district"]
         )
-    return Loaded(_conform(rows, STOP_DIM), assessed.where(F.col("reason").isNotNull()))
+    return _assessed(assessed, rows, STOP_DIM)
 
 
 def load_trips(trips: DataFrame, target: DataFrame | None = None) -> Loaded:
     """Scheduled trips with direction and accessibility codes mapped to flags."""
     headsign = F.trim("trip_headsign")
-    assessed = trips.withColumn("reason", _first_reason((F.length(headsign) > 255, "headsign_too_long")))
+    reason = _first_reason(
+        (F.col("trip_id").isNull(), "bad_key"), (_longer((headsign, 255), ("trip_short_name", 50)), "too_long")
+    )
+    assessed = trips.withColumn("reason", reason)
     direction = F.when(F.col("direction_id") == 1, True).when(F.col("direction_id") == 0, False)
     rows = assessed.where(F.col("reason").isNull()).select(
         F.col("trip_id").cast("bigint").alias("id_trip"),
@@ -406,7 +433,7 @@ def load_trips(trips: DataFrame, target: DataFrame | None = None) -> Loaded:
             ["id_trip"],
             ["trip_headsign", "trip_short_name", "direction_id", "wheelchair_accessible"],
         )
-    return Loaded(_conform(rows, TRIP_DIM), assessed.where(F.col("reason").isNotNull()))
+    return _assessed(assessed, rows, TRIP_DIM)
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -321,12 +321,31 @@ def fact_table(facts: DataFrame) -> DataFrame:
     )
 
 
-def multi_incident_calls(incidents: DataFrame) -> DataFrame:
-    """Calls reported with more than one distinct incident."""
-    return (
-        incidents.select(*CALL, "incident_id")
-        .distinct()
-        .groupBy(*CALL)
-        .agg(F.count(F.lit(1)).alias("incidents"))
-        .where(F.col("incidents") > 1)
+def multi_incident_calls(facts: DataFrame, incidents: DataFrame, malfunctions: DataFrame) -> DataFrame:
+    """Facts whose call has several incidents, with the delay and repair time the fact leaves out.
+
+    A fact carries its call's smallest incident with a known malfunction code.
+    Re-sent reports count once; sums are exact before conversion.
+    """
+    return run_sql(
+        facts.sparkSession,
+        """
+        SELECT f.id_trip, f.id_date, f.stop_sequence, c.incidents, c.kept.incident_id AS kept_incident_id,
+               CAST(c.delay - coalesce(c.kept.delay, 0) AS DOUBLE) AS left_out_delay_minutes,
+               c.repair - coalesce(c.kept.repair, 0) AS left_out_repair_minutes
+        FROM (SELECT trip_id, service_date, stop_sequence, count(*) AS incidents,
+                     sum(coalesce(delay, 0)) AS delay, sum(coalesce(repair, 0)) AS repair,
+                     min(CASE WHEN m.id_malfunction IS NOT NULL THEN struct(incident_id, delay, repair) END) AS kept
+              FROM (SELECT DISTINCT incident_id, trip_id, service_date, stop_sequence, malfunction_id,
+                           CAST(delay_caused_minutes AS DECIMAL(18,6)) AS delay,
+                           CAST(repair_duration_minutes AS BIGINT) AS repair
+                    FROM {incidents}) i
+              LEFT JOIN {malfunctions} m ON m.id_malfunction = i.malfunction_id
+              GROUP BY trip_id, service_date, stop_sequence
+              HAVING count(*) > 1) c
+        JOIN {facts} f
+          ON f.id_trip = c.trip_id AND f.stop_sequence = c.stop_sequence
+         AND f.id_date = year(c.service_date) * 10000 + month(c.service_date) * 100 + day(c.service_date)
+        """,
+        facts=facts, incidents=incidents, malfunctions=malfunctions.select("id_malfunction"),
     )

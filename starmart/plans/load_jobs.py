@@ -8,12 +8,20 @@ return the rows read back from it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.calendars import build_date_dim as calendar_dim
-from starmart.plans import audits, loads
+from starmart.operators.checks import require_empty
+from starmart.plans import audits, loads, reports
 from starmart.plans.dimensions import (
+    DRIVER_DIM,
+    DRIVER_RAW,
+    MALFUNCTION_RAW,
+    TRAM_RAW,
+    apply_driver_snapshot,
     load_drivers_history as driver_history,
     load_malfunctions as malfunction_catalogue,
     load_routes as route_lines,
@@ -21,11 +29,13 @@ from starmart.plans.dimensions import (
     load_trams as tram_fleet,
     load_trips as scheduled_trips,
 )
-from starmart.plans.facts import FACT_COLUMNS, build_facts, fact_table, latest_records, multi_incident_calls, quarantine_records
+from starmart.plans.facts import FACT_COLUMNS, build_facts, fact_table, latest_records, quarantine_records
+from starmart.plans.facts import multi_incident_calls as calls_with_several_incidents
 from starmart.plans.warehouse_load import PARTITIONS, as_quarantine, summary_by_year
 from starmart.plans.warehouse_load import load_warehouse_full as full_load
 from starmart.plans.warehouse_load import load_warehouse_incremental as incremental_load
-from starmart.sources.transit import SERVICE_END, SERVICE_START, SNAPSHOT_T2, TransitSources, read_transit_sources
+from starmart.sources.files import read_delimited
+from starmart.sources.transit import SERVICE_END, SERVICE_START, SNAPSHOT_T1, SNAPSHOT_T2, TransitSources, read_transit_sources
 from starmart.sources.warehouse import Warehouse, fresh_folder
 
 
@@ -33,11 +43,16 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, fresh_folder(spark, "warehouse"))
 
 
-def store(wh: Warehouse, table: str, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """Write a table and its rejected source rows in one commit; the table as it then reads."""
+def store(
+    wh: Warehouse, table: str, rows: DataFrame, rejected: DataFrame | None = None, part: str | None = None
+) -> DataFrame:
+    """Write a table and its rejected source rows in one commit; the table as it then reads.
+
+    The rejected rows replace those last stored as ``part`` of the quarantine (the table's own, by default).
+    """
     staged = [wh.stage(rows, table, PARTITIONS.get(table, ()))]
     if rejected is not None:
-        staged.append(wh.stage(as_quarantine(table, rejected), "quarantine", part=table))
+        staged.append(wh.stage(as_quarantine(table, rejected), "quarantine", part=part or table))
     wh.commit(*staged)
     return wh.read_table(table).select(*rows.columns)
 
@@ -85,6 +100,33 @@ def load_trips(spark: SparkSession, folder: str) -> DataFrame:
     return store(_new_warehouse(spark), "trip_dim", loaded.rows, loaded.rejected)
 
 
+def load_dimension_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the tram, malfunction and driver dimensions from delimited files, one snapshot after the other.
+
+    ``folder`` holds ``<snapshot date>/trams``, ``malfunctions`` and ``drivers``,
+    each with a header line. Every snapshot refills the staging tables, and the
+    dimensions are merged from those. Returns the rows of all three tables.
+    """
+    wh = _new_warehouse(spark)
+    drivers = spark.createDataFrame([], DRIVER_DIM)
+    trams = malfunctions = None
+    for day in (SNAPSHOT_T1, SNAPSHOT_T2):
+
+        def staged(name: str, columns: list[str]) -> DataFrame:
+            lines = read_delimited(spark, f"{folder}/{day}/{name}", columns)
+            return store(wh, f"staged_{name}", lines.withColumn("snapshot_date", F.lit(day)))
+
+        loaded = tram_fleet(staged("trams", TRAM_RAW), trams)
+        trams = store(wh, "tram_dim", loaded.rows, loaded.rejected, f"tram_dim {day}")
+        loaded = malfunction_catalogue(staged("malfunctions", MALFUNCTION_RAW), malfunctions)
+        malfunctions = store(wh, "malfunction_dim", loaded.rows, loaded.rejected, f"malfunction_dim {day}")
+        loaded = apply_driver_snapshot(drivers, staged("drivers", DRIVER_RAW), day)
+        drivers = store(wh, "driver_dim", loaded.rows, loaded.rejected, f"driver_dim {day}")
+    tables = {"tram_dim": trams, "malfunction_dim": malfunctions, "driver_dim": drivers.drop("id_driver")}
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 def build_date_dim(spark: SparkSession, folder: str) -> DataFrame:
     src = read_transit_sources(spark, folder)
     return store(_new_warehouse(spark), "date_dim", calendar_dim(spark, SERVICE_START, SERVICE_END, src.holidays))
@@ -157,11 +199,18 @@ def load_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Facts by service year, with the calls that were rejected or had several incidents beside them."""
     src, wh = read_transit_sources(spark, folder), _new_warehouse(spark)
     built = _facts(src)
-    store(wh, "multi_incident_calls", multi_incident_calls(src.incidents))
     facts = store(wh, "trip_operations_fact", fact_table(loads.keyed_facts(built.facts)), built.rejected_calls)
+    malfunctions = malfunction_catalogue(src.malfunction_file).rows
+    store(wh, "multi_incident_calls", calls_with_several_incidents(facts, src.incidents, malfunctions))
     return facts.select(*FACT_COLUMNS)
 
 
+def multi_incident_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls with several incidents, and what their facts leave out."""
+    src = read_transit_sources(spark, folder)
+    return calls_with_several_incidents(_facts(src).core, src.incidents, malfunction_catalogue(src.malfunction_file).rows)
+
+
 def _append_second_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """A fact table of the records before the second snapshot, and the rows that a load of all records appends to it."""
     src, wh = read_transit_sources(spark, folder), _new_warehouse(spark)
@@ -190,6 +239,11 @@ def refresh_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
     return store(_new_warehouse(spark), "delay_summary", summary).drop("summary_year")
 
 
+def reports_from_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly and yearly delay reports, answered from the stored summary."""
+    return reports.reports_from_summary(refresh_delay_summary(spark, folder), SERVICE_START, SERVICE_END)
+
+
 def rollup_from_summary(spark: SparkSession, folder: str) -> DataFrame:
     summary = loads.delay_summary(_facts(read_transit_sources(spark, folder)).core)
     return loads.rollup_from_summary(summary)
@@ -209,3 +263,30 @@ def load_warehouse_incremental(spark: SparkSession, folder: str) -> DataFrame:
     full_load(spark, src, root)
     return incremental_load(spark, src, root)
 
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source row that the full and the incremental load rejected, as the loads stored them."""
+    root = fresh_folder(spark, "warehouse")
+    src = read_transit_sources(spark, folder)
+    full_load(spark, src, root)
+    incremental_load(spark, src, root)
+    return Warehouse(spark, root).read_table("quarantine")
+
+
+def delay_summary_after_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored summary after the incremental load, with the years which that load rebuilt.
+
+    Raises if the summary differs from the stored facts.
+    """
+    wh = _new_warehouse(spark)
+    src = read_transit_sources(spark, folder)
+    full_load(spark, src, wh.root)
+    before = wh.read_table("trip_operations_fact").groupBy("fact_year").agg(F.count("*").alias("earlier"))
+    incremental_load(spark, src, wh.root)
+    facts, summary = wh.read_table("trip_operations_fact"), wh.read_table("delay_summary")
+    require_empty(summary_by_year(facts).exceptAll(summary), "delay summary differs from the stored facts")
+    years = facts.groupBy("fact_year").agg(F.count("*").alias("now")).join(before, "fact_year", "left")
+    rebuilt = years.select(
+        F.col("fact_year").alias("summary_year"), (F.col("now") > F.coalesce("earlier", F.lit(0))).alias("year_rebuilt")
+    )
+    return summary.join(rebuilt, "summary_year").drop("summary_year")

@@ -7,13 +7,29 @@ sources it reads.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.model import aggregate_by
 from starmart.plans import reports
-from starmart.plans.star import star_from_folder
+from starmart.plans.star import star_from_folder, transit_model
 from starmart.sources.transit import read_transit_sources
 
 
+def aggregate_by_attributes(
+    spark: SparkSession,
+    folder: str,
+    attributes: Sequence[str] = ("time_of_day_category", "model", "experience_category"),
+    measures: Sequence[str] = (
+        "delay_minutes", "planned_travel_time_minutes", "delay_caused_minutes", "repair_duration_minutes",
+        "operation_count",
+    ),
+) -> DataFrame:
+    """Measures by any attributes of any dimensions; unknown names raise ``KeyError``."""
+    return aggregate_by(transit_model(star_from_folder(spark, folder)), attributes, measures)
+
+
 def top_delay_months(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_delay_months(star_from_folder(spark, folder), n=5)
 

@@ -13,6 +13,8 @@ Conventions shared by every report:
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +69,11 @@ def on_time_count(tolerance: int = ON_TIME_MINUTES) -> Column:
     return F.count_if(F.col("delay_minutes") <= F.lit(tolerance))
 
 
+def volume(rows: DataFrame) -> Column:
+    """Number of facts behind ``rows``: facts themselves, or summary rows that each stand for several."""
+    return F.sum("operation_count") if "operation_count" in rows.columns else operation_count()
+
+
 def malfunction_count() -> Column:
     return F.count_if(F.col("id_malfunction") != -1)
 
@@ -105,14 +112,15 @@ def facts_of_year(star: TransitStar, year: int) -> DataFrame:
 def month_cells(star: TransitStar, facts: DataFrame | None = None) -> DataFrame:
     """Exact delay and fact count per month with facts."""
     source = star.core_facts if facts is None else facts
+    malfunctions = F.sum("malfunction_count") if "malfunction_count" in source.columns else malfunction_count()
     return (
         source.withColumn("year", key_year("id_date"))
         .withColumn("month", key_month("id_date"))
         .groupBy("year", "month")
         .agg(
             dec_sum("delay_minutes").alias("delay_dec"),
-            operation_count().alias("operation_count"),
-            malfunction_count().alias("malfunctions"),
+            volume(source).alias("operation_count"),
+            malfunctions.alias("malfunctions"),
         )
     )
 
@@ -131,7 +139,7 @@ def year_series(star: TransitStar) -> DataFrame:
     cells = (
         star.core_facts.withColumn("year", key_year("id_date"))
         .groupBy("year")
-        .agg(dec_sum("delay_minutes").alias("delay_dec"), operation_count().alias("operation_count"))
+        .agg(dec_sum("delay_minutes").alias("delay_dec"), volume(star.core_facts).alias("operation_count"))
     )
     return with_empty_members(years, cells, ["year"])
 
@@ -191,8 +199,8 @@ def quietest_years(star: TransitStar, n: int = 3) -> DataFrame:
 
 def delay_share_by_year(star: TransitStar) -> DataFrame:
     """Each year's delay and its share of all delay, with a percent label."""
-    total = star.core_facts.agg(dec_sum("delay_minutes").alias("_total"))
-    s = share_of_total(year_series(star), "delay_dec", total, "_total")
+    # One row per year of the service period, so a window over all of them stays small.
+    s = year_series(star).withColumn("_total", F.sum("delay_dec").over(Window.partitionBy(F.lit(1))))
     share = ratio("delay_dec", "_total")
     return s.select(
         "year",
@@ -246,6 +254,33 @@ def delay_and_volume(star: TransitStar) -> DataFrame:
     )
 
 
+SUMMARY_REPORTS = (
+    top_delay_months, average_delay_by_month, operations_by_month, month_and_previous, year_breakdown,
+    quietest_years, delay_share_by_year, delay_kpi_by_month, months_over_threshold, delay_and_volume,
+)
+REPORT_COLUMNS = (
+    "report string, year int, month int, position int, rank int, delay_minutes double, operation_count bigint, "
+    "avg_delay double, share double, share_text string, kpi_value double, kpi_goal double, kpi_status int"
+)
+
+
+def reports_from_summary(summary: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """The monthly and yearly reports over the daily summary, one below the other.
+
+    The summary's sums are exact to the hundredth of a minute, so they are
+    compared and ranked as decimals, like the facts.
+    """
+    rows = summary.withColumn("delay_minutes", F.col("delay_minutes").cast("decimal(20,2)")).withColumn(
+        "service_date", F.to_date(F.col("id_date").cast("string"), "yyyyMMdd")
+    )
+    star = TransitStar(facts=rows, start=start, end=end)
+    answers = summary.sparkSession.createDataFrame([], REPORT_COLUMNS)
+    for report in SUMMARY_REPORTS:
+        answer = report(star).withColumn("report", F.lit(report.__name__))
+        answers = answers.unionByName(answer, allowMissingColumns=True)
+    return answers.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in REPORT_COLUMNS.split(", ")])
+
+
 def delay_trend(star: TransitStar) -> DataFrame:
     """Monthly delay with the previous month's and the change."""
     s = month_series(star).withColumn("_prev", previous_value("delay_dec", ["position"]))

@@ -11,7 +11,7 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from starmart.operators.calendars import build_date_dim, key_month, key_year
+from starmart.operators.calendars import build_date_dim, build_time_dim, key_month, key_year
 from starmart.plans.dimensions import (
     load_drivers_history,
     load_malfunctions,
@@ -143,6 +143,8 @@ def transit_model(star: TransitStar) -> "Star":
             "date": Dimension("date", star.dates, "id_date", "id_date",
                               ("full_date", "day_of_month", "month", "month_name", "year", "day_of_week",
                                "day_of_week_name", "is_working_day", "holiday_name")),
+            "time": Dimension("time", build_time_dim(star.spark), "id_time", "id_time",
+                              ("full_time", "hour", "minute", "time_of_day_category")),
             "route": Dimension("route", star.routes, "id_route", "id_route",
                                ("route_short_name", "route_long_name", "route_color")),
             "stop": Dimension("stop", star.stops, "id_stop", "id_stop",
@@ -156,7 +158,10 @@ def transit_model(star: TransitStar) -> "Star":
             "driver": Dimension("driver", star.drivers, "id_driver", "id_driver",
                                 ("driver_pesel", "driver_name", "driver_surname", "experience_category")),
         },
-        hierarchies={"calendar": Hierarchy("calendar", "date", ("year", "month", "day_of_month"))},
+        hierarchies={
+            "calendar": Hierarchy("calendar", "date", ("year", "month", "day_of_month")),
+            "clock": Hierarchy("clock", "time", ("time_of_day_category", "hour", "minute")),
+        },
         measures={
             "delay_minutes": Measure("delay_minutes", total("delay_minutes")),
             "planned_travel_time_minutes": Measure("planned_travel_time_minutes", total("planned_travel_time_minutes")),

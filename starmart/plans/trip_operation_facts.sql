@@ -19,8 +19,8 @@ tram_valid AS (
     FROM tram_lines
     WHERE regexp_full_match(id_text, '[+-]?[0-9]+')
       AND try_cast(id_text AS INTEGER) IS NOT NULL
-      AND (prod_text = '' OR (regexp_full_match(prod_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                              AND try_cast(prod_text AS DATE) IS NOT NULL))
+      AND regexp_full_match(prod_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND try_cast(prod_text AS DATE) IS NOT NULL
       AND (last_text = '' OR (regexp_full_match(last_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                               AND try_cast(last_text AS DATE) IS NOT NULL))
       AND (model IS NULL OR length(model) <= 100)

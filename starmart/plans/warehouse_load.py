@@ -45,7 +45,7 @@ from starmart.plans.dimensions import (
     load_trams,
     load_trips,
 )
-from starmart.plans.facts import FACT_SCHEMA, build_facts, fact_table
+from starmart.plans.facts import CALL, FACT_SCHEMA, build_facts, fact_table
 from starmart.plans.loads import append_new_facts, delay_summary, keyed_facts
 from starmart.sources.transit import SERVICE_END, SERVICE_START, SNAPSHOT_T1, SNAPSHOT_T2, TransitSources
 from starmart.sources.warehouse import Staged, Warehouse
@@ -104,7 +104,9 @@ SUMMARY = T.StructType(
 )
 QUARANTINE = T.StructType(
     [
+        T.StructField("load", T.StringType()),
         T.StructField("table_name", T.StringType()),
+        T.StructField("source_key", T.StringType()),
         T.StructField("reason", T.StringType()),
         T.StructField("source_row", T.StringType()),
     ]
@@ -164,10 +166,19 @@ DIMENSION_RULES: dict[str, list[ColumnRule]] = {
 }
 
 
-def as_quarantine(table: str, rejected: DataFrame) -> DataFrame:
-    """Rejected source rows with the table they were meant for and the reason."""
+def as_quarantine(table: str, rejected: DataFrame, load: str = "full") -> DataFrame:
+    """Rejected source rows with the load, the table they were meant for, their key and the reason.
+
+    A call's key is ``trip_id|service_date|stop_sequence``; any other row's is
+    its first column after the snapshot date, as the source gives it.
+    """
+    values = [c for c in rejected.columns if c not in ("reason", "snapshot_date")]
+    key = F.concat_ws("|", *CALL) if set(CALL) <= set(values) else F.col(values[0]).cast("string")
     payload = F.to_json(F.struct(*[F.col(c) for c in rejected.columns if c != "reason"]))
-    return rejected.select(F.lit(table).alias("table_name"), F.col("reason"), payload.alias("source_row"))
+    return rejected.select(
+        F.lit(load).alias("load"), F.lit(table).alias("table_name"), key.alias("source_key"), "reason",
+        payload.alias("source_row"),
+    )
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -222,7 +233,10 @@ def _write_checked(
     staged_fact = wh.stage(
         fact_table(facts), "trip_operations_fact", PARTITIONS["trip_operations_fact"], append=existing is not None
     )
-    quarantine = _union([spark.createDataFrame([], QUARANTINE)] + [as_quarantine(n, d) for n, d in rejected.items()])
+    kind = "full" if existing is None else "incremental"
+    quarantine = _union(
+        [spark.createDataFrame([], QUARANTINE)] + [as_quarantine(n, d, kind) for n, d in rejected.items()]
+    )
     staged_quarantine = wh.stage(quarantine, "quarantine", part=load)
     written = {name: wh.read_staged(st) for name, st in staged.items()}
     new_facts = wh.read_staged(staged_fact)
@@ -302,7 +316,7 @@ def load_warehouse_full(
     routes, stops, trips = load_routes(seen.routes), load_stops(seen.stops), load_trips(seen.trips)
     tables = _dimension_tables(spark, seen, trams, malfunctions, drivers, routes, stops, trips, start, end)
     built = build_facts(
-        seen.stop_times, seen.trips, seen.routes, seen.stops, seen.incidents,
+        seen.stop_times, trips.accepted, routes.accepted, stops.accepted, seen.incidents,
         trams.rows, malfunctions.rows, drivers.rows, start, end,
     )
     rejected = _rejected(trams, malfunctions, drivers, routes, stops, trips, built.rejected_calls)
@@ -329,7 +343,7 @@ def load_warehouse_incremental(
     trips = load_trips(seen.trips, wh.read_table("trip_dim"))
     tables = _dimension_tables(spark, seen, trams, malfunctions, drivers, routes, stops, trips, start, end)
     built = build_facts(
-        seen.stop_times, seen.trips, seen.routes, seen.stops, seen.incidents,
+        seen.stop_times, trips.accepted, routes.accepted, stops.accepted, seen.incidents,
         trams.rows, malfunctions.rows, drivers.rows, start, end,
     )
     existing = wh.read_table("trip_operations_fact", FACT_ON_DISK)

@@ -1,6 +1,6 @@
-"""Sources and sinks: staged files, relational extracts, warehouse tables."""
+"""Sources and sinks: staged files, source extracts, warehouse tables."""
 
-from starmart.sources.files import read_delimited, read_source_table, replace_staging
+from starmart.sources.files import read_delimited
 from starmart.sources.transit import TransitSources, read_transit_sources
 from starmart.sources.warehouse import Warehouse, fresh_folder, shared_dir
 
@@ -9,8 +9,6 @@ __all__ = [
     "Warehouse",
     "fresh_folder",
     "read_delimited",
-    "read_source_table",
     "read_transit_sources",
-    "replace_staging",
     "shared_dir",
 ]

@@ -1,4 +1,4 @@
-"""Staged delimited files and relational source extracts."""
+"""Staged delimited files."""
 
 from __future__ import annotations
 
@@ -47,6 +47,7 @@ def read_delimited(
         .option("encoding", "UTF-8")
         .option("sep", "\x01")
         .option("quote", "")
+        .option("lineSep", "\n")
         .option("nullValue", None)
         .schema(T.StructType([T.StructField("value", T.StringType(), True)]))
         .csv(paths)
@@ -60,31 +61,3 @@ def read_delimited(
 
 def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-
-
-def replace_staging(df: DataFrame, path: str) -> DataFrame:
-    """Empty and refill a staging table, so nothing from the last run survives."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def read_source_table(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    *,
-    jdbc_options: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read one relational source table.
-
-    ``source`` is either a JDBC URL (``jdbc:...``), read in parallel with the
-    given ``jdbc_options`` (partitionColumn, lowerBound, upperBound,
-    numPartitions, user, password), or a folder of Parquet extracts holding
-    ``<table>.parquet``.
-    """
-    if source.startswith("jdbc:"):
-        reader = spark.read.format("jdbc").option("url", source).option("dbtable", table)
-        for k, v in (jdbc_options or {}).items():
-            reader = reader.option(k, v)
-        return reader.load()
-    return spark.read.parquet(f"{source.rstrip('/')}/{table}.parquet")

@@ -53,6 +53,7 @@ def test_tram_lines_that_must_fail(spark, tmp_path):
         "5,Gamma B,2010-05-01,\r",
         ",Delta,2010-05-01,\r",
         "6,Short",
+        "9,Undated,,\r",
         f"7,{long_model},2010-05-01,\r",
         "8,Fine,2010-05-01,\r",
         "8,Fine,2010-05-01,\r",
@@ -61,8 +62,7 @@ def test_tram_lines_that_must_fail(spark, tmp_path):
     assert [r.id_tram for r in loaded.rows.collect()] == [8]
     reasons = sorted(r.reason for r in loaded.rejected.collect())
     assert reasons == sorted(
-        ["bad_id", "bad_date", "conflicting_duplicate", "conflicting_duplicate", "empty_id", "short_line",
-         "model_too_long"]
+        ["bad_key", "bad_date", "bad_date", "conflict", "conflict", "bad_key", "short_line", "too_long"]
     )
 
 

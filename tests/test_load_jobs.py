@@ -13,7 +13,9 @@ def test_store_keeps_rows_and_rejects(spark, tmp_path):
     rejected = spark.createDataFrame([("x", "bad_key")], "id string, reason string")
     for _ in range(2):  # a rerun leaves the same tables
         assert sorted(map(tuple, load_jobs.store(wh, "some_dim", rows, rejected).collect())) == [(1, "a"), (2, "b")]
-        assert [tuple(r) for r in wh.read_table("quarantine").collect()] == [("some_dim", "bad_key", '{"id":"x"}')]
+        assert [tuple(r) for r in wh.read_table("quarantine").collect()] == [
+            ("full", "some_dim", "x", "bad_key", '{"id":"x"}')
+        ]
 
 
 def test_appended_facts_follow_the_existing_ones(spark, small_dir):
