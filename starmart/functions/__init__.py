@@ -3,14 +3,11 @@
 from starmart.functions.columns import (
     clean_text,
     empty_to_null,
-    exact_sum,
-    format_percent,
     hex_color,
     is_bad_date,
     is_integer_text,
     minutes_decimal,
     percent_text,
-    safe_divide,
     strip_cr,
     to_date,
     to_int,
@@ -29,15 +26,12 @@ __all__ = [
     "clean_text",
     "empty_to_null",
     "event_time",
-    "exact_sum",
-    "format_percent",
     "hex_color",
     "is_bad_date",
     "is_integer_text",
     "is_schedule_time",
     "minutes_decimal",
     "percent_text",
-    "safe_divide",
     "schedule_hour",
     "schedule_seconds",
     "strip_cr",

@@ -70,16 +70,6 @@ def year_of(c: Column | str) -> Column:
     return F.year(col_of(c)).cast("smallint")
 
 
-def safe_divide(a: Column | str, b: Column | str) -> Column:
-    """Fractional division; NULL when the denominator is 0 or NULL."""
-    return F.try_divide(col_of(a).cast("double"), col_of(b))
-
-
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a decimal column with NULL adding 0, exact, then converted to double."""
-    return F.sum(F.coalesce(col_of(c), F.lit(0))).cast("double")
-
-
 def percent_text(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` rounded half up to 2 decimals plus ``%``.
 
@@ -91,16 +81,6 @@ def percent_text(numerator: Column, denominator: Column) -> Column:
     return F.concat(F.round(ratio, 2).cast("decimal(38,2)").cast("string"), F.lit("%"))
 
 
-def format_percent(fraction: Column) -> Column:
-    """Display text of a fraction as a percentage with 2 decimals, e.g. ``98.75%``."""
-    return F.concat(
-        F.round(fraction.cast("decimal(38,12)") * F.lit(100), 2)
-        .cast("decimal(38,2)")
-        .cast("string"),
-        F.lit("%"),
-    )
-
-
 def hex_color(c: Column | str) -> Column:
     """``#RRGGBB`` in upper case when the text holds six hex digits, else NULL."""
     t = col_of(c)

@@ -80,18 +80,6 @@ def ensure_member(dim: DataFrame, key: str, member: DataFrame) -> DataFrame:
     return dim.unionByName(missing_rows(member.select(*dim.columns), dim, [key]))
 
 
-def lookup_or_default(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], value: str, default: int = -1
-) -> DataFrame:
-    """Left lookup of ``value`` on ``keys``; rows without a match get ``default``."""
-    found = other.select(*keys, F.col(value).alias("_lookup_value")).dropDuplicates(list(keys))
-    return (
-        rows.join(found, list(keys), "left")
-        .withColumn(value, F.coalesce(F.col("_lookup_value"), F.lit(default)))
-        .drop("_lookup_value")
-    )
-
-
 def with_first_version(
     versions: DataFrame, business_key: str, effective: str = "row_effective_date"
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.columns import INTEGER_TEXT, ISO_DATE_TEXT, hex_color
 from starmart.operators.merge import ensure_member, scd2_merge, type2_history, upsert
+from starmart.operators.model import map_columns
 from starmart.operators.sqltext import run_sql
 
 TRAM_DIM = T.StructType(
@@ -372,11 +373,14 @@ def load_routes(routes: DataFrame, target: DataFrame | None = None) -> Loaded:
         (_longer(("route_short_name", 20), ("route_long_name", 255), (color, 7)), "too_long"),
     )
     assessed = routes.withColumn("reason", reason)
-    rows = assessed.where(F.col("reason").isNull()).select(
-        F.col("route_id").cast("bigint").alias("id_route"),
-        "route_short_name",
-        "route_long_name",
-        color.alias("route_color"),
+    rows = map_columns(
+        assessed.where(F.col("reason").isNull()),
+        {
+            "id_route": "route_id",
+            "route_short_name": "route_short_name",
+            "route_long_name": "route_long_name",
+            "route_color": color,
+        },
     )
     if target is not None:
         rows = upsert(target, rows, ["id_route"], ["route_short_name", "route_long_name", "route_color"])

@@ -719,7 +719,8 @@ def segment_travel_time(star: TransitStar) -> DataFrame:
     stops; the result aggregates per (from_stop, to_stop) with map-side
     combining, so a busy stop pair does not gather raw rows on one task.
     """
-    run = Window.partitionBy("id_trip", "id_date").orderBy("stop_sequence")
+    # The trip run by service date, as in the fact build: its rows already lie together.
+    run = Window.partitionBy("id_trip", "service_date").orderBy("stop_sequence")
     f = star.core_facts.select(
         "id_trip",
         "id_date",
@@ -761,13 +762,20 @@ def trip_end_delay(star: TransitStar) -> DataFrame:
 
 
 def route_month_kpi(star: TransitStar, reduction: float = 0.02) -> DataFrame:
-    """The monthly delay-reduction KPI for every line with facts."""
-    f = star.facts_by_month()
-    cells = f.groupBy("id_route", "year", "month").agg(dec_sum("delay_minutes").alias("delay_dec"))
-    routes = f.select("id_route").distinct()
+    """The monthly delay-reduction KPI for every line with facts.
+
+    A line's cells become one map, at most one entry per month of the service
+    period, from which every month takes its value.
+    """
+    cells = (
+        star.facts_by_month()
+        .groupBy("id_route", (F.col("year") * 100 + F.col("month")).cast("int").alias("_month"))
+        .agg(dec_sum("delay_minutes").alias("delay_dec"))
+    )
+    routes = cells.groupBy("id_route").agg(F.map_from_entries(F.collect_list(F.struct("_month", "delay_dec"))).alias("_cells"))
     months = bounded(month_members(star.spark, star.start, star.end))
-    grid = routes.crossJoin(months)
-    s = grid.join(cells, ["id_route", "year", "month"], "left")
+    month = (F.col("year") * 100 + F.col("month")).cast("int")
+    s = routes.crossJoin(months).withColumn("delay_dec", F.try_element_at("_cells", month))
     s = s.withColumn("_prev", previous_value("delay_dec", ["position"], ["id_route"]))
     goal, status = kpi_status(F.col("delay_dec"), F.col("_prev"), reduction)
     return s.select(

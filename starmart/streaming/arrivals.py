@@ -18,7 +18,7 @@ A run's current facts are those of the latest batch that touched it; a date's
 current summary likewise. Segments are committed with their batch id, so a
 batch replayed after a restart is skipped, and the stream's checkpoint
 records which input was consumed: a stop at any point loses and duplicates
-nothing. No watermark is set, so late records are never dropped.
+nothing. Every ``compact_every`` batches the segments are merged into one. No watermark is set, so late records are never dropped.
 """
 
 from __future__ import annotations
@@ -70,8 +70,10 @@ class Lookups:
 class ArrivalStore:
     """The tables a stop-time stream keeps current, in a versioned warehouse."""
 
-    def __init__(self, spark: SparkSession, root: str, lookups: Lookups, keep_summary: bool = False):
+    def __init__(self, spark: SparkSession, root: str, lookups: Lookups, keep_summary: bool = False,
+                 compact_every: int = 50):
         self.spark = spark
+        self.compact_every = compact_every
         self.wh = Warehouse(spark, root)
         self.lookups = lookups
         self.keep_summary = keep_summary
@@ -119,15 +121,30 @@ class ArrivalStore:
                 rows.withColumn("_batch", F.lit(batch_id)), "date_summary", append=True, batch_id=batch_id
             )
 
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact()
+
     def compact(self) -> None:
-        """Rewrite the current facts as one segment, so later reads skip superseded versions."""
-        current = (
-            self.current_facts()
-            .withColumn("_marker", F.lit(False))
-            .withColumn("_batch", F.lit(-1))
-            .withColumn("fact_month", F.floor(F.col("id_date") / 100))
-        )
-        self.wh.write_table(current, "run_facts", ["fact_month"])
+        """Rewrite every table as one segment of its current rows, all in one commit.
+
+        Later reads then scan one folder instead of one per batch. It runs
+        between batches: a stop before the commit leaves the old segments in
+        force, and batches applied so far stay marked as applied.
+        """
+
+        def segment(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_marker", F.lit(False)).withColumn("_batch", F.lit(-1))
+
+        calls = merge_call_values(self.wh.read_table("call_log"))
+        facts = segment(self.current_facts()).withColumn("fact_month", F.floor(F.col("id_date") / 100))
+        staged = [
+            self.wh.stage(calls.withColumn("service_month", _month_of(F.col("service_date"))), "call_log", ["service_month"]),
+            self.wh.stage(self.wh.read_table("quarantine"), "quarantine"),
+            self.wh.stage(facts, "run_facts", ["fact_month"]),
+        ]
+        if self.keep_summary:
+            staged.append(self.wh.stage(segment(self.current_summary()), "date_summary"))
+        self.wh.commit(*staged)
 
     # -- current state --------------------------------------------------------
 

@@ -23,8 +23,9 @@ GROUP = ["malfunction_id", "service_date"]
 
 
 class IncidentCounts:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 50):
         self.spark = spark
+        self.compact_every = compact_every
         self.wh = Warehouse(spark, root)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
@@ -33,6 +34,14 @@ class IncidentCounts:
         self.wh.write_table(
             changed.withColumn("_batch", F.lit(batch_id)), "incident_counts", append=True, batch_id=batch_id
         )
+        if (batch_id + 1) % self.compact_every == 0:
+            self.wh.write_table(self._latest(), "incident_counts")
+
+    def _latest(self) -> DataFrame:
+        """Each group as the last batch that changed it left it."""
+        segs = self.wh.read_table("incident_counts")
+        latest = segs.groupBy(*GROUP).agg(F.max("_batch").alias("_batch"))
+        return segs.join(latest, [*GROUP, "_batch"], "left_semi")
 
     def start(self, incidents_path: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -42,7 +51,7 @@ class IncidentCounts:
         reports = reader.parquet(incidents_path).dropDuplicates(["incident_id"])
         counts = reports.groupBy(*GROUP).agg(
             F.count(F.lit(1)).alias("incidents"),
-            F.sum(F.coalesce(F.col("delay_caused_minutes"), F.lit(0.0))).alias("delay_caused_minutes"),
+            F.sum(F.coalesce(F.col("delay_caused_minutes").cast("decimal(18,6)"), F.lit(0))).alias("delay_caused_minutes"),
         )
         writer = (
             counts.writeStream.outputMode("update")
@@ -54,10 +63,7 @@ class IncidentCounts:
         return writer.start()
 
     def current(self) -> DataFrame:
-        segs = self.wh.read_table("incident_counts")
-        latest = segs.groupBy(*GROUP).agg(F.max("_batch").alias("_batch"))
-        cur = segs.join(latest, [*GROUP, "_batch"], "left_semi")
-        return cur.select(
+        return self._latest().select(
             F.col("malfunction_id").cast("int"),
             "service_date",
             F.col("incidents").cast("bigint"),

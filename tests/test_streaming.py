@@ -38,7 +38,7 @@ def test_arrivals_in_any_order_with_restart(spark, small_dir, tmp_path):
     chunks = _split(f"{small_dir}/gtfs_stop_times.parquet", feed, parts=4, seed=7)
     src = read_transit_sources(spark, small_dir)
     root = str(tmp_path / "store")
-    store = ArrivalStore(spark, root, Lookups.from_sources(src), keep_summary=True)
+    store = ArrivalStore(spark, root, Lookups.from_sources(src), keep_summary=True, compact_every=3)
     checkpoint = f"{root}/_checkpoint"
 
     _write(chunks, feed, [0, 1])
@@ -47,6 +47,8 @@ def test_arrivals_in_any_order_with_restart(spark, small_dir, tmp_path):
     _write(chunks, feed, [2, 3])
     store.start(str(feed), checkpoint, max_files_per_trigger=1).awaitTermination()
 
+    # The third batch merged the segments of the first three; the fourth added one.
+    assert len(store.wh._entries("run_facts")) == len(store.wh._entries("call_log")) == 2
     got = store.current_facts().select(*FACT_COLUMNS).collect()
     want = load_jobs.load_fact(spark, small_dir).select(*FACT_COLUMNS).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
@@ -73,7 +75,7 @@ def test_incident_counts_drop_resent_reports(spark, small_dir, tmp_path):
     # Re-send the first file's reports in a later file.
     chunks.append(chunks[0])
     _write(chunks, feed, [0, 1, 2, 3])
-    counts = IncidentCounts(spark, str(tmp_path / "counts"))
+    counts = IncidentCounts(spark, str(tmp_path / "counts"), compact_every=2)
     counts.start(str(feed), str(tmp_path / "counts" / "_checkpoint"), max_files_per_trigger=1).awaitTermination()
     got = sorted(map(tuple, counts.current().select("malfunction_id", "service_date", "incidents").collect()))
     inc = read_transit_sources(spark, small_dir).incidents.dropDuplicates(["incident_id"])
