@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.gtfs import schedule_hour
 from starmart.operators.checks import ColumnRule, column_violations, duplicate_keys, orphan_keys
 from starmart.plans.dimensions import accept_tram_lines, load_drivers_history, load_malfunctions, load_trams
-from starmart.plans.facts import CALL
+from starmart.plans.facts import CALL, FACT_COLUMNS, FACT_KEY
 from starmart.sources.transit import SNAPSHOT_T1, SNAPSHOT_T2, TransitSources
 
 
@@ -27,23 +27,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def stop_time_profile(stop_times: DataFrame) -> DataFrame:
     """Volumes, distinct rows, calls, missing actual times, after-midnight calls and trips per service year.
 
-    All counts derive from one aggregation of distinct rows with their
-    multiplicity; Spark reuses its shuffle for the distinct calls and trips.
+    The feed is read once and reduced step by step: to distinct rows, calls,
+    trips of a year and years, each counting the level below it.
     """
-    distinct_rows = stop_times.groupBy(*stop_times.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    base = distinct_rows.withColumn("year", F.year("service_date"))
-    volumes = base.groupBy("year").agg(
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(F.col("actual_arrival_time").isNull(), F.col("_copies")).otherwise(0)).alias("missing_actual"),
-        F.sum(F.when(schedule_hour("arrival_time") >= 24, F.col("_copies")).otherwise(0)).alias("after_midnight"),
-    )
-    calls = base.select("year", *CALL).distinct().groupBy("year").agg(F.count(F.lit(1)).alias("calls"))
-    trips = base.select("year", "trip_id").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("distinct_trips"))
-    out = volumes.join(calls, "year").join(trips, "year")
-    return out.select(
-        F.col("year").cast("int"),
-        *[F.col(c).cast("bigint") for c in ["rows", "distinct_rows", "calls", "missing_actual", "after_midnight", "distinct_trips"]],
+    copies, one = F.col("rows"), F.count(F.lit(1))
+    sums = ["rows", "missing_actual", "after_midnight"]
+    rows = (
+        stop_times.groupBy(*stop_times.columns).agg(one.alias("rows"))
+        .withColumn("missing_actual", F.when(F.col("actual_arrival_time").isNull(), copies).otherwise(0))
+        .withColumn("after_midnight", F.when(schedule_hour("arrival_time") >= 24, copies).otherwise(0))
+    )
+    calls = rows.groupBy(*CALL).agg(one.alias("distinct_rows"), *[F.sum(c).alias(c) for c in sums])
+    sums.append("distinct_rows")
+    trips = calls.groupBy(F.year("service_date").alias("year"), "trip_id").agg(
+        one.alias("calls"), *[F.sum(c).alias(c) for c in sums]
+    )
+    sums.append("calls")
+    return (
+        trips.groupBy("year").agg(one.alias("distinct_trips"), *[F.sum(c).alias(c) for c in sums])
+        .select("year", "rows", "distinct_rows", "calls", "missing_actual", "after_midnight", "distinct_trips")
     )
 
 
@@ -207,6 +209,27 @@ def driver_history_integrity(drivers: DataFrame) -> DataFrame:
     return per_key.select("driver_pesel", F.explode(problems).alias("problem"))
 
 
+def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Calls whose stored fact differs from the one a full rebuild gives.
+
+    ``stored_only``: a later correction made the call invalid; ``rebuilt_only``:
+    the call is missing from the warehouse; ``changed``: some value differs.
+    Surrogate keys say nothing about a call and are not compared.
+    """
+    values = [c for c in FACT_COLUMNS if c not in (*FACT_KEY, "trip_operations_id", "id_driver")]
+    sides = {"stored": stored, "rebuilt": rebuilt}
+    old, new = (df.select(*FACT_KEY, F.struct(*values).alias(side)) for side, df in sides.items())
+    status = (
+        F.when(F.col("rebuilt").isNull(), "stored_only").when(F.col("stored").isNull(), "rebuilt_only").otherwise("changed")
+    )
+    shown = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("delay_minutes", "id_malfunction", "id_tram") for side in sides]
+    return (
+        old.join(new, FACT_KEY, "full_outer")
+        .where(~F.col("stored").eqNullSafe(F.col("rebuilt")))
+        .select(*FACT_KEY, status.alias("status"), *shown)
+    )
+
+
 def match_tram_snapshots(tram_file: DataFrame, earlier=SNAPSHOT_T1, later=SNAPSHOT_T2) -> DataFrame:
     """Tram ids matched between two snapshots, new in the later one, or kept from the earlier one."""
     accepted, _ = accept_tram_lines(tram_file)
@@ -231,4 +254,3 @@ def match_tram_snapshots(tram_file: DataFrame, earlier=SNAPSHOT_T1, later=SNAPSH
         status.alias("status"),
         F.when(status == "matched", differs).alias("changed"),
     )
-

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from starmart.functions.gtfs import bad_time_sql, minutes_sql, seconds_sql, time_key_sql
 from starmart.operators.keys import assign_keys
 from starmart.operators.sqltext import run_sql
+from starmart.sources.warehouse import kept
 
 CALL = ["trip_id", "service_date", "stop_sequence"]
 RECORD_VALUES = ["stop_id", "arrival_time", "actual_arrival_time", "pickup_type", "drop_off_type", "recorded_at"]
@@ -194,6 +195,7 @@ def build_facts(
     drivers: DataFrame,
     start: _dt.date,
     end: _dt.date,
+    store: bool = False,
 ) -> FactBuild:
     """Derive fact rows from the feed and the loaded dimensions.
 
@@ -201,10 +203,11 @@ def build_facts(
     (the keys a fact may point to); ``trips``, ``routes`` and ``stops`` are the
     schedule sources that decide which calls are valid. Delay is actual minus
     scheduled arrival, signed, NULL without an actual time. Planned travel
-    time is the scheduled gap from the trip run's previous call.
+    time is the scheduled gap from the trip run's previous call. Loads set
+    ``store``: they need both facts and rejected calls, and some rows twice.
     """
     return facts_from_calls(
-        latest_call_values(stop_times), trips, routes, stops, incidents, trams, malfunctions, drivers, start, end
+        latest_call_values(stop_times), trips, routes, stops, incidents, trams, malfunctions, drivers, start, end, store
     )
 
 
@@ -219,13 +222,16 @@ def facts_from_calls(
     drivers: DataFrame,
     start: _dt.date,
     end: _dt.date,
+    store: bool = False,
 ) -> FactBuild:
     """Facts from one row per call as produced by ``latest_call_values``.
 
     Valid facts lie in the service period; stating that range again on the
     facts lets Spark push it through the per-call aggregation and the
     trip-run window into the stop-time scan, so records of other dates are
-    skipped early. The rejected calls keep every date.
+    skipped early. The rejected calls keep every date. With ``store``, the
+    assessed calls are written to the shared folder once, and facts and
+    rejected calls are both read from there.
     """
     spark = calls.sparkSession
     incident_cols = ", ".join(f"i._inc_{c}" for c in INCIDENT_VALUES)
@@ -246,6 +252,8 @@ def facts_from_calls(
         """,
         calls=calls, inc=call_incidents(incidents, malfunctions), trips=trips, routes=routes, stops=stops,
     )
+    if store:
+        assessed = kept(assessed, "assessed-calls")
     core = run_sql(
         spark,
         f"""
@@ -264,6 +272,7 @@ def facts_from_calls(
                CAST(j.pickup_type AS SMALLINT) AS pickup_type,
                CAST(j.drop_off_type AS SMALLINT) AS drop_off_type,
                j.service_date AS service_date,
+               j._sched AS scheduled_seconds,
                j._actual AS actual_seconds,
                j._tram_id AS _tram_id,
                j._driver_pesel AS _driver_pesel

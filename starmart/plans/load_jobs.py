@@ -57,13 +57,13 @@ def store(
     return wh.read_table(table).select(*rows.columns)
 
 
-def _facts(src: TransitSources):
+def _facts(src: TransitSources, store: bool = False):
     trams = tram_fleet(src.tram_file).rows
     malfunctions = malfunction_catalogue(src.malfunction_file).rows
     drivers = driver_history(src.driver_file).rows
     return build_facts(
         src.stop_times, src.trips, src.routes, src.stops, src.incidents, trams, malfunctions, drivers,
-        SERVICE_START, SERVICE_END,
+        SERVICE_START, SERVICE_END, store,
     )
 
 
@@ -198,7 +198,7 @@ def column_violations(spark: SparkSession, folder: str) -> DataFrame:
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Facts by service year, with the calls that were rejected or had several incidents beside them."""
     src, wh = read_transit_sources(spark, folder), _new_warehouse(spark)
-    built = _facts(src)
+    built = _facts(src, store=True)
     facts = store(wh, "trip_operations_fact", fact_table(loads.keyed_facts(built.facts)), built.rejected_calls)
     malfunctions = malfunction_catalogue(src.malfunction_file).rows
     store(wh, "multi_incident_calls", calls_with_several_incidents(facts, src.incidents, malfunctions))
@@ -214,7 +214,7 @@ def multi_incident_calls(spark: SparkSession, folder: str) -> DataFrame:
 def _append_second_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """A fact table of the records before the second snapshot, and the rows that a load of all records appends to it."""
     src, wh = read_transit_sources(spark, folder), _new_warehouse(spark)
-    first = fact_table(loads.keyed_facts(_facts(src.recorded_before(SNAPSHOT_T2)).facts))
+    first = fact_table(loads.keyed_facts(_facts(src.recorded_before(SNAPSHOT_T2), store=True).facts))
     existing = store(wh, "trip_operations_fact", first)
     new = fact_table(loads.append_new_facts(existing, _facts(src).facts))
     staged = wh.stage(new, "trip_operations_fact", PARTITIONS["trip_operations_fact"], append=True)
@@ -273,6 +273,15 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, root).read_table("quarantine")
 
 
+def fact_drift_after_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts that append-only loading left behind a full rebuild, to decide when a reload is due."""
+    wh = _new_warehouse(spark)
+    src = read_transit_sources(spark, folder)
+    full_load(spark, src, wh.root)
+    incremental_load(spark, src, wh.root)
+    return audits.fact_drift(wh.read_table("trip_operations_fact"), _facts(src).facts)
+
+
 def delay_summary_after_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The stored summary after the incremental load, with the years which that load rebuilt.
 

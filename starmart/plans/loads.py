@@ -10,7 +10,7 @@ from starmart.operators.keys import max_key
 from starmart.operators.merge import lookup_version
 from starmart.plans.dimensions import DRIVER_DIM, apply_driver_snapshot
 from starmart.plans.facts import FACT_COLUMNS, FACT_KEY, with_surrogate_keys
-from starmart.sources.warehouse import shared_dir
+from starmart.sources.warehouse import kept, shared_dir
 
 SUMMARY_KEY = ["id_date", "id_route"]
 
@@ -18,11 +18,9 @@ SUMMARY_KEY = ["id_date", "id_route"]
 def keyed_facts(facts: DataFrame, after: int = 0) -> DataFrame:
     """Facts in warehouse column order with surrogate keys ``after + 1 ..``.
 
-    Numbering reads the facts twice, so they are computed once and kept in the
-    shared checkpoint folder first.
+    Numbering reads the facts twice, so they should come from stored rows.
     """
-    shared_dir(facts.sparkSession)
-    return with_surrogate_keys(facts.checkpoint(), after).select(*FACT_COLUMNS)
+    return with_surrogate_keys(facts, after).select(*FACT_COLUMNS)
 
 
 def append_new_facts(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def append_new_facts(existing: DataFrame, batch: DataFrame) -> DataFrame:
         left = batch.withColumn("fact_year", key_year("id_date"))
         keys = keys + ["fact_year"]
     new = left.join(existing.select(*keys), keys, "left_anti")
-    return keyed_facts(new, after=max_key(existing, "trip_operations_id"))
+    return keyed_facts(kept(new, "new-facts"), after=max_key(existing, "trip_operations_id"))
 
 
 def delay_summary(facts: DataFrame) -> DataFrame:

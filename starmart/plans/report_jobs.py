@@ -8,12 +8,13 @@ sources it reads.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.model import aggregate_by
 from starmart.plans import reports
-from starmart.plans.star import star_from_folder, transit_model
+from starmart.plans.star import build_star, star_from_folder, transit_model
 from starmart.sources.transit import read_transit_sources
 
 
@@ -112,8 +113,6 @@ def delay_by_district_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_vs_weather(spark: SparkSession, folder: str) -> DataFrame:
     src = read_transit_sources(spark, folder)
-    from starmart.plans.star import build_star
-
     return reports.delay_vs_weather(build_star(spark, src), src.weather)
 
 
@@ -153,6 +152,15 @@ def segment_travel_time(spark: SparkSession, folder: str) -> DataFrame:
     return reports.segment_travel_time(star_from_folder(spark, folder))
 
 
+def headway_regularity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.headway_regularity(star_from_folder(spark, folder))
+
+
+def predict_call_delay(spark: SparkSession, folder: str) -> DataFrame:
+    src = read_transit_sources(spark, folder)
+    return reports.predict_call_delay(build_star(spark, src), src.weather, first_day=date(2025, 1, 1))
+
+
 def trip_end_delay(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trip_end_delay(star_from_folder(spark, folder))
 

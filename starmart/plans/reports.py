@@ -41,6 +41,7 @@ from starmart.operators.olap import (
 )
 from starmart.operators.sizing import bounded
 from starmart.plans.star import TransitStar
+from starmart.sources.warehouse import kept
 
 ON_TIME_MINUTES = 3
 
@@ -451,20 +452,25 @@ def _profile_columns(key: str) -> list[Column]:
     ]
 
 
-def delay_vs_weather(star: TransitStar, weather: DataFrame) -> DataFrame:
-    """Delay and punctuality by the weather at the stop's district on the service date."""
+def _with_weather(star: TransitStar, weather: DataFrame) -> DataFrame:
+    """Core facts with the weather at the stop's district on the service date, ``unknown`` where none is recorded."""
     obs = weather.select(
         F.col("full_date").alias("_day"),
         F.col("district").alias("_district"),
         F.lower(F.trim("weather_condition")).alias("_condition"),
     ).groupBy("_day", "_district").agg(F.min("_condition").alias("_condition"))
     stops = star.stops.select(F.col("id_stop"), F.col("district").alias("_district"))
-    f = (
+    return (
         star.core_facts.withColumn("_day", key_date("id_date"))
         .join(stops, "id_stop", "left")
         .join(obs, ["_day", "_district"], "left")
         .withColumn("weather_condition", F.coalesce(F.col("_condition"), F.lit("unknown")))
     )
+
+
+def delay_vs_weather(star: TransitStar, weather: DataFrame) -> DataFrame:
+    """Delay and punctuality by the weather at the stop's district on the service date."""
+    f = _with_weather(star, weather)
     return _delay_profile(f.groupBy("weather_condition")).select(*_profile_columns("weather_condition"))
 
 
@@ -747,6 +753,63 @@ def segment_travel_time(star: TransitStar) -> DataFrame:
     )
 
 
+def headway_regularity(star: TransitStar) -> DataFrame:
+    """Passengers' average wait under actual and under scheduled gaps between a line's trams, per stop and direction.
+
+    A passenger arriving at random waits half the gap met, and long gaps are met
+    more often: the sum of squared gaps over twice their sum. Gaps lie within one
+    service date, so each window is bounded by a day's trams at one stop. Sums
+    are taken in whole seconds and are exact.
+    """
+    place = ["id_route", "direction_id", "id_stop"]
+    visits = _with_direction(star).where(F.col("delay_minutes").isNotNull())
+
+    def gap(arrival: str) -> Column:
+        order = Window.partitionBy(*place, "service_date").orderBy(arrival)
+        return (F.col(arrival) - F.lag(arrival).over(order)).cast("decimal(20,0)")
+
+    gaps = visits.select(*place, gap("scheduled_seconds").alias("planned"), gap("actual_seconds").alias("actual"))
+    sums = gaps.groupBy(*place).agg(
+        F.count("actual").alias("gaps"),
+        *[F.try_divide(F.sum(F.col(c) * F.col(c)).cast("double"), F.sum(c).cast("double") * 120).alias(c) for c in ("planned", "actual")],
+    )
+    return sums.where("gaps > 0").select(
+        *place, "gaps", F.col("planned").alias("scheduled_wait"), F.col("actual").alias("actual_wait"),
+        F.try_divide("actual", "planned").alias("wait_ratio"),
+    )
+
+
+def predict_call_delay(star: TransitStar, weather: DataFrame, first_day: _dt.date, min_calls: int = 30) -> DataFrame:
+    """Each call's delay from ``first_day`` on, predicted from the calls before that day.
+
+    The prediction is the median earlier delay at the same stop position, hour
+    and weather; where fewer than ``min_calls`` such calls are known, hour and
+    then weather are left out, and last the position. Medians keep the absolute
+    error low, as a few very long delays do not move them. Nothing of the
+    predicted days is used but their timetable and weather.
+    """
+    calls = _with_weather(star, weather).withColumn("hour", F.floor(F.col("id_time") / 100).cast("int"))
+    levels = [["stop_sequence", "weather_condition", "hour"], ["stop_sequence", "weather_condition"], ["stop_sequence"], []]
+    earlier = calls.where((F.col("service_date") < F.lit(first_day)) & F.col("delay_minutes").isNotNull())
+    medians = kept(
+        earlier.groupingSets([[F.col(c) for c in level] for level in levels], *levels[0]).agg(
+            F.grouping_id().alias("level"), F.count(F.lit(1)).alias("calls"),
+            F.percentile_approx(F.col("delay_minutes").cast("double"), 0.5, 10000).alias("median"),
+        ),
+        "delay-medians",
+    )
+    out = calls.where(F.col("service_date") >= F.lit(first_day))
+    for i, level in enumerate(levels):
+        # The grouping number has one bit for each column left out.
+        known = medians.where((F.col("level") == 2**i - 1) & (F.col("calls") >= (min_calls if level else 1)))
+        known = known.select(*level, F.col("median").alias(f"_median{i}"))
+        out = out.join(known, level, "left") if level else out.join(known, how="left")
+    return out.select(
+        "id_trip", "id_date", "stop_sequence", "delay_minutes",
+        F.coalesce(*[f"_median{i}" for i in range(len(levels))]).alias("predicted_minutes"),
+    )
+
+
 def trip_end_delay(star: TransitStar) -> DataFrame:
     """Delay at the last recorded stop of each trip run."""
     g = star.core_facts.groupBy("id_trip", "id_date").agg(

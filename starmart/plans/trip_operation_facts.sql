@@ -167,6 +167,7 @@ facts AS (
            dv.driver_pesel,
            dv.experience_category AS driver_category,
            c.service_date,
+           c.sched AS scheduled_seconds,
            c.actual AS actual_seconds
     FROM call_prev c
     JOIN gtfs_trips t ON t.trip_id = c.trip_id

@@ -317,7 +317,7 @@ def load_warehouse_full(
     tables = _dimension_tables(spark, seen, trams, malfunctions, drivers, routes, stops, trips, start, end)
     built = build_facts(
         seen.stop_times, trips.accepted, routes.accepted, stops.accepted, seen.incidents,
-        trams.rows, malfunctions.rows, drivers.rows, start, end,
+        trams.rows, malfunctions.rows, drivers.rows, start, end, store=True,
     )
     rejected = _rejected(trams, malfunctions, drivers, routes, stops, trips, built.rejected_calls)
     staged_quarantine = _write_checked(spark, wh, "full", tables, keyed_facts(built.facts), rejected)
@@ -344,7 +344,7 @@ def load_warehouse_incremental(
     tables = _dimension_tables(spark, seen, trams, malfunctions, drivers, routes, stops, trips, start, end)
     built = build_facts(
         seen.stop_times, trips.accepted, routes.accepted, stops.accepted, seen.incidents,
-        trams.rows, malfunctions.rows, drivers.rows, start, end,
+        trams.rows, malfunctions.rows, drivers.rows, start, end, store=True,
     )
     existing = wh.read_table("trip_operations_fact", FACT_ON_DISK)
     appended = append_new_facts(existing, built.facts)

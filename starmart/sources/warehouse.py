@@ -75,6 +75,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, as a table in a fresh shared folder.
+
+    Several results can then be taken from it without deriving it again, each
+    reading only its own columns, and a lost executor costs no recomputation.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Staged:
     """A written but not yet committed table version."""
