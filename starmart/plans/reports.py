@@ -296,11 +296,9 @@ def delay_trend(star: TransitStar) -> DataFrame:
 
 def yoy_month_change(star: TransitStar, years: tuple[int, ...] = (2024, 2025)) -> DataFrame:
     """Each month of ``years`` against the same month one year earlier."""
-    s = month_series(star)
-    prior = s.select(
-        (F.col("year") + 1).alias("year"), "month", F.col("delay_dec").alias("_prior")
-    )
-    cur = s.where(F.col("year").isin(*years)).join(prior, ["year", "month"], "left")
+    # The series lists every month of every year, so a month's predecessor is a year older.
+    s = month_series(star).withColumn("_prior", previous_value("delay_dec", ["year"], ["month"]))
+    cur = s.where(F.col("year").isin(*years))
     change = F.try_divide(
         (F.col("delay_dec") - F.col("_prior")).cast("double") * F.lit(100.0),
         F.nullif(F.col("_prior"), F.lit(0)).cast("double"),
