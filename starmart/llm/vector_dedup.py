@@ -2,18 +2,17 @@
 
 Random hyperplanes give each vector its first neighbours. Then every vector
 introduces its neighbours, and those it is a neighbour of, to each other, and each
-keeps the nearest it has met. This goes on until a sample compared with all
-vectors shows that the wanted share of links is found, or no more than before. Lists
-have a fixed length, so one that is full of links may miss some: the groups of
-such vectors are compared in full, block by block, which counts their links
-without writing them out.
+keeps the nearest it has met. Lists have a fixed length, so one that is full of
+links may miss some. Vectors that meet are therefore also grouped by all their
+links, whether the lists have room for them or not, and each group is compared in
+full, block by block, which counts its links without writing them out.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.graph import connected_components, cut, local_roots
@@ -27,6 +26,9 @@ RECALL = 0.99
 AUDITED = 200
 ROUNDS = 8
 BLOCK_VECTORS = 2048
+#: Cosines in single precision may be off by this much.
+SLACK = 1e-5
+FOUND = "node long, near long, cosine double, way boolean"
 
 
 def _best(own: np.ndarray, near: np.ndarray, nodes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,43 +40,59 @@ def _best(own: np.ndarray, near: np.ndarray, nodes: np.ndarray, size: int) -> tu
     return np.repeat(own, at.shape[1]), nodes[at].ravel(), np.take_along_axis(near, at, axis=1).ravel()
 
 
-def _meet(size: int):
-    """Compare all members of each meeting in a batch of them, and keep each one's nearest."""
+def _ways(linked: np.ndarray, nodes: np.ndarray, others: np.ndarray, same: bool) -> pd.DataFrame:
+    """Each node that links connect to a smaller one, with the smallest it reaches."""
+    a, b = linked.any(axis=1), linked.any(axis=0)
+    roots = local_roots(linked[np.ix_(a, b)], nodes[a], others[b], same)
+    node, near = np.array(list(roots), dtype=np.int64), np.array(list(roots.values()), dtype=np.int64)
+    return pd.DataFrame({"node": node, "near": near, "cosine": np.nan, "way": True})[node != near]
+
+
+def _meet(size: int, threshold: float):
+    """Compare all members of each meeting in a batch of them; keep each one's nearest and the ways through links."""
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["meeting", "node"])
         x, nodes = unit(matrix(rows["vector"])), rows["node"].to_numpy()
         cuts = np.flatnonzero(np.diff(rows["meeting"].to_numpy(), prepend=rows["meeting"].iloc[0] - 1))
-        out = []
+        out, ways = [], []
         for i, j in zip(cuts, [*cuts[1:], len(rows)], strict=True):
             if j - i > 1:
-                out.append(np.stack([np.asarray(c, dtype=np.float64) for c in _best(nodes[i:j], x[i:j] @ x[i:j].T, nodes[i:j], size)]))
+                near = x[i:j] @ x[i:j].T
+                out.append(np.stack([np.asarray(c, dtype=np.float64) for c in _best(nodes[i:j], near, nodes[i:j], size)]))
+                linked = near >= threshold - SLACK
+                np.fill_diagonal(linked, False)
+                if linked.any():
+                    ways.append(_ways(linked, nodes[i:j], nodes[i:j], True))
         if not out:
-            return pd.DataFrame({"node": [], "near": [], "cosine": []})
+            return pd.DataFrame({"node": [], "near": [], "cosine": [], "way": []})
         node, near, cosine = np.concatenate(out, axis=1)
-        found = pd.DataFrame({"node": node.astype(np.int64), "near": near.astype(np.int64), "cosine": cosine}).drop_duplicates(["node", "near"])
-        return found.sort_values("cosine", ascending=False).groupby("node").head(size)
+        found = pd.DataFrame({"node": node.astype(np.int64), "near": near.astype(np.int64), "cosine": cosine, "way": False}).drop_duplicates(["node", "near"])
+        found = found.sort_values("cosine", ascending=False).groupby("node").head(size)
+        return pd.concat([found, *ways]).drop_duplicates(["node", "near", "way"])
 
     return meet
 
 
 def _keep_nearest(found: DataFrame, size: int) -> DataFrame:
-    order = Window.partitionBy("node").orderBy(F.desc("cosine"), "near")
+    """The `size` nearest of each node, and all ways."""
+    order = Window.partitionBy("node", "way").orderBy(F.desc("cosine"), "near")
     return (
-        found.groupBy("node", "near").agg(F.max("cosine").alias("cosine"))
-        .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= size)
+        found.groupBy("node", "near", "way").agg(F.max("cosine").alias("cosine"))
+        .withColumn("rank", F.row_number().over(order)).filter(F.col("way") | (F.col("rank") <= size))
+        .select("node", "near", "cosine", "way")
     )
 
 
-def _introduce(meetings: DataFrame, points: DataFrame, size: int, batches: int) -> DataFrame:
-    """New neighbours of the nodes that share a meeting; a large meeting is held in parts of about `LARGEST_MEETING`."""
+def _introduce(meetings: DataFrame, points: DataFrame, size: int, batches: int, threshold: float) -> DataFrame:
+    """New neighbours and ways of the nodes that share a meeting; a large meeting is held in parts of about `LARGEST_MEETING`."""
     sizes = meetings.groupBy("meeting").agg(F.ceil(F.count("*") / LARGEST_MEETING).alias("parts"))
     split = meetings.join(sizes, "meeting").select(
         F.xxhash64("meeting", F.pmod(F.xxhash64("node", "meeting"), "parts")).alias("meeting"), "node"
     )
     return (
         split.join(points.select("node", "vector"), "node")
-        .groupBy(F.pmod("meeting", F.lit(batches)).alias("batch")).applyInPandas(_meet(size), "node long, near long, cosine double")
+        .groupBy(F.pmod("meeting", F.lit(batches)).alias("batch")).applyInPandas(_meet(size, threshold), FOUND)
     )
 
 
@@ -90,47 +108,96 @@ def _first_meetings(points: DataFrame, width: int, n: int, tables: int = 8) -> D
     return points.select("node", F.explode(F.pandas_udf(side, "array<long>")("vector")).alias("meeting"))
 
 
-def _audit(points: DataFrame, graph: DataFrame, threshold: float) -> float:
-    """Share of the links of `AUDITED` vectors, compared with all others, that their lists hold."""
-    sample = points.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("node", "vector").toPandas()
+def _reach(threshold: float):
+    """Ways through the links of one block's vectors with those of another."""
+
+    def reach(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows) or not len(others):
+            return pd.DataFrame({"node": [], "near": [], "cosine": [], "way": []})
+        # A vector on both sides is linked to itself, which ties its two places together.
+        linked = unit(matrix(rows["vector"])) @ unit(matrix(others["vector"])).T >= threshold - SLACK
+        return _ways(linked, rows["node"].to_numpy(), others["node"].to_numpy(), False)
+
+    return reach
+
+
+def _between_groups(meetings: DataFrame, points: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Ways between the groups of each meeting that was held in parts.
+
+    Two groups need comparing only where one is not the meeting's largest, so a
+    meeting within one group costs nothing.
+    """
+    placed = meetings.join(groups, "node", "left").select("meeting", "node", F.coalesce("component", "node").alias("component"))
+    shares = placed.groupBy("meeting", "component").agg(F.count("*").alias("n"))
+    split = shares.groupBy("meeting").agg(F.sum("n").alias("members"), F.max(F.struct("n", "component")).alias("main")).filter(
+        (F.col("members") > LARGEST_MEETING) & (F.col("members") > F.col("main.n"))
+    )
+    sides = split.select(
+        "meeting", F.col("main.component").alias("main"),
+        F.ceil((F.col("members") - F.col("main.n")) / BLOCK_VECTORS).cast("int").alias("lows"),
+        F.ceil(F.col("members") / BLOCK_VECTORS).cast("int").alias("highs"),
+    )
+    rows = cut(placed.join(sides, "meeting")).join(points.select("node", "vector"), "node")
+
+    def block(n: str) -> Column:
+        return F.pmod(F.xxhash64("node"), n).cast("int")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    left = rows.filter("component <> main").select("meeting", block("lows").alias("low"), every("highs").alias("high"), "node", "vector")
+    right = rows.select("meeting", every("lows").alias("low"), block("highs").alias("high"), "node", "vector")
+    right = right.toDF(*right.columns)  # own column identities: both sides come from the same rows
+    keys = ["meeting", "low", "high"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_reach(threshold), FOUND)
+
+
+def _audit(points: DataFrame, groups: DataFrame, threshold: float) -> float:
+    """Share of all links of `AUDITED` vectors, compared with all others, that stay inside their group."""
+    placed = points.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "vector")
+    sample = placed.orderBy(F.xxhash64("node"), "node").limit(AUDITED).toPandas()
     if not len(sample):
         return 1.0
-    own, x = sample["node"].to_numpy(), unit(matrix(sample["vector"]))
+    own, group, x = sample["node"].to_numpy(), sample["component"].to_numpy(), unit(matrix(sample["vector"]))
 
     def links(batches):
         for rows in batches:
             if len(rows):
                 near = (x @ unit(matrix(rows["vector"])).T >= threshold) & (own[:, None] != rows["node"].to_numpy()[None])
-                yield pd.DataFrame({"node": own, "links": near.sum(axis=1)})
+                held = near & (group[:, None] == rows["component"].to_numpy()[None])
+                yield pd.DataFrame({"links": [near.sum()], "held": [held.sum()]})
 
-    true = points.select("node", "vector").mapInPandas(links, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
-    held = graph.filter(F.col("cosine") >= threshold).groupBy("node").agg(F.count("*").alias("held"))
-    room = F.least("links", F.lit(LIST))
-    found, all_ = true.join(held, "node", "left").agg(F.sum(F.least(F.coalesce("held", F.lit(0)), room)), F.sum(room)).first()
+    found, all_ = placed.mapInPandas(links, "links long, held long").agg(F.sum("held"), F.sum("links")).first()
     return found / all_ if all_ else 1.0
 
 
-def neighbour_graph(points: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """`node`, `near`, `cosine`: the nearest vectors that each one has met, at most `LIST` each."""
+def linked_groups(points: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """`node`, `component` of the vectors with links: those that links connect have one component."""
     n = points.count()
     if n < 2:
-        return points.selectExpr("node", "node AS near", "1D AS cosine").limit(0)
+        return points.selectExpr("node", "node AS component").limit(0)
     width = len(points.select("vector").first()[0])
     batches = n // 4096 + 1
-    graph = cut(_keep_nearest(_introduce(_first_meetings(points, width, n), points, LIST, batches), LIST))
+    first = cut(_first_meetings(points, width, n))
+    graph = cut(_keep_nearest(_introduce(first, points, LIST, batches, threshold), LIST))
     found = -1.0
     for _ in range(ROUNDS):
+        near = graph.filter("NOT way")
         meetings = (
-            graph.select(F.col("node").alias("meeting"), F.col("near").alias("node"))
-            .union(graph.select(F.col("near").alias("meeting"), "node"))
+            near.select(F.col("node").alias("meeting"), F.col("near").alias("node"))
+            .union(near.select(F.col("near").alias("meeting"), "node"))
             .union(points.select(F.col("node").alias("meeting"), "node"))
         ).distinct()
-        met = _introduce(meetings, points, LIST, batches)
-        graph = cut(_keep_nearest(graph.select("node", "near", "cosine").union(met), LIST))
-        before, found = found, _audit(points, graph, threshold)
+        met = _introduce(meetings, points, LIST, batches, threshold)
+        graph = cut(_keep_nearest(graph.union(met.select(*graph.columns)), LIST))
+        groups = cut(connected_components(graph.filter("way"), "node", "near"))
+        joined = cut(_between_groups(first, points, groups, threshold).select("node", "near"))
+        if not joined.isEmpty():
+            groups = cut(connected_components(groups.union(joined), "node", "component"))
+        before, found = found, _audit(points, groups, threshold)
         if found >= recall or found <= before:
             break
-    return graph
+    return groups
 
 
 def _compare(threshold: float):
@@ -165,8 +232,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD, recall: flo
     width = good.agg(F.max(F.size("vector"))).first()[0] or 0
     good = cut(good.select("vec_id", F.expr(f"concat(vector, array_repeat(0D, {width} - size(vector)))").alias("vector")))
     points = cut(distinct_vectors(good, 1).select("vector", "copies", F.col("vec_ids")[0].alias("least_id"), F.monotonically_increasing_id().alias("node")))
-    near = neighbour_graph(points, threshold, recall).filter(F.col("cosine") >= threshold - 1e-5)
-    groups = cut(connected_components(near, "node", "near"))
+    groups = linked_groups(points, threshold, recall)
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").join(points, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -36,5 +36,20 @@ def test_links_equal_brute_force(spark):
     assert all((got[900 + i].n_links, got[900 + i].kept) == (0, True) for i in range(5))
 
 
+def test_groups_whose_lists_are_full_are_joined(spark):
+    # Made-up groups of 12 and 400: each member has more than ten neighbours nearer than the other group.
+    rng = np.random.default_rng(5)
+    x = []
+    for size in (12, 400):
+        a, b = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+        for centre in (a, 0.97 * a + np.sqrt(1 - 0.97**2) * b):
+            x += [centre + rng.normal(size=64) * 1e-4 for _ in range(size)]
+    x += list(rng.normal(size=(500, 64)))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], SCHEMA)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(frame).collect()}
+    assert {got[i] for i in range(24)} == {(23, 0)}
+    assert {got[i] for i in range(24, 824)} == {(799, 24)}
+
+
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
