@@ -1,15 +1,19 @@
 """Near-duplicate vectors through a neighbour graph refined by NN-descent.
 
-Random hyperplanes give each vector its first neighbours. Then every vector
+Random hyperplanes give each vector its first neighbours, in as many tables as
+find a link at the threshold with the wanted probability. Then every vector
 introduces its neighbours, and those it is a neighbour of, to each other, and each
 keeps the nearest it has met. Lists have a fixed length, so one that is full of
 links may miss some. Vectors that meet are therefore also grouped by all their
 links, whether the lists have room for them or not, and each group is compared in
-full, block by block, which counts its links without writing them out.
+full, block by block, which counts its links without writing them out. New tables
+are drawn until the links of a sample show the wanted recall.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +28,6 @@ MEETING = 64
 LARGEST_MEETING = 256
 RECALL = 0.99
 AUDITED = 200
-ROUNDS = 8
 BLOCK_VECTORS = 2048
 #: Cosines in single precision may be off by this much.
 SLACK = 1e-5
@@ -96,10 +99,19 @@ def _introduce(meetings: DataFrame, points: DataFrame, size: int, batches: int,
     )
 
 
-def _first_meetings(points: DataFrame, width: int, n: int, tables: int = 8) -> DataFrame:
-    """Nodes on the same side of a few random hyperplanes meet, in each of several tables."""
+def hyperplane_tables(n: int, threshold: float, recall: float) -> tuple[int, int]:
+    """Number of tables, and of hyperplanes in each, that bring two of `n` vectors at the threshold together with probability `recall`."""
     bits = max(1, int(np.log2(max(2, n / MEETING))))
-    planes = np.random.default_rng(11).normal(size=(tables * bits, width)).astype(np.float32)
+    together = (1 - np.arccos(threshold) / np.pi) ** bits
+    tables = 1
+    while 1 - (1 - together) ** tables < recall:
+        tables += 1
+    return tables, bits
+
+
+def _first_meetings(points: DataFrame, width: int, tables: int, bits: int, seed: int) -> DataFrame:
+    """Nodes on the same side of a few random hyperplanes meet, in each of several tables."""
+    planes = np.random.default_rng(seed).normal(size=(tables * bits, width)).astype(np.float32)
 
     def side(vectors: pd.Series) -> pd.Series:
         code = ((unit(matrix(vectors)) @ planes.T) > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
@@ -153,9 +165,9 @@ def _between_groups(meetings: DataFrame, points: DataFrame, groups: DataFrame, t
 
 
 def _audit(points: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of all links of `AUDITED` vectors, compared with all others, that stay inside their group."""
-    placed = points.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "vector")
-    sample = placed.orderBy(F.xxhash64("node"), "node").limit(AUDITED).toPandas()
+    """Share of all links of `AUDITED` vectors known to have some, compared with all others, that stay inside their group."""
+    placed = points.join(groups, "node", "left").select("node", "component", "vector")
+    sample = placed.filter("component IS NOT NULL").orderBy(F.xxhash64("node"), "node").limit(AUDITED).toPandas()
     if not len(sample):
         return 1.0
     own, group, x = sample["node"].to_numpy(), sample["component"].to_numpy(), unit(matrix(sample["vector"]))
@@ -178,26 +190,25 @@ def linked_groups(points: DataFrame, threshold: float, recall: float) -> DataFra
         return points.selectExpr("node", "node AS component").limit(0)
     width = len(points.select("vector").first()[0])
     batches = n // 4096 + 1
-    first = cut(_first_meetings(points, width, n))
-    graph = cut(_keep_nearest(_introduce(first, points, LIST, batches, threshold), LIST))
-    found = -1.0
-    for _ in range(ROUNDS):
+    tables, bits = hyperplane_tables(n, threshold, recall)
+    for draw in count():
+        first = cut(_first_meetings(points, width, tables, bits, 11 + draw))
+        met = _introduce(first, points, LIST, batches, threshold)
+        graph = cut(_keep_nearest(graph.unionByName(met) if draw else met, LIST))
         near = graph.filter("NOT way")
         meetings = (
             near.select(F.col("node").alias("meeting"), F.col("near").alias("node"))
             .union(near.select(F.col("near").alias("meeting"), "node"))
             .union(points.select(F.col("node").alias("meeting"), "node"))
         ).distinct()
-        met = _introduce(meetings, points, LIST, batches, threshold)
-        graph = cut(_keep_nearest(graph.union(met.select(*graph.columns)), LIST))
-        groups = cut(connected_components(graph.filter("way"), "node", "near"))
+        graph = cut(_keep_nearest(graph.unionByName(_introduce(meetings, points, LIST, batches, threshold)), LIST))
+        ways = graph.filter("way").select("node", "near")
+        groups = cut(connected_components(ways.union(groups) if draw else ways, "node", "near"))
         joined = cut(_between_groups(first, points, groups, threshold).select("node", "near"))
         if not joined.isEmpty():
             groups = cut(connected_components(groups.union(joined), "node", "component"))
-        before, found = found, _audit(points, groups, threshold)
-        if found >= recall or found <= before:
-            break
-    return groups
+        if _audit(points, groups, threshold) >= recall:
+            return groups
 
 
 def _compare(threshold: float):

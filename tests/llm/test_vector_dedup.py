@@ -51,5 +51,15 @@ def test_groups_whose_lists_are_full_are_joined(spark):
     assert {got[i] for i in range(24, 824)} == {(799, 24)}
 
 
+def test_rare_pairs_at_the_threshold_are_found(spark):
+    # Made-up pairs at a cosine just above the threshold, among vectors without links.
+    rng = np.random.default_rng(7)
+    x = np.linalg.qr(rng.normal(size=(4000, 128, 2)))[0].transpose(2, 0, 1)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x[0])]
+    rows += [(5000 + i, (0.66 * x[0, i] + np.sqrt(1 - 0.66**2) * x[1, i]).tolist(), 1) for i in range(100)]
+    found = linked_vectors(spark.createDataFrame(rows, SCHEMA), threshold=0.65).filter("vec_id >= 5000 AND component_id = vec_id - 5000")
+    assert found.count() >= 97
+
+
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
