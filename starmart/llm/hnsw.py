@@ -4,7 +4,9 @@ Every shard of the vectors gets a hierarchy of graphs: the lowest holds all its
 vectors, each higher one a random part of the one below. Neighbours are flat
 arrays of positions. Vectors are inserted in batches and queries answered in
 batches, so each step of the walk is one array operation for all of them.
-Queries visit every shard and the shards' results are merged.
+Queries visit every shard and the shards' results are merged. The walk compares in
+single precision; what it finds is ranked in double precision, and where single
+precision cannot tell the nearest from the rest, the whole shard is.
 """
 
 from __future__ import annotations
@@ -15,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.graph import cut
-from starmart.llm.vectors import cosines, distinct_vectors, matrix, unit, usable
+from starmart.llm.vectors import cosines, directions, distinct_vectors, matrix, unit, usable
 
 NEIGHBOURS = 32
 BREADTH = 96
 SHARD_VECTORS = 4096
 QUERY_BLOCK = 8192
 BATCH = 512
+#: Differences of cosines that single precision may not show.
+UNSURE = 2e-6
 
 
 def walk(x: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, breadth: int) -> np.ndarray:
@@ -139,13 +143,27 @@ def _index(rows: pd.DataFrame) -> pd.DataFrame:
     levels = build(unit(x))
     return pd.DataFrame(
         {
-            "width": [x.shape[1]], "shard": rows["shard"].iloc[:1].to_numpy(), "nodes": [rows["node"].to_numpy()],
+            "width": [x.shape[1]], "shard": rows["shard"].iloc[:1].to_numpy(), "nodes": [rows["node"].to_numpy()], "least_ids": [rows["least_id"].to_numpy()],
             "vectors": [x.ravel()], "sizes": [np.array([len(m) for m in levels])],
             "neighbours": [np.concatenate([m.ravel() for m in levels]).astype(np.int32)],
         }
     )
 
 
+def _best_candidates(found: np.ndarray, x: np.ndarray, queries: np.ndarray, ids: np.ndarray, best: int) -> tuple[np.ndarray, np.ndarray]:
+    """Query and position of the `best` nearest of each query's candidates; equally near ones go by `ids`."""
+    score = np.where(found >= 0, np.einsum("qkd,qd->qk", x[found], queries), -np.inf)
+    ranked = -np.sort(-score, axis=1)
+    last = ranked[:, -1]
+    unsure = np.isfinite(last) & (last >= ranked[:, min(best, ranked.shape[1]) - 1] - UNSURE)
+    chosen = []
+    for i, doubt in enumerate(unsure):
+        at = np.arange(len(x)) if doubt else found[i][found[i] >= 0]
+        near = np.einsum("kd,d->k", x, queries[i]) if doubt else score[i][found[i] >= 0]
+        chosen.append(at[np.lexsort((ids[at], -near))[:best]])
+    return np.repeat(np.arange(len(found)), [len(c) for c in chosen]), np.concatenate(chosen)
+
+
 def _search(best: int):
     def search(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(index):
@@ -154,14 +172,15 @@ def _search(best: int):
         x = row["vectors"].reshape(-1, row["width"])
         ends = np.cumsum(row["sizes"]) * NEIGHBOURS
         levels = [m.reshape(-1, NEIGHBOURS) for m in np.split(row["neighbours"], ends[:-1])]
-        small, out = unit(x), []
+        exact, small, out = directions(x), unit(x), []
         for i in range(0, len(queries), BATCH):
             part = queries.iloc[i : i + BATCH]
             q = matrix(part["vector"])
-            found = walk(small, levels[0], unit(q), descend(small, levels[1:], unit(q)), BREADTH)[:, : best + 3]
-            at, k = np.nonzero(found >= 0)
+            found = walk(small, levels[0], unit(q), descend(small, levels[1:], unit(q)), BREADTH)
+            # One more than asked for, as a query may find itself.
+            at, near = _best_candidates(found, exact, directions(q), row["least_ids"], best + 1)
             out.append(
-                pd.DataFrame({"query_id": part["vec_id"].to_numpy()[at], "node": row["nodes"][found[at, k]], "score": cosines(q[at], x[found[at, k]])})
+                pd.DataFrame({"query_id": part["vec_id"].to_numpy()[at], "node": row["nodes"][near], "score": cosines(q[at], x[near])})
             )
         return pd.concat(out)
 
@@ -180,11 +199,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     points = cut(distinct_vectors(usable(vectors), k + 1).withColumn("node", F.monotonically_increasing_id()))
     shards = points.count() // SHARD_VECTORS + 1
     dealt = points.select(
-        F.size("vector").alias("width"), F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), "node", "vector"
+        F.size("vector").alias("width"), F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), "node", "vector",
+        F.col("vec_ids")[0].alias("least_id"),
     )
     index = cut(
         dealt.groupBy("width", "shard").applyInPandas(
-            _index, "width int, shard int, nodes array<long>, vectors array<double>, sizes array<int>, neighbours array<int>"
+            _index, "width int, shard int, nodes array<long>, least_ids array<long>, vectors array<double>, sizes array<int>, neighbours array<int>"
         )
     )
     asked = usable(queries).dropDuplicates(["vec_id", "vector"])

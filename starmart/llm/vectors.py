@@ -33,10 +33,15 @@ def matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-def unit(x: np.ndarray) -> np.ndarray:
-    """Rows scaled to length one, in single precision; very large and small components are scaled first."""
+def directions(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one; very large and small components are scaled first."""
     x = x / np.abs(x).max(axis=1, keepdims=True)
-    return (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def unit(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one, in single precision."""
+    return directions(x).astype(np.float32)
 
 
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:

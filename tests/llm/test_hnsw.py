@@ -31,3 +31,26 @@ def test_neighbours_and_ties(spark):
     assert hits >= 0.97 * 5 * 18
     assert [i for _, i, _ in sorted(got[150])] == [7, 100, 101, 102, 103]
     assert nearest(frame.limit(0), frame).count() == 0
+
+
+def found_by_query(vectors, spark, condition):
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest(frame, frame.filter(condition)).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    return got
+
+
+def test_vectors_closer_than_single_precision_tells(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=64) + rng.normal(size=(1500, 64)) * 0.001
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    for q, found in found_by_query(x, spark, "vec_id % 50 = 0").items():
+        assert found == set(np.argsort(-(u @ u[q]))[:6].tolist()) - {q}
+
+
+def test_scaled_copies_go_by_vec_id(spark):
+    rng = np.random.default_rng(2)
+    copies = rng.normal(size=16) * 2.0 ** rng.permutation(40)[:, None]
+    got = found_by_query([*rng.normal(size=(500, 16)), *copies], spark, "vec_id = 539")
+    assert got == {539: {500, 501, 502, 503, 504}}
