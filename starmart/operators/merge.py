@@ -182,9 +182,13 @@ def scd2_merge(
     row's own start replaces it in place. Other changes overwrite the current
     row. Keys absent from the snapshot stay open; new keys open at ``as_of``.
     Reapplying the same snapshot changes nothing. New versions get keys after
-    the largest existing one.
+    the largest existing one. A key whose current row starts after ``as_of``
+    keeps it as it is: older values can only be placed in a history rebuilt from
+    all observations (``type2_history``).
     """
     day = F.lit(as_of)
+    newer = dim.where(F.col("is_current") & (F.col("row_effective_date") > day)).select(business_key)
+    snapshot = snapshot.join(newer, business_key, "left_anti")
     value_cols = list(overwritten) + list(tracked)
     closed = dim.where(~F.col("is_current"))
     current = dim.where(F.col("is_current"))

@@ -121,6 +121,11 @@ def _clean_sql(c: str) -> str:
     return f"trim(replace({c}, char(13), ''))"
 
 
+def clean_text(c: str) -> Column:
+    """A text column without carriage returns and surrounding spaces, as the staged files are cleaned."""
+    return F.expr(_clean_sql(c))
+
+
 def _int_sql(t: str) -> str:
     return f"CASE WHEN {t} RLIKE '{INTEGER_TEXT}' THEN try_cast({t} AS INT) END"
 

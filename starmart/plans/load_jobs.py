@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from starmart.operators.calendars import build_date_dim as calendar_dim
 from starmart.operators.checks import require_empty
 from starmart.plans import audits, loads, reports
+from starmart.plans.daily_sketches import daily_sketches, distribution_rollup
 from starmart.plans.dimensions import (
     DRIVER_DIM,
     DRIVER_RAW,
     MALFUNCTION_RAW,
     TRAM_RAW,
+    accept_driver_lines,
     apply_driver_snapshot,
     load_drivers_history as driver_history,
     load_malfunctions as malfunction_catalogue,
@@ -29,14 +31,31 @@ from starmart.plans.dimensions import (
     load_trams as tram_fleet,
     load_trips as scheduled_trips,
 )
+from starmart.plans.driver_observations import add_observations, history_of, history_problems, observed_versions
 from starmart.plans.facts import FACT_COLUMNS, build_facts, fact_table, latest_records, quarantine_records
 from starmart.plans.facts import multi_incident_calls as calls_with_several_incidents
+from starmart.plans.knock_on import knock_on_delay as split_delay
 from starmart.plans.warehouse_load import PARTITIONS, as_quarantine, summary_by_year
+from starmart.plans.warehouse_load import catch_up
 from starmart.plans.warehouse_load import load_warehouse_full as full_load
 from starmart.plans.warehouse_load import load_warehouse_incremental as incremental_load
 from starmart.sources.files import read_delimited
-from starmart.sources.transit import SERVICE_END, SERVICE_START, SNAPSHOT_T1, SNAPSHOT_T2, TransitSources, read_transit_sources
-from starmart.sources.warehouse import Warehouse, fresh_folder
+from starmart.sources.transit import (
+    SERVICE_END,
+    SERVICE_START,
+    SNAPSHOT_T1,
+    SNAPSHOT_T2,
+    TransitSources,
+    read_driver_history,
+    read_transit_sources,
+)
+from starmart.sources.warehouse import Warehouse, fresh_folder, kept
+
+# The columns of a fact that the daily summaries read.
+SUMMARIZED = [
+    "id_trip", "id_date", "id_route", "delay_minutes", "planned_travel_time_minutes", "delay_caused_minutes",
+    "repair_duration_minutes", "id_malfunction", "is_on_site_repair",
+]
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -136,6 +155,24 @@ def replay_driver_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return loads.replay_driver_snapshots(read_transit_sources(spark, folder).driver_file)
 
 
+def late_driver_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored driver history with the older snapshots of the driver file merged in."""
+    wh, stored = _new_warehouse(spark), read_driver_history(spark, folder)
+    problems = store(wh, "history_problems", history_problems(stored))
+    accepted, rejected = accept_driver_lines(read_transit_sources(spark, folder).driver_file)
+    arrived = accepted.withColumnRenamed("snapshot_date", "observed_on")
+    seen = store(wh, "driver_observations", add_observations(observed_versions(stored, problems), arrived))
+    history = store(wh, "driver_dim", history_of(seen), rejected)
+    damaged = problems.select("driver_pesel").distinct().withColumn("damaged", F.lit(True))
+    known = stored.select("driver_pesel").distinct().join(damaged, "driver_pesel", "left").select(
+        "driver_pesel", F.when(F.col("damaged"), "damaged").otherwise("sound").alias("stored_history")
+    )
+    return history.drop("id_driver").join(known, "driver_pesel", "left").select(
+        "driver_pesel", "driver_name", "driver_surname", "experience_category", "row_effective_date", "row_expiration_date",
+        "is_current", F.coalesce("stored_history", F.lit("none")).alias("stored_history"),
+    )
+
+
 def resolve_driver_version(spark: SparkSession, folder: str) -> DataFrame:
     src = read_transit_sources(spark, folder)
     return loads.resolve_driver_version(src.stop_times, src.trips, driver_history(src.driver_file).rows)
@@ -239,6 +276,20 @@ def refresh_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
     return store(_new_warehouse(spark), "delay_summary", summary).drop("summary_year")
 
 
+def delay_distribution_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct trips and delay quantiles at every calendar level, from sketches stored beside the delay summary."""
+    wh = _new_warehouse(spark)
+    facts = kept(_facts(read_transit_sources(spark, folder)).core.select(*SUMMARIZED), "summarized-facts")
+    tables = {"delay_summary": summary_by_year(facts), "daily_distribution": daily_sketches(facts)}
+    wh.commit(*[wh.stage(rows, name, PARTITIONS.get(name, ())) for name, rows in tables.items()])
+    return distribution_rollup(wh.read_table("daily_distribution"))
+
+
+def knock_on_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each call's delay split into inherited, own and other delay."""
+    return split_delay(_facts(read_transit_sources(spark, folder)).facts)
+
+
 def reports_from_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly and yearly delay reports, answered from the stored summary."""
     return reports.reports_from_summary(refresh_delay_summary(spark, folder), SERVICE_START, SERVICE_END)
@@ -264,6 +315,14 @@ def load_warehouse_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return incremental_load(spark, src, root)
 
 
+def catch_up_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """One incremental load for each month since the full load, and what each appended."""
+    root = fresh_folder(spark, "warehouse")
+    src = read_transit_sources(spark, folder)
+    full_load(spark, src, root)
+    return catch_up(spark, src, root)
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every source row that the full and the incremental load rejected, as the loads stored them."""
     root = fresh_folder(spark, "warehouse")

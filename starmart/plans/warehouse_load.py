@@ -30,6 +30,20 @@ from pyspark.sql import types as T
 
 from starmart.operators.calendars import build_date_dim, build_time_dim, key_year
 from starmart.operators.checks import ColumnRule, column_violations, duplicate_keys, orphan_keys, require_empty
+from starmart.plans.change_loads import (
+    CATCH_UP,
+    CATCH_UP_ROW,
+    LoadedDimensions,
+    changed_runs,
+    facts_of_runs,
+    facts_to_append,
+    last_mark,
+    months_to_load,
+    next_month,
+    rejected_runs,
+    spark_row,
+    stage_mark,
+)
 from starmart.plans.dimensions import (
     DRIVER_DIM,
     MALFUNCTION_DIM,
@@ -46,7 +60,7 @@ from starmart.plans.dimensions import (
     load_trips,
 )
 from starmart.plans.facts import CALL, FACT_SCHEMA, build_facts, fact_table
-from starmart.plans.loads import append_new_facts, delay_summary, keyed_facts
+from starmart.plans.loads import delay_summary, keyed_facts
 from starmart.sources.transit import SERVICE_END, SERVICE_START, SNAPSHOT_T1, SNAPSHOT_T2, TransitSources
 from starmart.sources.warehouse import Staged, Warehouse
 
@@ -218,6 +232,7 @@ def _write_checked(
     tables: dict[str, DataFrame],
     facts: DataFrame,
     rejected: dict[str, DataFrame],
+    reached: _dt.datetime | None,
     existing: DataFrame | None = None,
 ) -> Staged:
     """Stage every table, check the staged rows, then commit them together.
@@ -227,7 +242,8 @@ def _write_checked(
     Facts, the summary of the years they touch and the rejected rows become
     visible in the same commit, so a load stopped at any point and started
     again ends with the tables of an uninterrupted one. ``load`` names the
-    part of the quarantine that a rerun replaces.
+    part of the quarantine that a rerun replaces; ``reached`` is how far it
+    has read the feed.
     """
     staged = {name: wh.stage(tables[name], name) for name in TABLE_ORDER[:-1]}
     staged_fact = wh.stage(
@@ -242,7 +258,7 @@ def _write_checked(
     new_facts = wh.read_staged(staged_fact)
     check_star(written, new_facts.drop("fact_year"))
     summaries = _stage_summaries(wh, new_facts if existing is None else existing.unionByName(new_facts), new_facts)
-    wh.commit(*staged.values(), staged_fact, *summaries, staged_quarantine)
+    wh.commit(*staged.values(), staged_fact, *summaries, staged_quarantine, stage_mark(wh, load, reached))
     return staged_quarantine
 
 
@@ -320,10 +336,27 @@ def load_warehouse_full(
         trams.rows, malfunctions.rows, drivers.rows, start, end, store=True,
     )
     rejected = _rejected(trams, malfunctions, drivers, routes, stops, trips, built.rejected_calls)
-    staged_quarantine = _write_checked(spark, wh, "full", tables, keyed_facts(built.facts), rejected)
+    reached = _dt.datetime.combine(recorded_before, _dt.time()) if recorded_before else _last_arrival(seen)
+    staged_quarantine = _write_checked(spark, wh, "full", tables, keyed_facts(built.facts), rejected, reached)
     return _counts(spark, wh, staged_quarantine)
 
 
+def _last_arrival(src: TransitSources) -> _dt.datetime | None:
+    return src.stop_times.agg(F.max("recorded_at")).first()[0]
+
+
+def _merged_dimensions(wh: Warehouse, seen: TransitSources, snapshot: _dt.date):
+    """The stored dimensions with snapshot ``snapshot`` and the schedule applied."""
+    return (
+        load_trams(seen.tram_file, wh.read_table("tram_dim")),
+        load_malfunctions(seen.malfunction_file, wh.read_table("malfunction_dim")),
+        apply_driver_snapshot(wh.read_table("driver_dim"), seen.driver_file, snapshot),
+        load_routes(seen.routes, wh.read_table("route_dim")),
+        load_stops(seen.stops, wh.read_table("stop_dim")),
+        load_trips(seen.trips, wh.read_table("trip_dim")),
+    )
+
+
 def load_warehouse_incremental(
     spark: SparkSession,
     src: TransitSources,
@@ -332,25 +365,82 @@ def load_warehouse_incremental(
     start: _dt.date = SERVICE_START,
     end: _dt.date = SERVICE_END,
 ) -> DataFrame:
-    """Apply snapshot ``snapshot`` and every record so far to the warehouse at ``root``."""
+    """Apply snapshot ``snapshot`` and every record so far to the warehouse at ``root``.
+
+    Only trip runs with records that no load has read, or with calls that an
+    earlier load rejected, are derived.
+    """
     wh = Warehouse(spark, root)
     seen = src.as_of_snapshot(snapshot, None)
-    trams = load_trams(seen.tram_file, wh.read_table("tram_dim"))
-    malfunctions = load_malfunctions(seen.malfunction_file, wh.read_table("malfunction_dim"))
-    drivers = apply_driver_snapshot(wh.read_table("driver_dim"), seen.driver_file, snapshot)
-    routes = load_routes(seen.routes, wh.read_table("route_dim"))
-    stops = load_stops(seen.stops, wh.read_table("stop_dim"))
-    trips = load_trips(seen.trips, wh.read_table("trip_dim"))
-    tables = _dimension_tables(spark, seen, trams, malfunctions, drivers, routes, stops, trips, start, end)
-    built = build_facts(
-        seen.stop_times, trips.accepted, routes.accepted, stops.accepted, seen.incidents,
-        trams.rows, malfunctions.rows, drivers.rows, start, end, store=True,
+    loaded = _merged_dimensions(wh, seen, snapshot)
+    trams, malfunctions, drivers, routes, stops, trips = loaded
+    tables = _dimension_tables(spark, seen, *loaded, start, end)
+    reached = _last_arrival(seen)
+    changed = changed_runs(seen.stop_times, last_mark(wh), rejected_runs(wh))
+    built = facts_of_runs(
+        seen, changed, trips.accepted, routes.accepted, stops.accepted, trams.rows, malfunctions.rows, drivers.rows, start, end
     )
     existing = wh.read_table("trip_operations_fact", FACT_ON_DISK)
-    appended = append_new_facts(existing, built.facts)
-    rejected = _rejected(trams, malfunctions, drivers, routes, stops, trips, built.rejected_calls)
+    appended = facts_to_append(existing, built.facts, changed)
+    rejected = _rejected(*loaded, built.rejected_calls)
     # Appended keys are new by construction (anti-join), so only the batch is checked.
     staged_quarantine = _write_checked(
-        spark, wh, f"incremental {snapshot.isoformat()}", tables, appended, rejected, existing
+        spark, wh, f"incremental {snapshot.isoformat()}", tables, appended, rejected, reached, existing
     )
     return _counts(spark, wh, staged_quarantine)
+
+
+def catch_up(
+    spark: SparkSession, src: TransitSources, root: str, snapshot: _dt.date = SNAPSHOT_T2,
+    start: _dt.date = SERVICE_START, end: _dt.date = SERVICE_END,
+) -> DataFrame:
+    """Apply snapshot ``snapshot``, then load the records since the last mark month by month of their arrival.
+
+    Each load sees what had arrived by the end of its month, derives the trip
+    runs that its new records touch and appends the calls not stored yet. Facts,
+    summaries, rejected calls and the mark become visible in one commit, so a
+    stopped series goes on where it ended and a repeated one changes nothing.
+    Returns one row per load so far.
+    """
+    wh = Warehouse(spark, root)
+    seen = src.as_of_snapshot(snapshot, None)
+    loaded = _merged_dimensions(wh, seen, snapshot)
+    tables = _dimension_tables(spark, seen, *loaded, start, end)
+    rejected = _rejected(*loaded, spark.createDataFrame([], "trip_id bigint, reason string"))
+    bad = _union([as_quarantine(n, d, "incremental") for n, d in rejected.items() if n != "trip_operations_fact"])
+    wh.commit(
+        *[wh.stage(rows, name) for name, rows in tables.items()],
+        wh.stage(bad, "quarantine", part=f"dimensions {snapshot.isoformat()}"),
+    )
+    *_, routes, stops, trips = loaded
+    dims = LoadedDimensions.stored(wh, trips, routes, stops)
+    mark = last_mark(wh)
+    for month in months_to_load(src.stop_times, mark.date() if mark else start):
+        _load_month(wh, src.recorded_before(next_month(month)), dims, month, start, end)
+    return wh.read_table(CATCH_UP) if wh.exists(CATCH_UP) else spark.createDataFrame([], CATCH_UP_ROW)
+
+
+def _load_month(
+    wh: Warehouse, known: TransitSources, dims: LoadedDimensions, month: _dt.date, start: _dt.date, end: _dt.date
+) -> None:
+    spark, until = wh.spark, next_month(month)
+    changed = changed_runs(known.stop_times, month)
+    built = facts_of_runs(
+        known, changed, dims.trips, dims.routes, dims.stops, dims.trams, dims.malfunctions, dims.drivers, start, end
+    )
+    existing = wh.read_table("trip_operations_fact", FACT_ON_DISK)
+    name = f"month {month.isoformat()}"
+    staged = wh.stage(
+        fact_table(facts_to_append(existing, built.facts, changed)), "trip_operations_fact", PARTITIONS["trip_operations_fact"],
+        append=True,
+    )
+    new = wh.read_staged(staged)
+    n, delay = new.agg(F.count("*"), F.sum("delay_minutes")).first()
+    row = (month, changed.n_records, changed.n_runs, n, float(delay or 0), existing.count() + n)
+    wh.commit(
+        staged,
+        *_stage_summaries(wh, existing.unionByName(new), new),
+        wh.stage(as_quarantine("trip_operations_fact", built.rejected_calls, "incremental"), "quarantine", part=name),
+        wh.stage(spark_row(spark, row, CATCH_UP_ROW), CATCH_UP, part=name),
+        stage_mark(wh, name, _dt.datetime.combine(until, _dt.time())),
+    )

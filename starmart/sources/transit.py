@@ -52,6 +52,8 @@ SCHEMAS: dict[str, str] = {
     "daily_weather": "full_date date, district string, weather_condition string, temperature_c double, "
     "precipitation_mm double",
     "public_holidays": "full_date date, holiday_name string",
+    "driver_history": "version_id bigint, driver_pesel string, driver_name string, driver_surname string, "
+    "experience_category string, row_effective_date date, row_expiration_date date, is_current boolean",
 }
 
 
@@ -123,3 +125,8 @@ def read_transit_sources(spark: SparkSession, folder: str) -> TransitSources:
         weather=rd("daily_weather"),
         holidays=rd("public_holidays"),
     )
+
+
+def read_driver_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver versions that an earlier system stored."""
+    return spark.read.schema(SCHEMAS["driver_history"]).parquet(f"{folder.rstrip('/')}/driver_history.parquet")
