@@ -15,8 +15,9 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from starmart.sources.warehouse import kept
 
 ALIGNED = "block long, docs binary, n_words array<int>, words binary, n_links array<int>, links binary, pairs array<long>, counts array<long>"
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+BLOCK_BYTES = 4 << 20
+WORDS_AT_ONCE = 10_000
 _MARK = "▁"
 
 
@@ -42,19 +45,21 @@ class Vocabularies:
 
     a: Tokenizer
     b: SentencePieceProcessor
-    a_bytes: list[bytes]
-    b_bytes: list[bytes]
+    a_bytes: pa.LargeBinaryArray
+    b_bytes: pa.LargeBinaryArray
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of words that begin with a space; the second vocabulary puts that space there itself."""
-        space = self.b.piece_to_id(_MARK)
-        a: list[list[int]] = []
-        b: list[list[int]] = []
-        for i in range(0, len(words), 10_000):
-            some = words[i : i + 10_000]
-            a.extend(e.ids for e in self.a.encode_batch(some, add_special_tokens=False))
-            b.extend(ids or [space] for ids in self.b.encode([w[1:] for w in some], num_threads=1))
-        return a, b
+    def encode(self, words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of all words in a row and their number by word, for each vocabulary.
+
+        Words begin with a space; the second vocabulary puts that space there itself.
+        """
+        texts = [w.decode() for w in words]
+        space = [self.b.piece_to_id(_MARK)]
+        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        b = [ids or space for ids in self.b.encode([t[1:] for t in texts], num_threads=1)]
+        return [
+            (np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))) for ids in (a, b)
+        ]
 
 
 @lru_cache(maxsize=2)
@@ -71,7 +76,21 @@ def vocabularies(a_definition: str, b_model: bytes) -> Vocabularies:
     b_bytes = [
         bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace(_MARK, " ").encode() for i, p in enumerate(pieces)
     ]
-    return Vocabularies(a, b, piece_bytes(a), b_bytes)
+    return Vocabularies(a, b, pa.array(piece_bytes(a), pa.large_binary()), pa.array(b_bytes, pa.large_binary()))
+
+
+def _given_back(words: pa.LargeBinaryArray, token: np.ndarray, count: np.ndarray, pieces: pa.LargeBinaryArray) -> np.ndarray:
+    """Which words are, byte for byte, the pieces of their tokens in a row."""
+    size = pc.binary_length(pieces).to_numpy()[token]
+    token_end = np.concatenate([[0], np.cumsum(count)])
+    fits = group_sums(size, token_end) == pc.binary_length(words).to_numpy()
+    own, made = (
+        np.frombuffer(x.buffers()[2] or b"", np.uint8)[: pc.sum(pc.binary_length(x)).as_py() or 0]
+        for x in (words.take(pa.array(np.flatnonzero(fits))), pieces.take(pa.array(token[np.repeat(fits, count)])))
+    )
+    word_end = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy()[fits])])
+    fits[fits] = group_sums(own != made, word_end) == 0
+    return fits
 
 
 @dataclass
@@ -88,20 +107,14 @@ class Alignment:
     link_b: np.ndarray
 
 
-def align(words: list[bytes], vocab: Vocabularies) -> Alignment:
+def align(words: pa.LargeBinaryArray, vocab: Vocabularies) -> Alignment:
     """Align the tokens of each word. A word that one vocabulary does not give back byte for byte has no tokens."""
-    ids = vocab.encode([w.decode() for w in words])
+    encoded = vocab.encode(words.to_pylist())
     tables = (vocab.a_bytes, vocab.b_bytes)
-    valid = np.array([
-        all(b"".join(map(t.__getitem__, i)) == w for t, i in zip(tables, pair, strict=True))
-        for w, pair in zip(words, zip(*ids, strict=True), strict=True)
-    ], dtype=bool)
-    token, size, count = [], [], []
-    for side, table in zip(ids, tables, strict=True):
-        good = [x if ok else [] for x, ok in zip(side, valid, strict=True)]
-        token.append(np.array([i for x in good for i in x], dtype=np.int64))
-        size.append(np.array([len(table[i]) for x in good for i in x], dtype=np.int64))
-        count.append(np.array([len(x) for x in good], dtype=np.int64))
+    valid = np.logical_and(*(_given_back(words, *side, table) for side, table in zip(encoded, tables, strict=True)))
+    token = [ids[np.repeat(valid, n)] for ids, n in encoded]
+    count = [np.where(valid, n, 0) for _, n in encoded]
+    size = [pc.binary_length(table).to_numpy()[ids] for ids, table in zip(token, tables, strict=True)]
     end = [np.cumsum(s) for s in size]
     start = [e - s for e, s in zip(end, size, strict=True)]
 
@@ -134,10 +147,19 @@ def align(words: list[bytes], vocab: Vocabularies) -> Alignment:
     )
 
 
+def align_all(words: pa.LargeBinaryArray, vocab: Vocabularies) -> Alignment:
+    """`align` some thousand words at a time, which bounds its memory."""
+    parts = [align(words.slice(i, WORDS_AT_ONCE), vocab) for i in range(0, max(len(words), 1), WORDS_AT_ONCE)]
+    arrays = {f.name: np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Alignment)[1:]}
+    return Alignment([g for p in parts for g in p.groups], **arrays)
+
+
 def _aligned_blocks(a_definition: str, b_model: bytes):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task for each core, so the tokenizer needs no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         vocab = vocabularies(a_definition, b_model)
-        for block, docs in zip(numbers(), gathered(batches), strict=False):
+        for block, docs in zip(numbers(), gathered(batches, BLOCK_BYTES), strict=False):
             text = pc.fill_null(docs["text"], "")
             spaced = pc.binary_join_element_wise(pa.scalar(" "), text, "")
             (texts,) = ta.text_slices(spaced, limit=1 << 62)
@@ -147,7 +169,7 @@ def _aligned_blocks(a_definition: str, b_model: bytes):
             words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins), [None, offsets, pa.py_buffer(texts.data)])
             coded = words.dictionary_encode()
             place = coded.indices.to_numpy()
-            found = align(coded.dictionary.to_pylist(), vocab)
+            found = align_all(coded.dictionary, vocab)
             bounds = np.searchsorted(begins, texts.bounds)
 
             whole = (group_sums(~found.valid[place], bounds) == 0) & (np.diff(texts.bounds) > 1)

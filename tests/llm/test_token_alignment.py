@@ -24,7 +24,7 @@ def expected(texts, definition, model):
         whole = (" " + (text or "")).encode()
         a_ids = vocab.a.encode(whole.decode(), add_special_tokens=False).ids
         b_ids = b.encode(text or "")
-        cut_a, cut_b = [a_bytes[i] for i in a_ids], [vocab.b_bytes[i] for i in b_ids]
+        cut_a, cut_b = [a_bytes[i] for i in a_ids], [vocab.b_bytes[i].as_py() for i in b_ids]
         if not text or b"".join(cut_a) != whole or b"".join(cut_b) != whole:
             rows.append((0, 0, 0, [], ""))
             continue
