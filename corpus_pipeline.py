@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.llm.graph import drop_leftovers
 from starmart.llm.length_buckets import pack
 from starmart.llm.ngram_join import one_of_each_group
 from starmart.llm.paragraph_dedup import documents_without_repeats
@@ -32,8 +33,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def make_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of all documents with their length bucket and batch."""
-    return pack(docs)
+    """Sequences of all documents with their text, length bucket and batch."""
+    return pack(docs, with_text=True)
 
 
 STAGES = [
@@ -45,10 +46,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+    """Apply all stages to the documents of a folder.
+
+    Returns one row per training sequence with its text. Rows with a null or
+    empty text are documents like others: the quality model scores them, equal
+    ones count as copies, and one that stays is a sequence without words.
+    Repeated rows are copies too. An empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         folder = fresh_folder(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
+        drop_leftovers(spark)
     return docs

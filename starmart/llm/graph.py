@@ -9,8 +9,10 @@ neighbours in one place: minima are combined before the shuffle and joined back.
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.sources.warehouse import shared_dir
@@ -28,6 +30,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def drop_leftovers(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files and checkpoints that no result refers to any more.
+
+    Spark does so when the objects that stand for them are collected, which may
+    otherwise come long after the disks of the executors are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     """Link the larger (or else the smaller) neighbours of each node to its smallest neighbour."""
     both = edges.select("u", "v")

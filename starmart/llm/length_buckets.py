@@ -61,24 +61,49 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(ta.words(texts).bounds))], names=["doc_id", "n_words"])
 
 
+def _sequence_texts(longest: int):
+    """The sequences of each text, with the text between their first and last word."""
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in ta.text_slices(batch.column("text")):
+                w = ta.words(texts)
+                n = np.maximum(1, -(-np.diff(w.bounds) // longest))
+                doc = np.repeat(np.arange(len(texts)), n)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
+                first = w.bounds[doc] + piece * longest
+                size = np.minimum(longest, w.bounds[doc + 1] - first)
+                data = texts.data.tobytes()
+                text = [data[w.start[i] : w.end[i + k - 1]].decode() if k else "" for i, k in zip(first.tolist(), size.tolist(), strict=True)]
+                ids = batch.column("doc_id").slice(texts.first, len(texts)).take(pa.array(doc))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(piece.astype(np.int32)), pa.array(piece * longest), pa.array(size.astype(np.int32)), pa.array(text, pa.string())],
+                    names=["doc_id", "piece", "first_word", "n_words", "text"],
+                )
+
+    return sequences
+
+
 def pack(
-    docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS, budget: int = BUDGET
+    docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS, budget: int = BUDGET, with_text: bool = False
 ) -> DataFrame:
     """One row per sequence: which words of which document, its bucket and its batch.
 
     Returns `doc_id`, `piece` (from 0), `first_word`, `n_words`, `padded` (the
-    bucket's length), `batch` (from 0 in each bucket). A batch holds as many
+    bucket's length), `batch` (from 0 in each bucket) and, if wanted, the `text` of
+    the sequence. A batch holds as many
     sequences as fit into `budget` padded words; only the last of a bucket may
     hold fewer. A text without words, null included, is one sequence of length 0.
     Repeated rows are packed as often as they occur. `budget` is at least `longest`.
     """
     if budget < longest:
         raise ValueError("the budget must hold the longest sequence")
-    lengths = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _count_words, "doc_id long, n_words long"
-    )
+    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    lengths = slim.mapInArrow(_count_words, "doc_id long, n_words long")
     pieces = cut(
-        lengths.select(
+        slim.mapInArrow(_sequence_texts(longest), "doc_id long, piece int, first_word long, n_words int, text string")
+        if with_text
+        else lengths.select(
             "doc_id", "n_words",
             F.explode(F.expr(f"sequence(0, greatest(0, cast((n_words - 1) div {longest} AS int)))")).alias("piece"),
         ).select(
@@ -111,7 +136,7 @@ def pack(
         dealt.withColumn("rank", rank)
         .join(starts, ["padded", "shard"])
         .withColumn("batch", F.floor((F.col("before") + F.col("rank") - 1) / F.floor(F.lit(budget) / room)))
-        .select("doc_id", "piece", "first_word", "n_words", "padded", "batch")
+        .select("doc_id", "piece", "first_word", "n_words", "padded", "batch", *(["text"] if with_text else []))
     )
 
 

@@ -112,14 +112,16 @@ def _longer(relation: pa.Table, frequent: pa.Table) -> pa.Table:
 def _frequent(relation: DataFrame, columns: list[str], key: list[str], min_count: int) -> DataFrame:
     """Groups of all blocks that occur often enough, with their total `a` and one `id` for equal groups."""
     of = [F.col(f"of.{c}").alias(c[:-1]) for c in columns]
+    place = F.shiftleft("block", SLOT_BITS) + F.col("slot")
     asked = relation.select(
         *[c for c in key if c in relation.columns], "block", F.posexplode(F.arrays_zip("counts", *columns)).alias("slot", "of")
-    ).select("*", F.col("of.counts").alias("n"), *of).drop("of")
+    ).select("*", F.col("of.counts").alias("n"), *of).select(*key, place.alias("place"), "n")
     # A block lists each group once, so equal groups fill at most one row for each block.
     same = Window.partitionBy(*key)
-    place = F.shiftleft("block", SLOT_BITS) + F.col("slot")
-    found = asked.select("block", "slot", *key, F.sum("n").over(same).alias("a"), place.alias("place")).where(F.col("a") >= min_count)
-    return kept(found.withColumn("id", F.min("place").over(same)), "frequent-groups")
+    found = asked.select(*key, "place", F.sum("n").over(same).alias("a"), F.min("place").over(same).alias("id")).where(F.col("a") >= min_count)
+    # What a group consists of is kept once, where its id comes from.
+    once = [F.when(F.col("place") == F.col("id"), F.col(c)).alias(c) for c in key]
+    return kept(found.select("place", "id", "a", *once), "frequent-groups")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int, block_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -140,7 +142,9 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, block_bytes:
     ]
     for _ in range(1, longest):
         blocks = relation.select("block", "size", "steps", "slots", F.size("counts").alias("n_groups"))
-        answers = found.select("block", "slot", "id")
+        answers = found.select(
+            F.shiftright("place", SLOT_BITS).alias("block"), F.col("place").bitwiseAND((1 << SLOT_BITS) - 1).alias("slot"), "id"
+        )
         relation = kept(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_longer, PAIRS), "occurrences")
         found = _frequent(relation, ["lefts", "rights"], ["left", "right"], min_count)
         shorter = phrases[-1]

@@ -9,6 +9,7 @@ batch size; one text longer than a slice makes a slice of its own.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,6 +19,8 @@ import pyarrow as pa
 
 SLICE_BYTES = (1 << 20) - 1
 SHINGLE_WORDS = 5
+#: Ranges of this many bytes are hashed by a cryptographic digest.
+DIGEST_BYTES = 1024
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
@@ -110,7 +113,13 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bo
     up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE)[data] * up[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    out = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    # Polynomials modulo 2**64 have ranges of 1024 bytes and more that are known to collide, whatever the base.
+    for i in np.flatnonzero(end - start >= DIGEST_BYTES).tolist():
+        part = data[start[i] : end[i]]
+        digest = hashlib.blake2b((_LOWER[part] if lower else part).tobytes(), digest_size=8).digest()
+        out[i] = int.from_bytes(digest, "little")
+    return out
 
 
 def shingles(word_hash: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:

@@ -47,5 +47,15 @@ def test_every_word_is_packed_once_within_the_budget(spark):
         assert set(sizes_of[:-1]) <= {25 // padded} and sizes_of[-1] <= 25 // padded
 
 
+def test_sequences_carry_their_text(spark):
+    texts = [" one  two\nthree four five ", "", None, "one"]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], SCHEMA)
+    got = {(r.doc_id, r.piece): (r.first_word, r.n_words, r.text) for r in pack(docs, longest=2, buckets=2, budget=4, with_text=True).collect()}
+    assert got == {
+        (0, 0): (0, 2, "one  two"), (0, 1): (2, 2, "three four"), (0, 2): (4, 1, "five"),
+        (1, 0): (0, 0, ""), (2, 0): (0, 0, ""), (3, 0): (0, 1, "one"),
+    }
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], SCHEMA)).count() == 0
