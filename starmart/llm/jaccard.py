@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,26 +68,27 @@ def intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 
 
 def _block_links(threshold: float):
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node").sort_values("node")
-        i, j = rows["low"].iloc[0], rows["high"].iloc[0]
-        sides = [rows[rows["block"] == k] for k in (i, j)]
-        if not len(sides[0]) or not len(sides[1]):
-            return pd.DataFrame({"node": [], "n_links": [], "linked": []})
-        sets = [[np.frombuffer(x, dtype=np.uint64) for x in s["shingles"]] for s in sides]
-        sizes = [np.array([len(x) for x in s], dtype=np.float64) for s in sets]
-        shared = intersections(*sets).astype(np.float64)
-        near = shared >= threshold * (sizes[0][:, None] + sizes[1][None, :] - shared) - 1e-9
-        if i == j:
-            np.fill_diagonal(near, False)
-        sides = sides[:1] if i == j else sides
-        roots = local_roots(near, sides[0]["node"].to_numpy(), sides[-1]["node"].to_numpy(), i == j)
-        out = []
-        for own, other, hits in zip(sides, sides[::-1], (near, near.T), strict=False):
-            count = hits @ other["copies"].to_numpy()
-            out.append(pd.DataFrame({"node": own["node"], "n_links": count})[hits.any(axis=1)])
-        done = pd.concat(out, ignore_index=True)
-        return done.assign(linked=done["node"].map(roots).astype("int64"))
+    def links(rows: pa.Table) -> pa.Table:
+        node, once = np.unique(rows["node"].to_numpy(), return_index=True)
+        block, copies = (rows[c].to_numpy()[once] for c in ("block", "copies"))
+        packed = rows["shingles"].to_pylist()
+        i, j = rows["low"][0].as_py(), rows["high"][0].as_py()
+        sides = [np.flatnonzero(block == k) for k in (i, j)]
+        nodes, counts, linked = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        if len(sides[0]) and len(sides[1]):
+            sets = [[np.frombuffer(packed[once[k]], dtype=np.uint64) for k in side] for side in sides]
+            sizes = [np.array([len(x) for x in s], dtype=np.float64) for s in sets]
+            shared = intersections(*sets).astype(np.float64)
+            near = shared >= threshold * (sizes[0][:, None] + sizes[1][None, :] - shared) - 1e-9
+            if i == j:
+                np.fill_diagonal(near, False)
+            roots = local_roots(near, node[sides[0]], node[sides[1]], i == j)
+            for own, other, hits in list(zip(sides, sides[::-1], (near, near.T), strict=True))[: 1 if i == j else 2]:
+                has = hits.any(axis=1)
+                nodes.append(node[own][has])
+                counts.append((hits @ copies[other])[has])
+                linked.extend(int(roots[n]) for n in nodes[-1])
+        return pa.table({"node": np.concatenate(nodes), "n_links": np.concatenate(counts), "linked": pa.array(linked, pa.int64())})
 
     return links
 
@@ -105,7 +106,7 @@ def exact_links(sets: DataFrame, threshold: float) -> DataFrame:
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
     )
     found = cut(
-        dealt.groupBy("family", "low", "high").applyInPandas(
+        dealt.groupBy("family", "low", "high").applyInArrow(
             _block_links(threshold), "node long, n_links long, linked long"
         )
     )
