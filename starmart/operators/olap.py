@@ -65,15 +65,13 @@ def bottom_count(cells: DataFrame, n: int, measure: str, path: Sequence[str]) ->
     return ranked_first(cells, n, [F.col(measure).asc_nulls_first(), *[F.col(p).asc() for p in path]])
 
 
-def share_of_total(cells: DataFrame, measure: str, total: DataFrame, total_col: str) -> DataFrame:
-    """Add ``share`` = measure / the one-row total (NULL for 0 or NULL).
+def with_total(cells: DataFrame, measure: str, total_col: str = "_total") -> DataFrame:
+    """Add the measure's sum over all cells, for shares.
 
-    The total is a separate one-row aggregate taken before any filter, joined
-    as a broadcast, so the share never needs a window over the whole level.
+    The cells are the members of one level, already aggregated, so the facts
+    behind them are derived once and the window sees no more rows than the level has.
     """
-    return cells.crossJoin(F.broadcast(total)).withColumn(
-        "share", F.try_divide(F.col(measure).cast("double"), F.col(total_col).cast("double"))
-    )
+    return cells.withColumn(total_col, F.sum(measure).over(Window.partitionBy(F.lit(1))))
 
 
 def kpi_status(value: Column, previous: Column, reduction: float) -> tuple[Column, Column]:

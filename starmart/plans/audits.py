@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.gtfs import schedule_hour
-from starmart.operators.checks import ColumnRule, column_violations, duplicate_keys, orphan_keys
+from starmart.operators.checks import ColumnRule, KeyUse, column_violations, dangling_references, duplicate_keys
 from starmart.plans.dimensions import accept_tram_lines, load_drivers_history, load_malfunctions, load_trams
 from starmart.plans.facts import CALL, FACT_COLUMNS, FACT_KEY
 from starmart.sources.transit import SNAPSHOT_T1, SNAPSHOT_T2, TransitSources
@@ -106,19 +106,22 @@ def orphan_source_keys(src: TransitSources) -> DataFrame:
     trams = load_trams(src.tram_file).rows
     malfunctions = load_malfunctions(src.malfunction_file).rows
     drivers = load_drivers_history(src.driver_file).rows
-    checks = [
-        orphan_keys(src.trips, ["route_id"], src.routes, ["route_id"], "gtfs_trips.route_id"),
-        orphan_keys(src.stop_times, ["trip_id"], src.trips, ["trip_id"], "gtfs_stop_times.trip_id"),
-        orphan_keys(src.stop_times, ["stop_id"], src.stops, ["stop_id"], "gtfs_stop_times.stop_id"),
-        orphan_keys(src.incidents, CALL, src.stop_times, CALL, "incident_log.call"),
-        orphan_keys(src.incidents, ["malfunction_id"], malfunctions, ["id_malfunction"], "incident_log.malfunction_id"),
-        orphan_keys(
-            src.trips, ["tram_id"], trams.select(F.col("id_tram").cast("bigint").alias("id_tram")), ["id_tram"],
-            "gtfs_trips.tram_id",
+    return dangling_references([
+        KeyUse(
+            src.trips,
+            {"gtfs_trips.route_id": ["route_id"], "gtfs_trips.tram_id": ["tram_id"], "gtfs_trips.driver_pesel": ["driver_pesel"]},
+            {"gtfs_stop_times.trip_id": ["trip_id"]},
         ),
-        orphan_keys(src.trips, ["driver_pesel"], drivers, ["driver_pesel"], "gtfs_trips.driver_pesel"),
-    ]
-    return _union(checks)
+        KeyUse(
+            src.stop_times, {"gtfs_stop_times.trip_id": ["trip_id"], "gtfs_stop_times.stop_id": ["stop_id"]}, {"incident_log.call": CALL}
+        ),
+        KeyUse(src.incidents, {"incident_log.call": CALL, "incident_log.malfunction_id": ["malfunction_id"]}, {}),
+        KeyUse(src.routes, {}, {"gtfs_trips.route_id": ["route_id"]}),
+        KeyUse(src.stops, {}, {"gtfs_stop_times.stop_id": ["stop_id"]}),
+        KeyUse(malfunctions, {}, {"incident_log.malfunction_id": ["id_malfunction"]}),
+        KeyUse(trams, {}, {"gtfs_trips.tram_id": ["id_tram"]}),
+        KeyUse(drivers, {}, {"gtfs_trips.driver_pesel": ["driver_pesel"]}),
+    ])
 
 
 # Warehouse column rules over the source values that feed each column.

@@ -13,9 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.model import aggregate_by
-from starmart.plans import reports
+from starmart.plans import connections, disruptions, reports, timetable
 from starmart.plans.star import build_star, star_from_folder, transit_model
 from starmart.sources.transit import read_transit_sources
+from starmart.sources.warehouse import kept
 
 
 def aggregate_by_attributes(
@@ -211,3 +212,22 @@ def approx_distinct_trips_per_stop(spark: SparkSession, folder: str) -> DataFram
 
 def approx_top_delay_stops(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_top_delay_stops(star_from_folder(spark, folder), min_share=0.05)
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers between lines within ten minutes and 300 metres, and the share that delays broke."""
+    star = star_from_folder(spark, folder)
+    trips = star.sources.trips.selectExpr("trip_id AS id_trip", "direction_id")
+    columns = ["id_trip", "id_date", "stop_sequence", "id_route", "id_stop", "direction_id", "scheduled_seconds", "actual_seconds"]
+    visits = star.core_facts.where("delay_minutes IS NOT NULL").join(trips, "id_trip").select(*columns)
+    return connections.missed_connections(kept(visits, "visits"), connections.near_stops(star.stops))
+
+
+def line_disruptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells in which a line kept running over ten minutes late."""
+    return disruptions.line_disruptions(kept(disruptions.late_calls(star_from_folder(spark, folder).core_facts), "late-calls"))
+
+
+def timetable_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival times that observed runs suggest, and punctuality under both timetables."""
+    return timetable.timetable_proposal(star_from_folder(spark, folder).core_facts)

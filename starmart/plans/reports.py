@@ -35,9 +35,9 @@ from starmart.operators.olap import (
     labelled_rollup,
     previous_value,
     ranked_first,
-    share_of_total,
     top_count,
     with_empty_members,
+    with_total,
 )
 from starmart.operators.sizing import bounded
 from starmart.plans.star import TransitStar
@@ -200,8 +200,7 @@ def quietest_years(star: TransitStar, n: int = 3) -> DataFrame:
 
 def delay_share_by_year(star: TransitStar) -> DataFrame:
     """Each year's delay and its share of all delay, with a percent label."""
-    # One row per year of the service period, so a window over all of them stays small.
-    s = year_series(star).withColumn("_total", F.sum("delay_dec").over(Window.partitionBy(F.lit(1))))
+    s = with_total(year_series(star), "delay_dec")
     share = ratio("delay_dec", "_total")
     return s.select(
         "year",
@@ -524,8 +523,7 @@ def bottom_volume_stops(star: TransitStar, n: int = 10) -> DataFrame:
 def route_delay_share(star: TransitStar) -> DataFrame:
     """Each line's delay and its share of all delay."""
     cells = star.core_facts.groupBy("id_route").agg(dec_sum("delay_minutes").alias("_delay"))
-    total = star.core_facts.agg(dec_sum("delay_minutes").alias("_total"))
-    s = share_of_total(cells, "_delay", total, "_total")
+    s = with_total(cells, "_delay")
     share = ratio("_delay", "_total")
     return s.select(
         "id_route",
@@ -561,10 +559,7 @@ def malfunction_distribution(star: TransitStar) -> DataFrame:
         F.sum(F.coalesce(F.col("repair_duration_minutes").cast("bigint"), F.lit(0))).alias("repair"),
         dec_sum("delay_caused_minutes").alias("_caused"),
     )
-    total = star.core_facts.where(F.col("id_malfunction") != -1).join(
-        star.malfunctions.select("id_malfunction"), "id_malfunction", "left_semi"
-    ).agg(operation_count().alias("_total"))
-    s = g.crossJoin(F.broadcast(total))
+    s = with_total(g, "malfunction_count")
     return s.select(
         "malfunction_type",
         F.col("malfunction_count").cast("bigint"),
@@ -936,12 +931,10 @@ def approx_top_delay_stops(star: TransitStar, min_share: float = 0.05) -> DataFr
     """Stops carrying at least ``min_share`` of all delay.
 
     Per-stop sums are one map-side combined aggregation, so the answer is
-    exact at the cost of an approximate one; the total is a one-row aggregate
-    joined as a broadcast.
+    exact at the cost of an approximate one; the total adds up those sums.
     """
     cells = star.core_facts.groupBy("id_stop").agg(dec_sum("delay_minutes").alias("_delay"))
-    total = star.core_facts.agg(dec_sum("delay_minutes").alias("_total"))
-    s = cells.crossJoin(F.broadcast(total))
+    s = with_total(cells, "_delay")
     share = F.try_divide(F.col("_delay"), F.nullif(F.col("_total"), F.lit(0)))
     return s.where(share >= F.lit(min_share)).select(
         F.col("id_stop").cast("bigint"), as_double("_delay").alias("delay_minutes")
