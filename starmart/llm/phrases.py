@@ -115,7 +115,10 @@ def _frequent(relation: DataFrame, columns: list[str], key: list[str], min_count
     place = F.shiftleft("block", SLOT_BITS) + F.col("slot")
     asked = relation.select(
         *[c for c in key if c in relation.columns], "block", F.posexplode(F.arrays_zip("counts", *columns)).alias("slot", "of")
-    ).select("*", F.col("of.counts").alias("n"), *of).select(*key, place.alias("place"), "n")
+    ).select("*", F.col("of.counts").alias("n"), *of).select(*key, place.alias("place"), "n", F.xxhash64(*key).alias("hash"))
+    # Most groups are rare. Counts by hash are never too low, so they rule out the rare ones at a few bytes for each row.
+    totals = asked.groupBy("hash").agg(F.sum("n").alias("total")).where(F.col("total") >= min_count)
+    asked = asked.join(kept(totals.select("hash"), "frequent-hashes"), "hash", "left_semi")
     # A block lists each group once, so equal groups fill at most one row for each block.
     same = Window.partitionBy(*key)
     found = asked.select(*key, "place", F.sum("n").over(same).alias("a"), F.min("place").over(same).alias("id")).where(F.col("a") >= min_count)
