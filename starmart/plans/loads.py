@@ -91,12 +91,16 @@ def rollup_from_summary(summary: DataFrame) -> DataFrame:
 
 
 def resolve_driver_version(stop_times: DataFrame, trips: DataFrame, drivers: DataFrame) -> DataFrame:
-    """The driver version valid for each trip run (trip, service date) whose trip exists."""
+    """The driver version valid for each trip run (trip, service date) whose trip exists.
+
+    Where the trip's driver is unknown, the key is NULL as well.
+    """
     runs = stop_times.select("trip_id", "service_date").distinct()
     runs = runs.join(trips.select("trip_id", "driver_pesel"), "trip_id", "inner")
     versions = drivers.select("driver_pesel", "experience_category", "row_effective_date", "row_expiration_date")
     found = lookup_version(runs, versions, "driver_pesel", "service_date")
-    return found.select("trip_id", "service_date", "driver_pesel", "experience_category", "row_effective_date")
+    known_driver = F.when(F.col("row_effective_date").isNotNull(), F.col("driver_pesel")).alias("driver_pesel")
+    return found.select("trip_id", "service_date", known_driver, "experience_category", "row_effective_date")
 
 
 def replay_driver_snapshots(driver_file: DataFrame) -> DataFrame:

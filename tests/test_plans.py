@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from starmart.plans import reports
 from starmart.plans.facts import latest_call_values
+from starmart.plans.loads import resolve_driver_version
 from starmart.plans.star import star_from_folder
 from starmart.sources.transit import read_transit_sources
 
@@ -47,3 +50,16 @@ def test_report_scan_reads_only_needed_columns(spark, star):
         schema = line.split("ReadSchema: ")[1]
         assert "actual_arrival_time" in schema
         assert "pickup_type" not in schema and "drop_off_type" not in schema
+
+
+def test_a_run_with_an_unknown_driver_names_none(spark):
+    """Keys are made up."""
+    day = dt.date(2024, 5, 1)
+    runs = spark.createDataFrame([(1, day), (2, day), (3, day), (1, day)], "trip_id long, service_date date")
+    trips = spark.createDataFrame([(1, "known"), (2, "unknown"), (3, None)], "trip_id long, driver_pesel string")
+    versions = spark.createDataFrame(
+        [("known", None, dt.date(2024, 6, 1), None)],
+        "driver_pesel string, experience_category string, row_effective_date date, row_expiration_date date",
+    )
+    got = sorted(tuple(r) for r in resolve_driver_version(runs, trips, versions).collect())
+    assert got == [(1, day, "known", None, dt.date(2024, 6, 1)), (2, day, None, None, None), (3, day, None, None, None)]
