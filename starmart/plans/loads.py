@@ -40,35 +40,48 @@ def append_new_facts(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return keyed_facts(kept(new, "new-facts"), after=max_key(existing, "trip_operations_id"))
 
 
-def delay_summary(facts: DataFrame) -> DataFrame:
-    """Additive measures per (id_date, id_route); sums are exact, then converted."""
-    g = facts.groupBy(*SUMMARY_KEY).agg(
-        F.sum(F.coalesce("delay_minutes", F.lit(0))).alias("_delay"),
-        F.sum(F.coalesce("planned_travel_time_minutes", F.lit(0))).alias("_planned"),
-        F.sum(F.coalesce("delay_caused_minutes", F.lit(0))).alias("_caused"),
-        F.sum(F.coalesce(F.col("repair_duration_minutes").cast("bigint"), F.lit(0))).alias("_repair"),
+def summary_sums(facts: DataFrame) -> DataFrame:
+    """Additive measures per (id_date, id_route) as exact sums, which can be added and subtracted."""
+    malfunction = F.col("id_malfunction") != -1
+    return facts.groupBy(*SUMMARY_KEY).agg(
+        *[
+            F.sum(F.coalesce(c, F.lit(0))).alias(c)
+            for c in ("delay_minutes", "planned_travel_time_minutes", "delay_caused_minutes")
+        ],
+        F.sum(F.coalesce(F.col("repair_duration_minutes").cast("bigint"), F.lit(0))).alias("repair_duration_minutes"),
         F.count(F.lit(1)).alias("operation_count"),
         F.count("delay_minutes").alias("known_delay_count"),
         F.count_if(F.col("delay_minutes") <= 3).alias("on_time_count"),
-        F.count_if(F.col("id_malfunction") != -1).alias("malfunction_count"),
-        F.count_if((F.col("id_malfunction") != -1) & F.coalesce("is_on_site_repair", F.lit(False))).alias(
-            "on_site_count"
-        ),
-    )
-    return g.select(
-        F.col("id_date").cast("int"),
-        F.col("id_route").cast("bigint"),
-        F.col("_delay").cast("double").alias("delay_minutes"),
-        F.col("_planned").cast("double").alias("planned_travel_time_minutes"),
-        F.col("_caused").cast("double").alias("delay_caused_minutes"),
-        F.col("_repair").cast("bigint").alias("repair_duration_minutes"),
-        *[
-            F.col(c).cast("bigint")
-            for c in ["operation_count", "known_delay_count", "on_time_count", "malfunction_count", "on_site_count"]
-        ],
+        F.count_if(malfunction).alias("malfunction_count"),
+        F.count_if(malfunction & F.coalesce("is_on_site_repair", F.lit(False))).alias("on_site_count"),
     )
 
 
+def added_sums(sums: DataFrame) -> DataFrame:
+    """Sums of several origins added up per key; types stay as they are."""
+    measures = [f for f in sums.schema if f.name not in SUMMARY_KEY]
+    return sums.groupBy(*SUMMARY_KEY).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures])
+
+
+def sums_changed(new: DataFrame, old: DataFrame) -> DataFrame:
+    """What to add to the stored sums when the facts ``new`` take the place of ``old``."""
+    gone = summary_sums(old)
+    measures = [c for c in gone.columns if c not in SUMMARY_KEY]
+    change = added_sums(summary_sums(new).unionByName(gone.select(*SUMMARY_KEY, *[(-F.col(c)).alias(c) for c in measures])))
+    return change.where(" OR ".join(f"{c} <> 0" for c in measures))
+
+
+def as_summary(sums: DataFrame) -> DataFrame:
+    """The delay summary that exact sums stand for; a key whose facts are all gone has no row."""
+    types = dict.fromkeys(("delay_minutes", "planned_travel_time_minutes", "delay_caused_minutes"), "double") | {"id_date": "int"}
+    return sums.where("operation_count > 0").select(*[F.col(c).cast(types.get(c, "bigint")).alias(c) for c in sums.columns])
+
+
+def delay_summary(facts: DataFrame) -> DataFrame:
+    """Additive measures per (id_date, id_route); sums are exact, then converted."""
+    return as_summary(summary_sums(facts))
+
+
 def rollup_from_summary(summary: DataFrame) -> DataFrame:
     """Monthly route measures from the daily summary, ratios recomputed from sums."""
     g = summary.groupBy(

@@ -7,10 +7,12 @@ warehouse's manifest, itself a Parquet table. A table's state is its last
 ``replace`` entry plus every later ``append`` entry and the last version of each
 part written since, so a load stopped before
 its commit leaves the previous tables readable, and a rerun writes a fresh
-folder and commits it.
+folder and commits it. A table that grows by appends is kept to few folders by
+merging the newest of them.
 
-Folders are named by table, kind and a fresh id; nothing is ever deleted. One
-writer at a time is assumed: the manifest is read before it is appended to.
+Folders are named by table, kind and a fresh id; those of earlier versions are
+never deleted, as a reader may still use them. One writer at a time is assumed:
+the manifest is read before it is appended to.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ MANIFEST_SCHEMA = T.StructType(
 # A version of one part of a table: it replaces that part's earlier version only.
 PART = "part "
 
+# A version that stands for the newest appended ones: "merge <how many> <level>".
+MERGE = "merge "
+
 # Path of a committed version that holds no rows and no folder.
 EMPTY = ""
 
@@ -137,6 +142,8 @@ class Warehouse:
                 live, batches = [(kind, path, schema_json)], set()
             elif kind.startswith(PART):
                 live = [e for e in live if e[0] != kind] + [(kind, path, schema_json)]
+            elif kind.startswith(MERGE):
+                live = live[: -int(kind.split()[1])] + [(kind, path, schema_json)]
             elif batch_id is None or batch_id not in batches:
                 # A replayed batch may commit twice; its first commit counts.
                 live.append((kind, path, schema_json))
@@ -155,6 +162,22 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self._entries(table))
 
+    def due_to_merge(self, table: str, fan_in: int) -> tuple[int, int]:
+        """How many of the newest folders to merge into one, and its level; (0, 0) when none are due.
+
+        ``fan_in`` folders of one level make one of the next, so a row is
+        rewritten once per level and the number of folders grows with the
+        logarithm of the number of appends.
+        """
+        levels = [int(kind.split()[2]) if kind.startswith(MERGE) else 0 for kind, *_ in self._entries(table)]
+        n = level = 0
+        while True:
+            rest = levels[: len(levels) - n]
+            same = next((i for i, x in enumerate(reversed(rest)) if x != level), len(rest))
+            if same + (n > 0) < fan_in:
+                return n, level
+            n, level = n + same, level + 1
+
     def _next_sequence(self) -> int:
         m = self._manifest()
         if m is None:
@@ -181,13 +204,17 @@ class Warehouse:
         *,
         append: bool = False,
         part: str | None = None,
+        merged: tuple[int, int] | None = None,
     ) -> "Staged":
         """Write ``df`` to a new folder without making it visible yet.
 
         With ``part``, the rows replace only what was last committed for that
-        part of the table; other parts keep their folders.
+        part of the table; other parts keep their folders. With ``merged``, as
+        ``due_to_merge`` gives it, they replace that many of the newest folders.
         """
         kind = f"{PART}{part}" if part else "append" if append else "replace"
+        if merged:
+            kind = f"{MERGE}{merged[0]} {merged[1]}"
         path = f"{self.root.rstrip('/')}/{table}/{kind.replace(' ', '-')}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -198,13 +225,14 @@ class Warehouse:
     def read_staged(self, staged: "Staged") -> DataFrame:
         return self.spark.read.schema(staged.schema).parquet(staged.path)
 
-    def read_table(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def read_table(self, table: str, schema: T.StructType | None = None, newest: int = 0) -> DataFrame:
         """Scan the committed state of a table under its declared schema.
 
         Without ``schema``, the schema recorded by the latest commit is used,
-        so empty versions read as empty tables.
+        so empty versions read as empty tables. ``newest`` reads only that many
+        of the folders committed last.
         """
-        entries = self._entries(table)
+        entries = self._entries(table)[-newest:]
         if not entries:
             raise KeyError(f"table {table} has not been written")
         if schema is None:

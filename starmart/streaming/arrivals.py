@@ -3,22 +3,24 @@
 Records arrive in any order, late, repeated and corrected. Each micro-batch
 (``foreachBatch``) does the work of an upsert by call:
 
-1. reduces its records to the latest values per call and appends them to the
-   ``call_log`` (one segment per batch id);
-2. writes its invalid records, with the first failed rule, to ``quarantine``;
+1. reduces its records to the latest values per call, for the ``call_log``;
+2. finds its invalid records, with the first failed rule, for ``quarantine``;
 3. finds the trip runs (trip, service date) it touched, merges every logged
    value of those runs (latest ``recorded_at`` wins, so an earlier or
    repeated record changes nothing) and rebuilds their facts, which need the
-   whole run for the planned travel time;
-4. appends those facts as the runs' new version to ``run_facts``, and, when
-   asked, the rebuilt daily summary rows of the touched dates to
-   ``date_summary``.
-
-A run's current facts are those of the latest batch that touched it; a date's
-current summary likewise. Segments are committed with their batch id, so a
-batch replayed after a restart is skipped, and the stream's checkpoint
-records which input was consumed: a stop at any point loses and duplicates
-nothing. Every ``compact_every`` batches the segments are merged into one. No watermark is set, so late records are never dropped.
+   whole run for the planned travel time, as the runs' new version in ``run_facts``;
+4. when asked, works out by how much the touched runs change the daily sums:
+   their new facts less their old ones, for ``date_summary``.
+
+All of it becomes visible in one commit that carries the batch id. A batch
+replayed after a restart is skipped, and the stream's checkpoint records which
+input was consumed, so a stop at any point loses and duplicates nothing.
+
+A run's current facts are those of the latest batch that touched it; the current
+summary is the sum of all changes. A batch reads only the log and the facts of the
+months it touches. Each batch adds one folder per table; as soon as ``compact_every``
+of one size exist they are merged into one. No watermark is set, so late records
+are never dropped.
 """
 
 from __future__ import annotations
@@ -33,11 +35,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.gtfs import event_time
 from starmart.plans.dimensions import load_drivers_history, load_malfunctions, load_trams
 from starmart.plans.facts import facts_from_calls, latest_call_values, merge_call_values, quarantine_records
-from starmart.plans.loads import delay_summary
+from starmart.plans.loads import added_sums, as_summary, sums_changed
 from starmart.sources.transit import SCHEMAS, SERVICE_END, SERVICE_START, TransitSources
 from starmart.sources.warehouse import Warehouse
 
 RUN = ["trip_id", "service_date"]
+FACT_RUN = ["id_trip", "id_date"]
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class ArrivalStore:
     """The tables a stop-time stream keeps current, in a versioned warehouse."""
 
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups, keep_summary: bool = False,
-                 compact_every: int = 50):
+                 compact_every: int = 10):
         self.spark = spark
         self.compact_every = compact_every
         self.wh = Warehouse(spark, root)
@@ -81,24 +84,23 @@ class ArrivalStore:
     # -- one micro-batch ----------------------------------------------------
 
     def apply_batch(self, records: DataFrame, batch_id: int) -> None:
-        last_table = "date_summary" if self.keep_summary else "run_facts"
-        if self.wh.committed_batch(last_table, batch_id):
+        if self.wh.committed_batch("run_facts", batch_id):
             return
         lk = self.lookups
         calls = latest_call_values(records).withColumn("service_month", _month_of(F.col("service_date")))
-        self.wh.write_table(calls, "call_log", ["service_month"], append=True, batch_id=batch_id)
-
+        log = self.wh.stage(calls, "call_log", ["service_month"], append=True)
         bad = quarantine_records(records, lk.trips, lk.routes, lk.stops, lk.start, lk.end)
-        self.wh.write_table(bad, "quarantine", append=True, batch_id=batch_id)
-
-        touched = calls.select(*RUN, "service_month").distinct()
-        # Joining on the partition column lets Spark prune log months the batch did not touch.
-        logged = self.wh.read_table("call_log").join(touched, [*RUN, "service_month"], "left_semi").drop(
-            "service_month"
-        )
+        staged = [log, self.wh.stage(bad, "quarantine", append=True)]
+
+        new_calls = self.wh.read_staged(log)
+        touched = new_calls.where("service_month IS NOT NULL").select(*RUN, "service_month").distinct()
+        # A few values for each year of service; with them Spark skips the folders of all other months.
+        months = [r[0] for r in touched.select("service_month").distinct().collect()]
+        logged = self.wh.read_table("call_log").unionByName(new_calls) if self.wh.exists("call_log") else new_calls
+        logged = logged.where(F.col("service_month").isin(months)).join(touched, [*RUN, "service_month"], "left_semi")
         incidents = lk.incidents.join(touched.select(*RUN), RUN, "left_semi")
         built = facts_from_calls(
-            merge_call_values(logged),
+            merge_call_values(logged.drop("service_month")),
             lk.trips, lk.routes, lk.stops, incidents, lk.trams, lk.malfunctions, lk.drivers, lk.start, lk.end,
         )
         # Marker rows record that a run was rebuilt even if none of its calls is valid now.
@@ -110,63 +112,49 @@ class ArrivalStore:
             markers.withColumn("_marker", F.lit(True)), allowMissingColumns=True
         )
         facts = facts.withColumn("_batch", F.lit(batch_id)).withColumn("fact_month", F.floor(F.col("id_date") / 100))
-        self.wh.write_table(facts, "run_facts", ["fact_month"], append=True, batch_id=batch_id)
+        staged.append(self.wh.stage(facts, "run_facts", ["fact_month"], append=True))
         if self.keep_summary:
-            touched_dates = markers.select("id_date").distinct()
-            summary = delay_summary(self.current_facts().join(touched_dates, "id_date", "left_semi"))
-            rows = summary.withColumn("_marker", F.lit(False)).unionByName(
-                touched_dates.withColumn("_marker", F.lit(True)), allowMissingColumns=True
-            )
-            self.wh.write_table(
-                rows.withColumn("_batch", F.lit(batch_id)), "date_summary", append=True, batch_id=batch_id
-            )
-
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact()
+            new = self.wh.read_staged(staged[-1]).where("NOT _marker")
+            old = new.limit(0)
+            if self.wh.exists("run_facts"):
+                near = self.wh.read_table("run_facts").where(F.col("fact_month").isin(months))
+                old = _latest(near.join(markers, FACT_RUN, "left_semi")).where("NOT _marker")
+            staged.append(self.wh.stage(sums_changed(new, old), "date_summary", append=True))
+        self.wh.commit(*staged, batch_id=batch_id)
+        self.compact()
 
     def compact(self) -> None:
-        """Rewrite every table as one segment of its current rows, all in one commit.
+        """Merge the newest folders of every table where enough of one size exist, all in one commit.
 
-        Later reads then scan one folder instead of one per batch. It runs
-        between batches: a stop before the commit leaves the old segments in
-        force, and batches applied so far stay marked as applied.
+        It runs between batches: a stop before the commit leaves the old
+        folders in force, and the next batch makes up for it.
         """
+        due = self.wh.due_to_merge("run_facts", self.compact_every)
+        if due[0] < 2:
+            return
 
-        def segment(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("_marker", F.lit(False)).withColumn("_batch", F.lit(-1))
+        def newest(table: str) -> DataFrame:
+            return self.wh.read_table(table, newest=due[0])
 
-        calls = merge_call_values(self.wh.read_table("call_log"))
-        facts = segment(self.current_facts()).withColumn("fact_month", F.floor(F.col("id_date") / 100))
+        calls = merge_call_values(newest("call_log")).withColumn("service_month", _month_of(F.col("service_date")))
         staged = [
-            self.wh.stage(calls.withColumn("service_month", _month_of(F.col("service_date"))), "call_log", ["service_month"]),
-            self.wh.stage(self.wh.read_table("quarantine"), "quarantine"),
-            self.wh.stage(facts, "run_facts", ["fact_month"]),
+            self.wh.stage(calls, "call_log", ["service_month"], merged=due),
+            self.wh.stage(newest("quarantine"), "quarantine", merged=due),
+            self.wh.stage(_latest(newest("run_facts")), "run_facts", ["fact_month"], merged=due),
         ]
         if self.keep_summary:
-            staged.append(self.wh.stage(segment(self.current_summary()), "date_summary"))
+            staged.append(self.wh.stage(added_sums(newest("date_summary")), "date_summary", merged=due))
         self.wh.commit(*staged)
 
     # -- current state --------------------------------------------------------
 
     def current_facts(self) -> DataFrame:
         """Facts as of the last committed batch: each run's latest rebuild."""
-        segs = self.wh.read_table("run_facts")
-        latest = segs.groupBy("id_trip", "id_date").agg(F.max("_batch").alias("_batch"))
-        return (
-            segs.join(latest, ["id_trip", "id_date", "_batch"], "left_semi")
-            .where(~F.col("_marker"))
-            .drop("_marker", "_batch", "fact_month")
-        )
+        return _latest(self.wh.read_table("run_facts")).where("NOT _marker").drop("_marker", "_batch", "fact_month")
 
     def current_summary(self) -> DataFrame:
         """Daily route summary as of the last committed batch."""
-        segs = self.wh.read_table("date_summary")
-        latest = segs.groupBy("id_date").agg(F.max("_batch").alias("_batch"))
-        return (
-            segs.join(latest, ["id_date", "_batch"], "left_semi")
-            .where(~F.col("_marker"))
-            .drop("_marker", "_batch")
-        )
+        return as_summary(added_sums(self.wh.read_table("date_summary")))
 
     # -- the stream -----------------------------------------------------------
 
@@ -184,6 +172,12 @@ class ArrivalStore:
         return writer.start()
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    """The rows that the last batch wrote for each trip run, its marker included."""
+    last = versions.groupBy(*FACT_RUN).agg(F.max("_batch").alias("_batch"))
+    return versions.join(last, [*FACT_RUN, "_batch"], "left_semi")
+
+
 def _month_of(day) -> F.Column:
     return (F.year(day) * 100 + F.month(day)).cast("int")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import load_jobs
 from starmart.sources.transit import read_transit_sources
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.arrivals import ArrivalStore, Lookups
 from starmart.streaming.incidents import IncidentCounts
 
@@ -53,10 +54,20 @@ def test_arrivals_in_any_order_with_restart(spark, small_dir, tmp_path):
     want = load_jobs.load_fact(spark, small_dir).select(*FACT_COLUMNS).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
-    summary = {(r.id_date, r.id_route): r.operation_count for r in store.current_summary().collect()}
-    batch = {(r.id_date, r.id_route): r.operation_count
-             for r in load_jobs.refresh_delay_summary(spark, small_dir).collect()}
-    assert summary == batch
+    # Every batch changed runs of earlier ones, so the sums hold additions and subtractions.
+    batch = load_jobs.refresh_delay_summary(spark, small_dir)
+    assert sorted(map(tuple, store.current_summary().select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_folders_merge_level_by_level(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    for i in range(9):
+        wh.write_table(spark.range(i, i + 1), "t", append=True, batch_id=i)
+        due = wh.due_to_merge("t", 3)
+        if due[0]:
+            wh.commit(wh.stage(wh.read_table("t", newest=due[0]), "t", merged=due))
+        assert sorted(r[0] for r in wh.read_table("t").collect()) == list(range(i + 1))
+        assert len(wh._entries("t")) == [1, 2, 1, 2, 3, 2, 3, 4, 1][i]
 
 
 def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
