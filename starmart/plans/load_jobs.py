@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.calendars import build_date_dim as calendar_dim
+from starmart.operators.calendars import key_year
 from starmart.operators.checks import require_empty
+from starmart.operators.clustering import clustered
 from starmart.plans import audits, loads, reports
 from starmart.plans.daily_sketches import daily_sketches, distribution_rollup
 from starmart.plans.dimensions import (
@@ -35,6 +37,7 @@ from starmart.plans.driver_observations import add_observations, history_of, his
 from starmart.plans.facts import FACT_COLUMNS, build_facts, fact_table, latest_records, quarantine_records
 from starmart.plans.facts import multi_incident_calls as calls_with_several_incidents
 from starmart.plans.knock_on import knock_on_delay as split_delay
+from starmart.plans.star import TransitStar, star_from_folder
 from starmart.plans.warehouse_load import PARTITIONS, as_quarantine, summary_by_year
 from starmart.plans.warehouse_load import catch_up
 from starmart.plans.warehouse_load import load_warehouse_full as full_load
@@ -242,6 +245,24 @@ def load_fact(spark: SparkSession, folder: str) -> DataFrame:
     return facts.select(*FACT_COLUMNS)
 
 
+def stored_slice_summary(
+    spark: SparkSession, folder: str, year: int = 2024, route_short_name: str = "1", id_stop: int = 10007
+) -> DataFrame:
+    """All measures of one year, line and stop, from facts stored so that the scan skips most others.
+
+    The facts lie in order of route, stop and date alike. The route ids of the
+    line, a few values, are looked up first, as only plain values reach the scan.
+    """
+    wh = _new_warehouse(spark)
+    star = star_from_folder(spark, folder)
+    facts = kept(star.core_facts.withColumn("fact_year", key_year("id_date")), "facts-to-order")
+    by_year = PARTITIONS["trip_operations_fact"]
+    wh.write_table(clustered(facts, ["id_route", "id_stop", "id_date"], within=by_year), "ordered_facts", by_year)
+    line = [r[0] for r in star.routes.where(F.col("route_short_name") == route_short_name).select("id_route").collect()]
+    near = wh.read_table("ordered_facts").where((F.col("fact_year") == year) & F.col("id_route").isin(line))
+    return reports.filtered_summary(TransitStar(facts=near, routes=star.routes), year, route_short_name, id_stop)
+
+
 def multi_incident_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Calls with several incidents, and what their facts leave out."""
     src = read_transit_sources(spark, folder)

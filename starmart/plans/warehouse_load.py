@@ -62,7 +62,7 @@ from starmart.plans.dimensions import (
 from starmart.plans.facts import CALL, FACT_SCHEMA, build_facts, fact_table
 from starmart.plans.loads import delay_summary, keyed_facts
 from starmart.sources.transit import SERVICE_END, SERVICE_START, SNAPSHOT_T1, SNAPSHOT_T2, TransitSources
-from starmart.sources.warehouse import Staged, Warehouse
+from starmart.sources.warehouse import Staged, Warehouse, frees_intermediates
 
 TABLE_ORDER = (
     "date_dim",
@@ -308,6 +308,7 @@ def _rejected(trams, malfunctions, drivers, routes, stops, trips, rejected_calls
     }
 
 
+@frees_intermediates
 def load_warehouse_full(
     spark: SparkSession,
     src: TransitSources,
@@ -357,6 +358,7 @@ def _merged_dimensions(wh: Warehouse, seen: TransitSources, snapshot: _dt.date):
     )
 
 
+@frees_intermediates
 def load_warehouse_incremental(
     spark: SparkSession,
     src: TransitSources,
@@ -390,6 +392,7 @@ def load_warehouse_incremental(
     return _counts(spark, wh, staged_quarantine)
 
 
+@frees_intermediates
 def catch_up(
     spark: SparkSession, src: TransitSources, root: str, snapshot: _dt.date = SNAPSHOT_T2,
     start: _dt.date = SERVICE_START, end: _dt.date = SERVICE_END,

@@ -20,8 +20,10 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +82,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders of intermediate tables to delete when the current job ends; None where results may still read them.
+_INTERMEDIATE: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
+
+def frees_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Delete the tables that ``kept`` writes during ``job`` when it ends, also when it fails.
+
+    For jobs whose results no longer depend on them, such as loads that commit
+    their tables. The job's first argument is the Spark session.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        folders: list[str] = []
+        before = _INTERMEDIATE.set(folders)
+        try:
+            return job(spark, *args, **options)
+        finally:
+            _INTERMEDIATE.reset(before)
+            for folder in folders:
+                path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+    return run
+
+
 def kept(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` computed once, as a table in a fresh shared folder.
 
@@ -87,6 +115,8 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
     reading only its own columns, and a lost executor costs no recomputation.
     """
     folder = fresh_folder(df.sparkSession, purpose)
+    if (folders := _INTERMEDIATE.get()) is not None:
+        folders.append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

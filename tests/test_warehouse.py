@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -12,7 +13,7 @@ from starmart.plans.dimensions import load_drivers_history, load_malfunctions, l
 from starmart.plans.facts import build_facts
 from starmart.plans.warehouse_load import load_warehouse_full, load_warehouse_incremental
 from starmart.sources.transit import SERVICE_END, SERVICE_START, SNAPSHOT_T1, SNAPSHOT_T2, read_transit_sources
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, shared_dir
 
 
 def _counts(df):
@@ -27,7 +28,9 @@ def _fact_rows(wh):
 def loaded(spark, small_dir, tmp_path_factory):
     src = read_transit_sources(spark, small_dir)
     root = str(tmp_path_factory.mktemp("warehouse"))
+    before = set(os.listdir(shared_dir(spark)))
     full = _counts(load_warehouse_full(spark, src, root))
+    assert set(os.listdir(shared_dir(spark))) == before, "the load leaves intermediate tables behind"
     return src, root, full
 
 
