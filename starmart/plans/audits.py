@@ -212,6 +212,10 @@ def driver_history_integrity(drivers: DataFrame) -> DataFrame:
     return per_key.select("driver_pesel", F.explode(problems).alias("problem"))
 
 
+# The values of a fact that tell something about its call.
+COMPARED = [c for c in FACT_COLUMNS if c not in (*FACT_KEY, "trip_operations_id", "id_driver")]
+
+
 def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Calls whose stored fact differs from the one a full rebuild gives.
 
@@ -219,9 +223,8 @@ def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     the call is missing from the warehouse; ``changed``: some value differs.
     Surrogate keys say nothing about a call and are not compared.
     """
-    values = [c for c in FACT_COLUMNS if c not in (*FACT_KEY, "trip_operations_id", "id_driver")]
     sides = {"stored": stored, "rebuilt": rebuilt}
-    old, new = (df.select(*FACT_KEY, F.struct(*values).alias(side)) for side, df in sides.items())
+    old, new = (df.select(*FACT_KEY, F.struct(*COMPARED).alias(side)) for side, df in sides.items())
     status = (
         F.when(F.col("rebuilt").isNull(), "stored_only").when(F.col("stored").isNull(), "rebuilt_only").otherwise("changed")
     )

@@ -18,6 +18,7 @@ from starmart.operators.calendars import key_year
 from starmart.operators.checks import require_empty
 from starmart.operators.clustering import clustered
 from starmart.plans import audits, loads, reports
+from starmart.plans.corrections import correct_facts
 from starmart.plans.daily_sketches import daily_sketches, distribution_rollup
 from starmart.plans.dimensions import (
     DRIVER_DIM,
@@ -344,6 +345,15 @@ def catch_up_loads(spark: SparkSession, folder: str) -> DataFrame:
     return catch_up(spark, src, root)
 
 
+def correct_stored_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes per month when the facts of the monthly loads are corrected by all records."""
+    root = fresh_folder(spark, "warehouse")
+    src = read_transit_sources(spark, folder)
+    full_load(spark, src, root)
+    catch_up(spark, src, root)
+    return correct_facts(spark, src, root)
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every source row that the full and the incremental load rejected, as the loads stored them."""
     root = fresh_folder(spark, "warehouse")

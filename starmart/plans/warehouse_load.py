@@ -257,12 +257,12 @@ def _write_checked(
     written = {name: wh.read_staged(st) for name, st in staged.items()}
     new_facts = wh.read_staged(staged_fact)
     check_star(written, new_facts.drop("fact_year"))
-    summaries = _stage_summaries(wh, new_facts if existing is None else existing.unionByName(new_facts), new_facts)
+    summaries = stage_summaries(wh, new_facts if existing is None else existing.unionByName(new_facts), new_facts)
     wh.commit(*staged.values(), staged_fact, *summaries, staged_quarantine, stage_mark(wh, load, reached))
     return staged_quarantine
 
 
-def _stage_summaries(wh: Warehouse, facts: DataFrame, new_facts: DataFrame) -> list[Staged]:
+def stage_summaries(wh: Warehouse, facts: DataFrame, new_facts: DataFrame) -> list[Staged]:
     """Summaries of the years that receive facts, one version per year; other years keep theirs.
 
     The service years are a handful of values.
@@ -442,7 +442,7 @@ def _load_month(
     row = (month, changed.n_records, changed.n_runs, n, float(delay or 0), existing.count() + n)
     wh.commit(
         staged,
-        *_stage_summaries(wh, existing.unionByName(new), new),
+        *stage_summaries(wh, existing.unionByName(new), new),
         wh.stage(as_quarantine("trip_operations_fact", built.rejected_calls, "incremental"), "quarantine", part=name),
         wh.stage(spark_row(spark, row, CATCH_UP_ROW), CATCH_UP, part=name),
         stage_mark(wh, name, _dt.datetime.combine(until, _dt.time())),
