@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 
 BLOCK_BYTES = 8 << 20
-#: Bits of a block number that count blocks within a task, and of a place that count keys within a block.
-SEQUENCE_BITS, SLOT_BITS = 12, 28
+#: Bits of a block number that count blocks within a task.
+SEQUENCE_BITS = 12
 
 
 def gathered(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.Table]:

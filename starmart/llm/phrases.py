@@ -4,16 +4,21 @@ Occurrences are mined as sorted relations, one phrase length after the other. An
 occurrence is a position and the group (word or phrase) that begins there;
 positions skip a number between pieces of text, so that only words of one piece
 follow each other. Joining the relation with itself at the next position gives
-the phrases that are one word longer, Spark counts them over the whole corpus,
-and only occurrences of frequent groups go on to the next length. Each relation
-is stored in blocks of documents, sorted by position, so the join is a merge of
-neighbouring entries.
+the phrases that are one word longer, and only occurrences of frequent groups go
+on to the next length. Each relation is stored in blocks of documents, sorted by
+position, so the join is a merge of neighbouring entries.
+
+Groups are counted over the whole corpus by key ranges. A block lists each of its
+groups once, in order of their keys and as differences between them, which takes
+about two bytes for a phrase. Every range of keys gathers its part of these lists,
+adds them up, and tells the blocks which of their groups are frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +27,41 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import textarrays as ta
-from starmart.llm.blocks import SLOT_BITS, expanded, gathered, numbers, squeezed
+from starmart.llm.blocks import expanded, gathered, numbers, squeezed
 from starmart.sources.warehouse import kept
 
 MIN_COUNT = 100
 LONGEST = 5
 COVERED_PCT = 100
 TOP = 2000
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
-RELATION = "block long, size int, steps binary, slots binary, counts array<long>"
-WORDS = f"{RELATION}, lang string, words array<string>"
-PAIRS = f"{RELATION}, lefts array<long>, rights array<long>"
+# Groups of a block, by key range: the first has slot `first`, `keys` and `counts` hold one entry for each.
+LISTED = pa.struct([
+    ("bucket", pa.int32()), ("first", pa.int32()), ("n", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
+])
+RELATION = pa.schema([
+    ("block", pa.int64()), ("lang", pa.string()), ("size", pa.int32()), ("steps", pa.binary()), ("slots", pa.binary()),
+    ("n_groups", pa.int32()), ("listed", pa.list_(LISTED)),
+])
+RELATION_COLUMNS = (
+    "block long, lang string, size int, steps binary, slots binary, n_groups int, "
+    "listed array<struct<bucket: int, first: int, n: int, keys: binary, counts: binary>>"
+)
+# Which groups of a block are frequent, and (once in each key range) what these are: words, or pairs of shorter groups.
+ANSWERS = pa.schema([
+    ("block", pa.int64()), ("n", pa.int32()), ("slots", pa.binary()), ("ids", pa.binary()),
+    ("found", pa.list_(pa.struct([
+        ("id", pa.int64()), ("a", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("left", pa.int64()), ("right", pa.int64()),
+    ]))),
+])
+ANSWER_COLUMNS = (
+    "block long, n int, slots binary, ids binary, "
+    "found array<struct<id: bigint, a: bigint, lang: string, word: string, left: bigint, right: bigint>>"
+)
+# An odd factor spreads neighbouring keys over all ranges, and its inverse brings them back.
+SPREAD = 0x9E3779B97F4A7C15
+GATHER = pow(SPREAD, -1, 1 << 64)
 
 # What each byte is: 0 part of a word, 1 between words, 2 between pieces.
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -54,26 +82,37 @@ def word_positions(texts: ta.Texts) -> tuple[pa.LargeStringArray, np.ndarray]:
     start = np.flatnonzero(begins)
     breaks = kind == 2
     breaks[edge] |= edge > 0
-    piece = np.cumsum(breaks)[start]
+    piece = np.searchsorted(np.flatnonzero(breaks), start, side="right")
     # The letters of all words in a row, and where each word begins in them.
     letters = _LOWER[texts.data[inside]]
-    offsets = np.append(np.cumsum(inside)[start] - 1, len(letters)).astype(np.int64)
+    offsets = np.append(np.cumsum(inside, dtype=np.uint32)[start].astype(np.int64) - 1, len(letters))
     words = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(letters))
     return words, np.arange(len(start)) + piece
 
 
-def _relation(block: int, positions: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> dict[str, object]:
-    return {
-        "block": block, "size": len(slots), "steps": squeezed(np.diff(positions, prepend=0)), "slots": squeezed(slots), "counts": counts,
-    }
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: those of equal weight lie together, and the upper ones are mostly zero."""
+    return pa.compress(np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n * 8, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
 
 
-def _occurrences(block_bytes: int):
-    schema = pa.schema([
-        ("block", pa.int64()), ("size", pa.int32()), ("steps", pa.binary()), ("slots", pa.binary()), ("counts", pa.list_(pa.int64())),
-        ("lang", pa.string()), ("words", pa.list_(pa.string())),
-    ])
+def _relation(block: int, lang: str, positions: np.ndarray, slots: np.ndarray, counts: np.ndarray, cuts: np.ndarray, keys) -> pa.Table:
+    """One block. Its groups are numbered by key range; range i has those from cuts[i] on, and `keys` writes down a run of them."""
+    listed = [
+        {"bucket": i, "first": a, "n": b - a, "keys": keys(a, b), "counts": squeezed(counts[a:b])}
+        for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)) if b > a
+    ]
+    return pa.Table.from_pylist([{
+        "block": block, "lang": lang, "size": len(slots), "steps": squeezed(np.diff(positions, prepend=0)), "slots": squeezed(slots),
+        "n_groups": len(counts), "listed": listed,
+    }], RELATION)
+
 
+def _occurrences(block_bytes: int, buckets: int):
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = numbers()
         for docs in gathered(batches, block_bytes):
@@ -81,50 +120,98 @@ def _occurrences(block_bytes: int):
                 (texts,) = ta.text_slices(docs.filter(pc.equal(docs["lang"], lang))["text"], limit=1 << 62)
                 words, positions = word_positions(texts)
                 coded = words.dictionary_encode()
-                slots = coded.indices.to_numpy()
-                counts = np.bincount(slots, minlength=len(coded.dictionary))
-                row = _relation(next(number), positions, slots, counts)
-                yield pa.RecordBatch.from_pylist([row | {"lang": lang, "words": coded.dictionary.to_pylist()}], schema)
+                bucket = np.array([crc32(w) % buckets for w in coded.dictionary.cast(pa.large_binary()).to_pylist()], dtype=np.int64)
+                order = pc.sort_indices(
+                    pa.table({"bucket": bucket, "word": coded.dictionary}), sort_keys=[("bucket", "ascending"), ("word", "ascending")]
+                ).to_numpy()
+                slot = np.empty(len(order), np.int64)
+                slot[order] = np.arange(len(order))
+                slots = slot[coded.indices.to_numpy()]
+                spelt = coded.dictionary.take(pa.array(order)).to_pylist()
+                # No word holds a space.
+                yield from _relation(
+                    next(number), lang, positions, slots, np.bincount(slots, minlength=len(order)),
+                    np.searchsorted(bucket[order], np.arange(buckets + 1)), lambda a, b: " ".join(spelt[a:b]).encode(),
+                ).to_batches()
 
     return occurrences
 
 
-def _longer(relation: pa.Table, frequent: pa.Table) -> pa.Table:
-    """The relation of groups one word longer, from that of a block and the ids of its frequent groups."""
-    schema = pa.schema([
-        ("block", pa.int64()), ("size", pa.int32()), ("steps", pa.binary()), ("slots", pa.binary()), ("counts", pa.list_(pa.int64())),
-        ("lefts", pa.list_(pa.int64())), ("rights", pa.list_(pa.int64())),
-    ])
-    row = relation.to_pylist()[0]
-    group = np.full(row["n_groups"], -1, dtype=np.int64)
-    group[frequent["slot"].to_numpy()] = frequent["id"].to_numpy()
-    slots = expanded(row["slots"], row["size"])
-    positions = np.cumsum(expanded(row["steps"], row["size"]), dtype=np.int64)
-    stays = group[slots] >= 0
-    slots, positions = slots[stays].astype(np.int64), positions[stays]
-    first = np.flatnonzero(np.diff(positions) == 1)
-    pair, new, counts = np.unique(slots[first] * len(group) + slots[first + 1], return_inverse=True, return_counts=True)
-    out = _relation(row["block"], positions[first], new, counts)
-    left, right = np.divmod(pair, max(len(group), 1))
-    return pa.Table.from_pylist([out | {"lefts": group[left], "rights": group[right]}], schema)
-
-
-def _frequent(relation: DataFrame, columns: list[str], key: list[str], min_count: int) -> DataFrame:
-    """Groups of all blocks that occur often enough, with their total `a` and one `id` for equal groups."""
-    of = [F.col(f"of.{c}").alias(c[:-1]) for c in columns]
-    place = F.shiftleft("block", SLOT_BITS) + F.col("slot")
-    asked = relation.select(
-        *[c for c in key if c in relation.columns], "block", F.posexplode(F.arrays_zip("counts", *columns)).alias("slot", "of")
-    ).select("*", F.col("of.counts").alias("n"), *of).select(*key, place.alias("place"), "n", F.xxhash64(*key).alias("hash"))
-    # Most groups are rare. Counts by hash are never too low, so they rule out the rare ones at a few bytes for each row.
-    totals = asked.groupBy("hash").agg(F.sum("n").alias("total")).where(F.col("total") >= min_count)
-    asked = asked.join(kept(totals.select("hash"), "frequent-hashes"), "hash", "left_semi")
-    # A block lists each group once, so equal groups fill at most one row for each block.
-    same = Window.partitionBy(*key)
-    found = asked.select(*key, "place", F.sum("n").over(same).alias("a"), F.min("place").over(same).alias("id")).where(F.col("a") >= min_count)
-    # What a group consists of is kept once, where its id comes from.
-    once = [F.when(F.col("place") == F.col("id"), F.col(c)).alias(c) for c in key]
-    return kept(found.select("place", "id", "a", *once), "frequent-groups")
+def _longer(buckets: int, bits: int):
+    """Makes the relation of groups one word longer from that of a block and the ids, below 2 ** bits, of its frequent groups."""
+    mask = np.uint64((1 << 2 * bits) - 1)
+    edges = np.array([i * (1 << 2 * bits) // buckets for i in range(buckets)], dtype=np.uint64)
+
+    def longer(relation: pa.Table, answers: pa.Table) -> pa.Table:
+        row = relation.to_pylist()[0]
+        group = np.full(row["n_groups"], -1, dtype=np.int64)
+        for n, slots, ids in zip(*(answers[c].to_pylist() for c in ("n", "slots", "ids")), strict=True):
+            group[expanded(slots, n)] = expanded(ids, n)
+        groups = group[expanded(row["slots"], row["size"])]
+        positions = np.cumsum(expanded(row["steps"], row["size"]), dtype=np.int64)
+        stays = groups >= 0
+        groups, positions = groups[stays].astype(np.uint64), positions[stays]
+        first = np.flatnonzero(np.diff(positions) == 1)
+        pairs = (groups[first] << np.uint64(bits) | groups[first + 1]) * np.uint64(SPREAD) & mask
+        keys, slots, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        cuts = np.append(np.searchsorted(keys, edges), len(keys))
+        return _relation(
+            row["block"], row["lang"], positions[first], slots, counts, cuts, lambda a, b: _packed(np.diff(keys[a:b], prepend=np.uint64(0)))
+        )
+
+    return longer
+
+
+def _answers(buckets: int, min_count: int, bits: int | None):
+    """Adds up the groups of one key range over all blocks: words without `bits`, else pairs of ids below 2 ** bits."""
+
+    def answers(listed: pa.Table) -> pa.Table:
+        sizes, lists = listed["n"].to_pylist(), listed["keys"].to_pylist()
+        if bits is None:
+            words = pa.array([w for keys in lists for w in keys.decode().split(" ")], pa.large_string()).dictionary_encode()
+            langs = listed["lang"].combine_chunks().dictionary_encode()
+            lang = np.repeat(langs.indices.to_numpy(), sizes).astype(np.int64)
+            keys = lang * len(words.dictionary) + words.indices.to_numpy()
+        else:
+            keys = np.concatenate([np.cumsum(_unpacked(x, n), dtype=np.uint64) for x, n in zip(lists, sizes, strict=True)])
+        distinct, place = np.unique(keys, return_inverse=True)
+        counts = np.concatenate([expanded(x, n) for x, n in zip(listed["counts"].to_pylist(), sizes, strict=True)])
+        total = np.zeros(len(distinct), np.int64)
+        np.add.at(total, place, counts)
+        often = np.flatnonzero(total >= min_count)
+        ids = np.full(len(distinct), -1, dtype=np.int64)
+        ids[often] = listed["bucket"][0].as_py() + buckets * np.arange(len(often))
+        if bits is None:
+            lang, word = np.divmod(distinct[often], len(words.dictionary))
+            parts = {"lang": langs.dictionary.take(pa.array(lang)).to_pylist(), "word": words.dictionary.take(pa.array(word)).to_pylist()}
+        else:
+            pairs = distinct[often] * np.uint64(GATHER) & np.uint64((1 << 2 * bits) - 1)
+            parts = {"left": (pairs >> np.uint64(bits)).tolist(), "right": (pairs & np.uint64((1 << bits) - 1)).tolist()}
+        parts |= {"id": ids[often].tolist(), "a": total[often].tolist()}
+        rows = [{"found": [dict(zip(parts, x, strict=True)) for x in zip(*parts.values(), strict=True)]}]
+        for block, first, own in zip(
+            listed["block"].to_pylist(), listed["first"].to_pylist(), np.split(ids[place], np.cumsum(sizes)[:-1]), strict=True
+        ):
+            known = np.flatnonzero(own >= 0)
+            if len(known):
+                rows.append({"block": block, "n": len(known), "slots": squeezed(known + first), "ids": squeezed(own[known])})
+        return pa.Table.from_pylist(rows, ANSWERS)
+
+    return answers
+
+
+def _frequent(relation: DataFrame, buckets: int, min_count: int, bits: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Which groups of each block are frequent over all blocks, and these groups with their `id` and total `a`."""
+    listed = relation.select("block", "lang", F.inline("listed")).groupBy("bucket")
+    answers = kept(listed.applyInArrow(_answers(buckets, min_count, bits), ANSWER_COLUMNS), "frequent-groups")
+    return answers.where("block IS NOT NULL").drop("found"), answers.where("block IS NULL").select(F.inline("found"))
+
+
+def _id_bits(found: DataFrame) -> int:
+    bits = max(int(found.agg(F.max("id")).first()[0] or 0).bit_length(), 1)
+    if bits > 31:
+        raise ValueError("more frequent phrases than 31 bits can number")
+    return bits
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int, block_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -135,26 +222,25 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, block_bytes:
     ... words occur.
     """
     slim = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    relation = kept(slim.mapInArrow(_occurrences(block_bytes), WORDS), "occurrences")
+    buckets = (slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    relation = kept(slim.mapInArrow(_occurrences(block_bytes, buckets), RELATION_COLUMNS), "occurrences")
     sizes = relation.groupBy("lang").agg(F.sum(F.col("size").cast("long")).alias("n"))
-    found = _frequent(relation, ["words"], ["lang", "word"], min_count)
+    answers, found = _frequent(relation, buckets, min_count)
     phrases = [
-        found.where("place = id").select(
+        found.select(
             "id", "lang", "a", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("a").alias("firsts"), F.array("a").alias("lasts")
         )
     ]
     for _ in range(1, longest):
-        blocks = relation.select("block", "size", "steps", "slots", F.size("counts").alias("n_groups"))
-        answers = found.select(
-            F.shiftright("place", SLOT_BITS).alias("block"), F.col("place").bitwiseAND((1 << SLOT_BITS) - 1).alias("slot"), "id"
-        )
-        relation = kept(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_longer, PAIRS), "occurrences")
-        found = _frequent(relation, ["lefts", "rights"], ["left", "right"], min_count)
+        bits = _id_bits(found)
+        blocks = relation.drop("listed").groupBy("block")
+        relation = kept(blocks.cogroup(answers.groupBy("block")).applyInArrow(_longer(buckets, bits), RELATION_COLUMNS), "occurrences")
+        answers, found = _frequent(relation, buckets, min_count, bits)
         shorter = phrases[-1]
         heads = shorter.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("head"), "firsts")
         tails = shorter.select(F.col("id").alias("right"), "last", "lasts")
         phrases.append(kept(
-            found.where("place = id").join(heads, "left").join(tails, "right").select(
+            found.select("id", "a", "left", "right").join(heads, "left").join(tails, "right").select(
                 "id", "left", "right", "lang", "a", F.concat_ws(" ", "head", "last").alias("phrase"), "last",
                 F.concat("firsts", F.array("a")).alias("firsts"), F.concat("lasts", F.array("a")).alias("lasts"),
             ),

@@ -4,7 +4,11 @@ import random
 import re
 from collections import Counter
 
-from starmart.llm.phrases import collocations
+import numpy as np
+import pyarrow as pa
+
+from starmart.llm.blocks import squeezed
+from starmart.llm.phrases import _longer, _relation, collocations
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -54,3 +58,15 @@ def test_scores_beyond_64_bits_are_exact(spark):
     wide = "DECIMAL(19,0)"
     got = spark.sql(f"SELECT (CAST({a * 1000} AS {wide}) * CAST({n} AS {wide})) DIV (CAST({left} AS {wide}) * CAST({right} AS {wide}))")
     assert got.first()[0] == 1000 * a * n // (left * right)
+
+
+def test_a_block_lists_its_phrases_in_few_bytes():
+    """Most pairs of words in a block are distinct, so their lists decide how much a corpus has to move."""
+    slots = np.random.default_rng(3).integers(0, 1000, 100_000)
+    ids = np.arange(1000)
+    words = _relation(0, "en", np.arange(len(slots)), slots, np.bincount(slots, minlength=1000), np.array([0, 1000]), lambda a, b: b"")
+    known = pa.table({"n": [1000], "slots": [squeezed(ids)], "ids": [squeezed(ids)]})
+    pairs = _longer(4, 10)(words, known).to_pylist()[0]
+    distinct = len(set(zip(slots[:-1].tolist(), slots[1:].tolist(), strict=True)))
+    assert sum(x["n"] for x in pairs["listed"]) == pairs["n_groups"] == distinct
+    assert sum(len(x["keys"]) + len(x["counts"]) for x in pairs["listed"]) < 3 * distinct
