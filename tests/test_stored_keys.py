@@ -3,7 +3,7 @@
 import re
 
 from starmart.operators.keys import PLACE, keys_by_place, with_places
-from starmart.plans.facts import build_facts
+from starmart.plans.facts import build_facts, without_loaded
 from starmart.sources.transit import SERVICE_END, SERVICE_START, read_transit_sources
 from starmart.sources.warehouse import kept
 
@@ -27,3 +27,14 @@ def test_calls_are_shuffled_once(spark, small_dir):
     by_call = re.findall(r"Exchange hashpartitioning\(trip_id#\d+L, service_date#\d+, stop_sequence#\d+, \d+\)", plan)
     # The second one of either kind would move the incidents, not the feed.
     assert len(by_run) <= 2 and len(by_call) <= 1
+
+
+def test_loaded_calls_are_left_out_where_they_lie(spark):
+    """Stored facts are compared by trip run; rejected calls stay, whatever is stored."""
+    calls = spark.sql(
+        "SELECT * FROM VALUES (1L, DATE'2024-05-01', 1S, NULL), (1L, DATE'2024-05-01', 2S, NULL), (1L, DATE'2024-05-02', 1S, NULL),"
+        " (2L, DATE'2024-05-01', 1S, 'unknown_stop') AS t(trip_id, service_date, stop_sequence, reason)"
+    )
+    loaded = spark.sql("SELECT * FROM VALUES (1L, 20240501, 1S), (2L, 20240501, 1S) AS t(id_trip, id_date, stop_sequence)")
+    left = without_loaded(calls, loaded)
+    assert sorted((r.trip_id, r.service_date.day, r.stop_sequence) for r in left.collect()) == [(1, 1, 2), (1, 2, 1), (2, 1, 1)]
