@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import change_loads, warehouse_load
@@ -45,6 +47,19 @@ def test_each_month_derives_the_runs_it_touches(spark, caught_up):
     assert warehouse_load.summary_by_year(facts).exceptAll(wh.read_table("delay_summary")).count() == 0
 
 
+def test_all_months_are_derived_and_written_together(caught_up):
+    """However many months are loaded, the facts take one pass, with keys that grow from month to month."""
+    _, root, before, history = caught_up
+    first = max(r[0] for r in before)
+    written = [d for d in os.listdir(f"{root}/trip_operations_fact") if os.path.isdir(f"{root}/trip_operations_fact/{d}")]
+    assert len(written) == 2, "the full load and the months after it"
+    months = Warehouse(SparkSession.active(), root)._entries("trip_operations_fact")[-len(history):]
+    for r, (_, path, _) in zip(history, months):
+        keys = SparkSession.active().read.parquet(path).agg(F.min("trip_operations_id"), F.max("trip_operations_id")).first()
+        assert tuple(keys) == (first + 1, first + r.facts_appended)
+        first += r.facts_appended
+
+
 def test_repeating_or_resuming_changes_nothing(spark, caught_up, monkeypatch, small_dir, tmp_path):
     src, root, _, history = caught_up
     wh = Warehouse(spark, root)
