@@ -37,7 +37,7 @@ from starmart.plans.dimensions import load_drivers_history, load_malfunctions, l
 from starmart.plans.facts import facts_from_calls, latest_call_values, merge_call_values, quarantine_records
 from starmart.plans.loads import added_sums, as_summary, sums_changed
 from starmart.sources.transit import SCHEMAS, SERVICE_END, SERVICE_START, TransitSources
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, kept
 
 RUN = ["trip_id", "service_date"]
 FACT_RUN = ["id_trip", "id_date"]
@@ -97,10 +97,10 @@ class ArrivalStore:
         # A few values for each year of service; with them Spark skips the folders of all other months.
         months = [r[0] for r in touched.select("service_month").distinct().collect()]
         logged = self.wh.read_table("call_log").unionByName(new_calls) if self.wh.exists("call_log") else new_calls
-        logged = logged.where(F.col("service_month").isin(months)).join(touched, [*RUN, "service_month"], "left_semi")
+        logged = merge_call_values(logged.where(F.col("service_month").isin(months)).drop("service_month"))
         incidents = lk.incidents.join(touched.select(*RUN), RUN, "left_semi")
         built = facts_from_calls(
-            merge_call_values(logged.drop("service_month")),
+            logged.join(touched.select(*RUN), RUN, "left_semi"),
             lk.trips, lk.routes, lk.stops, incidents, lk.trams, lk.malfunctions, lk.drivers, lk.start, lk.end,
         )
         # Marker rows record that a run was rebuilt even if none of its calls is valid now.
@@ -173,9 +173,14 @@ class ArrivalStore:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    """The rows that the last batch wrote for each trip run, its marker included."""
-    last = versions.groupBy(*FACT_RUN).agg(F.max("_batch").alias("_batch"))
-    return versions.join(last, [*FACT_RUN, "_batch"], "left_semi")
+    """The rows that the last batch wrote for each trip run, its marker included.
+
+    The markers tell which versions a later batch replaced. These are stored
+    first, so Spark knows their size and leaves the facts in place where they are few.
+    """
+    batches = versions.where("_marker").groupBy(*FACT_RUN).agg(F.array_sort(F.collect_set("_batch")).alias("all"))
+    replaced = batches.where("size(all) > 1").select(*FACT_RUN, F.explode(F.expr("slice(all, 1, size(all) - 1)")).alias("_batch"))
+    return versions.join(kept(replaced, "replaced-runs"), [*FACT_RUN, "_batch"], "left_anti")
 
 
 def _month_of(day) -> F.Column:

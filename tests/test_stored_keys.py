@@ -3,7 +3,7 @@
 import re
 
 from starmart.operators.keys import PLACE, keys_by_place, with_places
-from starmart.plans.facts import build_facts, without_loaded
+from starmart.plans.facts import build_facts, latest_call_values, merge_call_values, quarantine_records, without_loaded
 from starmart.sources.transit import SERVICE_END, SERVICE_START, read_transit_sources
 from starmart.sources.warehouse import kept
 
@@ -38,3 +38,23 @@ def test_loaded_calls_are_left_out_where_they_lie(spark):
     loaded = spark.sql("SELECT * FROM VALUES (1L, 20240501, 1S), (2L, 20240501, 1S) AS t(id_trip, id_date, stop_sequence)")
     left = without_loaded(calls, loaded)
     assert sorted((r.trip_id, r.service_date.day, r.stop_sequence) for r in left.collect()) == [(1, 1, 2), (1, 2, 1), (2, 1, 1)]
+
+
+def exchanged_by(df):
+    """What each shuffle of the plan deals its rows by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
+def test_logged_calls_are_dealt_by_trip_run(spark, small_dir):
+    logged = kept(latest_call_values(read_transit_sources(spark, small_dir).stop_times), "logged-calls")
+    assert exchanged_by(merge_call_values(logged)) == ["trip_id, service_date"]
+
+
+def test_only_rejected_records_are_compared_with_each_other(spark, small_dir):
+    """Copies are dropped after the rules have been applied, so the valid feed stays in place."""
+    src = read_transit_sources(spark, small_dir)
+    bad = quarantine_records(src.stop_times, src.trips, src.routes, src.stops, SERVICE_START, SERVICE_END)
+    plan = bad._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    feed = next(i for i, line in enumerate(plan) if "Relation" in line and "actual_arrival_time" in line)
+    assert "Aggregate" not in plan[feed - 1]
