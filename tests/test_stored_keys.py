@@ -2,6 +2,7 @@
 
 import re
 
+from starmart.operators.checks import duplicate_keys
 from starmart.operators.keys import PLACE, keys_by_place, with_places
 from starmart.plans.facts import build_facts, latest_call_values, merge_call_values, quarantine_records, without_loaded
 from starmart.sources.transit import SERVICE_END, SERVICE_START, read_transit_sources
@@ -58,3 +59,10 @@ def test_only_rejected_records_are_compared_with_each_other(spark, small_dir):
     plan = bad._jdf.queryExecution().optimizedPlan().toString().splitlines()
     feed = next(i for i, line in enumerate(plan) if "Relation" in line and "actual_arrival_time" in line)
     assert "Aggregate" not in plan[feed - 1]
+
+
+def test_rows_are_counted_before_their_keys_are_written_out(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1, 'a'), (1, 'a'), (1, 'b'), (2, 'a') AS t(id, value)")
+    found = duplicate_keys(rows, ["id"], "made_up")
+    assert [tuple(r) for r in found.collect()] == [("made_up", "1", 3, 2)]
+    assert set(exchanged_by(found)) == {"_key_value", "id, value"}
