@@ -2,7 +2,7 @@
 
 import re
 
-from starmart.operators.checks import duplicate_keys
+from starmart.operators.checks import duplicate_keys, repeated_keys
 from starmart.operators.keys import PLACE, keys_by_place, with_places
 from starmart.plans.facts import build_facts, latest_call_values, merge_call_values, quarantine_records, without_loaded
 from starmart.sources.transit import SERVICE_END, SERVICE_START, read_transit_sources
@@ -66,3 +66,9 @@ def test_rows_are_counted_before_their_keys_are_written_out(spark):
     found = duplicate_keys(rows, ["id"], "made_up")
     assert [tuple(r) for r in found.collect()] == [("made_up", "1", 3, 2)]
     assert set(exchanged_by(found)) == {"_key_value", "id, value"}
+
+
+def test_keys_of_a_table_are_counted_in_their_types(spark):
+    found = repeated_keys(spark.sql("SELECT * FROM VALUES (1, 2), (1, 2), (2, 1) AS t(a, b)"), ["a", "b"], "made_up")
+    assert [tuple(r) for r in found.collect()] == [("made_up", "1|2", 2)]
+    assert set(exchanged_by(found)) == {"a, b"}
