@@ -20,12 +20,13 @@ def knock_on_delay(facts: DataFrame) -> DataFrame:
     A chain is one tram's day, or one trip's where the tram is unknown. With an
     unknown delay all parts are NULL and the amount travels on uncut.
     """
-    alone = F.when(F.col("id_tram") == -1, F.col("id_trip"))
-    chain = Window.partitionBy("id_tram", "id_date", alone).orderBy("scheduled_seconds", "id_trip", "stop_sequence")
+    chain = Window.partitionBy("id_tram", "id_date", "alone").orderBy("scheduled_seconds", "id_trip", "stop_sequence")
     so_far = chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     zero = F.lit(0).cast("decimal(18,2)")
     wide = facts.select(
         "id_tram", "id_date", "id_trip", "stop_sequence", "delay_minutes", "scheduled_seconds",
+        # A column of its own, so that all windows find the chains where the first one dealt them.
+        F.when(F.col("id_tram") == -1, F.col("id_trip")).alias("alone"),
         F.greatest(F.coalesce("delay_caused_minutes", zero), zero).cast("decimal(18,2)").alias("caused"),
         F.greatest(F.col("delay_minutes").cast("decimal(18,2)"), F.when(F.col("delay_minutes").isNotNull(), zero)).alias("late"),
     )
