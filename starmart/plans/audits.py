@@ -72,9 +72,13 @@ def late_records_audit(stop_times: DataFrame, late_after_days: int = 1) -> DataF
 
 
 def incident_call_conflicts(incidents: DataFrame, stop_times: DataFrame, malfunctions: DataFrame) -> DataFrame:
-    """Incidents without a call, with an unknown code, or sharing a call with another incident."""
+    """Incidents without a call, with an unknown code, or sharing a call with another incident.
+
+    Only the calls that incidents name are told apart. The feed passes by a hash
+    table of the incidents' calls, so no task sorts or holds its calls.
+    """
     inc = incidents.select("incident_id", *CALL, "malfunction_id").distinct()
-    calls = stop_times.select(*CALL).distinct()
+    calls = stop_times.select(*CALL).join(inc.select(*CALL).hint("shuffle_hash"), CALL, "left_semi").distinct()
     no_call = inc.join(calls, CALL, "left_anti").withColumn("problem", F.lit("no_call"))
     known = malfunctions.select(F.col("id_malfunction").alias("malfunction_id"))
     unknown = inc.join(known, "malfunction_id", "left_anti").withColumn("problem", F.lit("unknown_code"))
