@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.gtfs import event_time
+from starmart.plans.change_loads import rows_of_runs
 from starmart.plans.dimensions import load_drivers_history, load_malfunctions, load_trams
 from starmart.plans.facts import facts_from_calls, latest_call_values, merge_call_values, quarantine_records
 from starmart.plans.loads import added_sums, as_summary, sums_changed
@@ -98,9 +99,9 @@ class ArrivalStore:
         months = [r[0] for r in touched.select("service_month").distinct().collect()]
         logged = self.wh.read_table("call_log").unionByName(new_calls) if self.wh.exists("call_log") else new_calls
         logged = merge_call_values(logged.where(F.col("service_month").isin(months)).drop("service_month"))
-        incidents = lk.incidents.join(touched.select(*RUN), RUN, "left_semi")
+        incidents = rows_of_runs(lk.incidents, touched)
         built = facts_from_calls(
-            logged.join(touched.select(*RUN), RUN, "left_semi"),
+            rows_of_runs(logged, touched),
             lk.trips, lk.routes, lk.stops, incidents, lk.trams, lk.malfunctions, lk.drivers, lk.start, lk.end,
         )
         # Marker rows record that a run was rebuilt even if none of its calls is valid now.
