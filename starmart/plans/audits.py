@@ -8,6 +8,7 @@ proper type 2 history.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -220,6 +221,17 @@ def driver_history_integrity(drivers: DataFrame) -> DataFrame:
 COMPARED = [c for c in FACT_COLUMNS if c not in (*FACT_KEY, "trip_operations_id", "id_driver")]
 
 
+def side_by_side(stored: DataFrame, rebuilt: DataFrame, columns: Sequence[str], sides: tuple[str, str]) -> DataFrame:
+    """One row per call with the values of its stored and its rebuilt fact, named by ``sides``; NULL where a side lacks it.
+
+    Rebuilt facts come dealt by trip. Only the stored ones are dealt to them, so
+    the two are grouped where they meet; a join on the call would move both.
+    """
+    dealt = stored.repartition("id_trip").select(*FACT_KEY, F.struct(*columns).alias(sides[0]))
+    both = dealt.unionByName(rebuilt.select(*FACT_KEY, F.struct(*columns).alias(sides[1])), allowMissingColumns=True)
+    return both.groupBy(*FACT_KEY).agg(*[F.max(side).alias(side) for side in sides])
+
+
 def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Calls whose stored fact differs from the one a full rebuild gives.
 
@@ -227,14 +239,13 @@ def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     the call is missing from the warehouse; ``changed``: some value differs.
     Surrogate keys say nothing about a call and are not compared.
     """
-    sides = {"stored": stored, "rebuilt": rebuilt}
-    old, new = (df.select(*FACT_KEY, F.struct(*COMPARED).alias(side)) for side, df in sides.items())
     status = (
         F.when(F.col("rebuilt").isNull(), "stored_only").when(F.col("stored").isNull(), "rebuilt_only").otherwise("changed")
     )
+    sides = ("stored", "rebuilt")
     shown = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("delay_minutes", "id_malfunction", "id_tram") for side in sides]
     return (
-        old.join(new, FACT_KEY, "full_outer")
+        side_by_side(stored, rebuilt, COMPARED, sides)
         .where(~F.col("stored").eqNullSafe(F.col("rebuilt")))
         .select(*FACT_KEY, status.alias("status"), *shown)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.calendars import key_month, key_year
 from starmart.operators.keys import max_key
-from starmart.plans.audits import COMPARED
+from starmart.plans.audits import COMPARED, side_by_side
 from starmart.plans.dimensions import load_routes, load_stops, load_trips
 from starmart.plans.facts import FACT_COLUMNS, FACT_KEY, build_facts, fact_table
 from starmart.plans.loads import keyed_facts
@@ -32,10 +32,9 @@ def compared_facts(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     Surrogate keys and driver keys say nothing about a call and are not compared.
     """
     now = fact_table(rebuilt.withColumn("trip_operations_id", F.lit(None)))
-    old, new = (df.select(*FACT_KEY, F.struct(*FACT_COLUMNS).alias(side)) for side, df in (("old", stored), ("new", now)))
     same = " AND ".join(f"old.{c} <=> new.{c}" for c in COMPARED)
     status = f"CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' WHEN {same} THEN 'unchanged' ELSE 'changed' END"
-    return old.join(new, FACT_KEY, "full_outer").withColumn("status", F.expr(status))
+    return side_by_side(stored, now, FACT_COLUMNS, ("old", "new")).withColumn("status", F.expr(status))
 
 
 def corrected_facts(compared: DataFrame, after: int) -> DataFrame:
@@ -77,7 +76,7 @@ def correct_facts(
     stored = wh.read_table(FACTS, FACT_ON_DISK)
     rebuilt = build_facts(
         seen.stop_times, load_trips(seen.trips).accepted, load_routes(seen.routes).accepted, load_stops(seen.stops).accepted,
-        seen.incidents, dims["tram_dim"], dims["malfunction_dim"], dims["driver_dim"], start, end, store=True,
+        seen.incidents, dims["tram_dim"], dims["malfunction_dim"], dims["driver_dim"], start, end,
     )
     compared = kept(compared_facts(stored, rebuilt.facts), "compared-facts")
     staged = [wh.stage(correction_report(compared), REPORT)]

@@ -6,7 +6,7 @@ import pytest
 
 from starmart.operators.checks import duplicate_keys, repeated_keys
 from starmart.operators.keys import PLACE, keys_by_place, with_places
-from starmart.plans.audits import incident_call_conflicts
+from starmart.plans.audits import fact_drift, incident_call_conflicts
 from starmart.plans.change_loads import rows_of_runs
 from starmart.plans.facts import build_facts, latest_call_values, merge_call_values, quarantine_records, without_loaded
 from starmart.plans.knock_on import knock_on_delay
@@ -131,3 +131,14 @@ def test_keys_of_a_table_are_counted_in_their_types(spark):
     found = repeated_keys(spark.sql("SELECT * FROM VALUES (1, 2), (1, 2), (2, 1) AS t(a, b)"), ["a", "b"], "made_up")
     assert [tuple(r) for r in found.collect()] == [("made_up", "1|2", 2)]
     assert set(exchanged_by(found)) == {"a, b"}
+
+
+def test_rebuilt_facts_are_compared_where_they_lie(spark, small_dir, large_tables):
+    """Stored facts are dealt to the rebuilt ones, which moved only once, as records of the feed."""
+    rebuilt = star_from_folder(spark, small_dir).facts
+    stored = kept(rebuilt.where("id_trip % 2 = 0"), "stored-facts")
+    drift = fact_drift(stored, rebuilt)
+    moves = [step for step in steps_above(drift, "actual_arrival_time") if "Exchange" in step]
+    assert len(moves) == 1 and "hashpartitioning(trip_id#" in moves[0]
+    found = {r.status: r["count"] for r in drift.groupBy("status").count().collect()}
+    assert found == {"rebuilt_only": rebuilt.where("id_trip % 2 <> 0").count()}
