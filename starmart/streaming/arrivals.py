@@ -3,7 +3,7 @@
 Records arrive in any order, late, repeated and corrected. Each micro-batch
 (``foreachBatch``) does the work of an upsert by call:
 
-1. reduces its records to the latest values per call, for the ``call_log``;
+1. writes the values of its records to the ``call_log``;
 2. finds its invalid records, with the first failed rule, for ``quarantine``;
 3. finds the trip runs (trip, service date) it touched, merges every logged
    value of those runs (latest ``recorded_at`` wins, so an earlier or
@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.gtfs import event_time
 from starmart.plans.change_loads import rows_of_runs
 from starmart.plans.dimensions import load_drivers_history, load_malfunctions, load_trams
-from starmart.plans.facts import facts_from_calls, latest_call_values, merge_call_values, quarantine_records
+from starmart.plans.facts import call_values, facts_from_calls, merge_call_values, quarantine_records
 from starmart.plans.loads import added_sums, as_summary, sums_changed
 from starmart.sources.transit import SCHEMAS, SERVICE_END, SERVICE_START, TransitSources
 from starmart.sources.warehouse import Warehouse, kept
@@ -88,7 +88,8 @@ class ArrivalStore:
         if self.wh.committed_batch("run_facts", batch_id):
             return
         lk = self.lookups
-        calls = latest_call_values(records).withColumn("service_month", _month_of(F.col("service_date")))
+        # Records are logged as they come: whoever reads the log takes the latest of each call, and deals them only then.
+        calls = call_values(records).withColumn("service_month", _month_of(F.col("service_date")))
         log = self.wh.stage(calls, "call_log", ["service_month"], append=True)
         bad = quarantine_records(records, lk.trips, lk.routes, lk.stops, lk.start, lk.end)
         staged = [log, self.wh.stage(bad, "quarantine", append=True)]

@@ -8,7 +8,7 @@ from starmart.operators.checks import duplicate_keys, repeated_keys
 from starmart.operators.keys import PLACE, keys_by_place, with_places
 from starmart.plans.audits import fact_drift, incident_call_conflicts
 from starmart.plans.change_loads import rows_of_runs
-from starmart.plans.facts import build_facts, latest_call_values, merge_call_values, quarantine_records, without_loaded
+from starmart.plans.facts import build_facts, call_values, latest_call_values, merge_call_values, quarantine_records, without_loaded
 from starmart.plans.knock_on import knock_on_delay
 from starmart.plans.reports import segment_travel_time, trip_end_delay
 from starmart.plans.star import star_from_folder
@@ -59,6 +59,12 @@ def test_logged_calls_are_dealt_by_trip_run(spark, small_dir):
     assert exchanged_by(merge_call_values(logged)) == ["trip_id"]
 
 
+def test_records_are_logged_where_they_arrive(spark, small_dir):
+    """Only whoever reads the log deals its calls, so a stream does not deal them twice."""
+    values = call_values(read_transit_sources(spark, small_dir).stop_times)
+    assert exchanged_by(values) == [] and exchanged_by(merge_call_values(values)) == ["trip_id"]
+
+
 def steps_above(df, column):
     """The plan's steps from the scan of the table with this column up to the result."""
     lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
